@@ -1 +1 @@
-"""Named reports: functions of (session, data folder) returning DataFrames."""
+"""Reports as functions of (session, data folder), one per analysis."""
