@@ -1,3 +1,9 @@
-"""DuckDB SQL stating what some queries return, over the same tables as views."""
+"""DuckDB SQL stating what queries return, over the input tables as views.
 
-ORACLE_SQL: dict[str, str] = {}
+Collected from the SQL modules beside each report module; the keys are the
+report names.
+"""
+
+from streakscore.plans import paper_sql
+
+ORACLE_SQL: dict[str, str] = {**paper_sql.ORACLES}
