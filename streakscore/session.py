@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "streakscore",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
-    Timestamps are handled in UTC and adaptive execution is on, so shuffle
-    partitions are coalesced at run time and skewed join partitions split.
+    Timestamps are handled in UTC, adaptive execution is on (shuffle
+    partitions are coalesced at run time and skewed join partitions split),
+    and the web UI is off.  ``conf`` adds or overrides settings.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -24,8 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "streakscore",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
