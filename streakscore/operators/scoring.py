@@ -80,14 +80,21 @@ def score_totals(long: DataFrame, keys: Keys = (CASE,), rules: RuleLengths = Rul
     return totals
 
 
-def agreement(totals: DataFrame, by: Sequence[str] = (STRATUM,), digits: int = 3) -> DataFrame:
+def agreement(totals: DataFrame, by: Sequence[str] = (STRATUM,), digits: int = 3,
+              counts: bool = False) -> DataFrame:
     """Per group: Pearson r of raw and rescored totals and mean of raw minus rescored.
 
     Both are rounded half to even and are NULL if any total of the group is
     NULL; r is also NULL under two cases or with zero variance.  A NULL group
-    key is a group of its own.
+    key is a group of its own.  With ``counts``, ``n_cases`` and
+    ``n_complete`` (cases with both totals) come from the same aggregation.
     """
+    extra = []
+    if counts:
+        complete = F.col("raw_total").isNotNull() & F.col("rescored_total").isNotNull()
+        extra = [F.count(F.lit(1)).alias("n_cases"), F.count_if(complete).alias("n_complete")]
     return totals.groupBy(*by).agg(
+        *extra,
         round_half_even(pearson_r("raw_total", "rescored_total"), digits).alias("r"),
         round_half_even(mean_difference("raw_total", "rescored_total"), digits).alias("mean_diff"),
     )

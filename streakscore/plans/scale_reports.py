@@ -13,10 +13,11 @@ If a (case, scale) came from more than one source, the first source in
 ``SOURCE_ORDER`` is kept, so the table stays one row per position.  The age
 is the register's age when the case is registered, else the age on the sheet.
 
-Plan shape.  Each source is reduced per case with map-side combined
-aggregates; the union is then shuffled once by ``case_id``, and the choice of
-source, the runs, the per-case totals and rule measures all reuse that
-partitioning.  Band and scale summaries shuffle one row per case into at most
+Plan shape.  Each source is reduced and partitioned by ``case_id`` on its
+own (keyed sheets by the aggregation that collapses copies, uploaded lines
+before they are exploded, tablet events before their current answers are
+picked); the union keeps that partitioning, and the choice of source, the
+runs, the per-case totals and rule measures all reuse it.  Band and scale summaries shuffle one row per case into at most
 (scales x bands) groups.  The register is joined by case id; adaptive
 execution broadcasts it when it is small and otherwise sort-merges it.
 """
@@ -46,50 +47,57 @@ BANDS = DEFAULT_CONFIG.bands
 def _paper(spark: SparkSession, folder: str) -> DataFrame:
     long, items = paper_long(spark, folder)
     return long.select(CASE, F.lit(items.scale).alias("scale"), F.lit("paper_keyed").alias("source"),
-                       AGE, ITEM, POS, F.lit(items.n).alias("n_items"), RESPONSE)
+                       AGE, ITEM, POS, F.lit(items.n).alias("n_items"), RESPONSE,
+                       F.lit(None).cast("string").alias("_line_sig"),
+                       F.lit(None).cast("struct<upload_id:string,line_no:int>").alias("_line"))
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     cat = read_catalog(spark, folder)
-    lines = uploads.unique_lines(table(spark, folder, "sheet_uploads"))
-    long = uploads.long_responses(uploads.classify_lines(lines, cat), cat)
-    # One signature per line; a (case, scale) whose lines disagree is left out.
-    per_line = long.groupBy("upload_id", "line_no", CASE, "scale").agg(
-        F.max(AGE).alias(AGE),
-        F.to_json(F.array_sort(F.collect_list(F.struct(POS, RESPONSE)))).alias("_sig"))
-    lines_ok = (per_line.groupBy(CASE, "scale")
-                .agg(F.min("_sig").alias("_lo"), F.max("_sig").alias("_hi"),
-                     F.min_by(F.struct("upload_id", "line_no"), F.struct("upload_id", "line_no")).alias("_first"))
-                .where(F.col("_lo") == F.col("_hi"))
-                .select(CASE, "scale", F.col("_first.upload_id").alias("upload_id"),
-                        F.col("_first.line_no").alias("line_no")))
-    chosen = long.join(lines_ok, [CASE, "scale", "upload_id", "line_no"], "left_semi")
-    names = cat.to_frame(spark).select("scale", "n_items").distinct()
-    return (chosen.join(F.broadcast(names), "scale", "left")
-            .select(CASE, "scale", F.lit("paper_upload").alias("source"), AGE, ITEM, POS,
-                    "n_items", RESPONSE))
+    lines = uploads.good_lines(uploads.classify_lines(
+        uploads.unique_lines(table(spark, folder, "sheet_uploads")), cat))
+    # One row per line crosses the network here, before the lines are exploded.
+    lines = tablet.by_case(lines.select("*", F.col("signature").alias("_line_sig"),
+                                        F.struct("upload_id", "line_no").alias("_line")))
+    long = uploads.explode_lines(lines, cat, keep=("n_items", "_line_sig", "_line"))
+    return long.select(CASE, "scale", F.lit("paper_upload").alias("source"), AGE, ITEM, POS,
+                       "n_items", RESPONSE, "_line_sig", "_line")
 
 
 def _tablet(spark: SparkSession, folder: str) -> DataFrame:
     cat = read_catalog(spark, folder)
     seq = tablet.case_sequences(tablet_reports.current_answers(spark, folder), cat)
     return seq.select(CASE, "scale", F.lit("tablet").alias("source"),
-                      F.lit(None).cast("double").alias(AGE), ITEM, POS, "n_items", RESPONSE)
+                      F.lit(None).cast("double").alias(AGE), ITEM, POS, "n_items", RESPONSE,
+                      F.lit(None).cast("string").alias("_line_sig"),
+                      F.lit(None).cast("struct<upload_id:string,line_no:int>").alias("_line"))
 
 
 def unify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The canonical long response table of every scale and mode (see module doc).
 
     Columns: ``case_id, scale, source, age_months, item, pos, n_items,
-    response``; one row per (case_id, scale, pos).
+    response``; one row per (case_id, scale, pos).  The three sources are
+    shuffled once by case id; one window over (case, scale) then keeps the
+    preferred source and, for uploaded lines, drops a case whose lines
+    disagree and keeps the first of identical lines.
     """
     sources = _paper(spark, folder).unionByName(_uploads(spark, folder)).unionByName(
         _tablet(spark, folder))
-    sources = tablet.by_case(sources.where(F.col(CASE).isNotNull()))
+    # Every source arrives hash-partitioned by case id (the paper basis by its
+    # aggregation, the uploads and tablet answers by an explicit repartition),
+    # so the union keeps that partitioning and the window needs no shuffle.
+    sources = sources.where(F.col(CASE).isNotNull())
     rank = F.array_position(F.array(*[F.lit(s) for s in SOURCE_ORDER]), F.col("source"))
-    best = F.min("_rank").over(Window.partitionBy(*SCALE_KEYS))
-    kept = (sources.withColumn("_rank", rank).withColumn("_best", best)
-            .where(F.col("_rank") == F.col("_best")))
+    w = Window.partitionBy(*SCALE_KEYS)
+    marked = sources.withColumn("_rank", rank).withColumns({
+        "_best": F.min("_rank").over(w),
+        "_sig_lo": F.min("_line_sig").over(w), "_sig_hi": F.max("_line_sig").over(w),
+        "_first_line": F.min("_line").over(w),
+    })
+    agree = F.col("_sig_lo").isNull() | (F.col("_sig_lo") == F.col("_sig_hi"))
+    first = F.col("_line").isNull() | (F.col("_line") == F.col("_first_line"))
+    kept = marked.where((F.col("_rank") == F.col("_best")) & agree & first)
     register = table(spark, folder, "examinees").select(CASE, F.col(AGE).alias("_reg_age"))
     out = kept.join(register, CASE, "left")
     return out.select(CASE, "scale", "source",
@@ -101,10 +109,8 @@ def unify_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_score_totals(unified: DataFrame, rules=RULES) -> DataFrame:
     """Per (case, scale): source, age, band, basal, ceiling, raw and rescored totals."""
-    totals = tablet_reports.scale_totals(unified, SCALE_KEYS, rules)
-    info = unified.groupBy(*SCALE_KEYS).agg(F.max("source").alias("source"), F.max(AGE).alias(AGE))
-    return (totals.join(info, list(SCALE_KEYS))
-            .withColumn(STRATUM, age_stratum(AGE, BANDS)))
+    totals = tablet_reports.scale_totals(unified, SCALE_KEYS, rules, carry=("source", AGE))
+    return totals.withColumn(STRATUM, age_stratum(AGE, BANDS))
 
 
 def score_agreement_by_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,14 +122,8 @@ def score_agreement_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     cases whose totals are both defined.
     """
     totals = scale_score_totals(unify_responses(spark, folder))
-    stats = scoring.agreement(totals, by=("scale", STRATUM))
-    counts = totals.groupBy("scale", STRATUM).agg(
-        F.count(F.lit(1)).alias("n_cases"),
-        F.count_if(F.col("raw_total").isNotNull() & F.col("rescored_total").isNotNull()).alias("n_complete"))
-    keys = [F.col("a.scale").eqNullSafe(F.col("b.scale")), F.col(f"a.{STRATUM}").eqNullSafe(F.col(f"b.{STRATUM}"))]
-    joined = stats.alias("a").join(counts.alias("b"), keys[0] & keys[1])
-    return joined.select(F.col("a.scale").alias("scale"), F.col(f"a.{STRATUM}").alias(STRATUM),
-                         "n_cases", "n_complete", "r", "mean_diff")
+    return scoring.agreement(totals, by=("scale", STRATUM), counts=True).select(
+        "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 
 def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:

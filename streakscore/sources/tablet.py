@@ -116,21 +116,28 @@ def current_answers(known: DataFrame) -> DataFrame:
     return current_from_state(answer_state(known), with_n_items=True)
 
 
+def item_names(catalog: Catalog) -> Column:
+    """Literal map from scale to its item codes in position order."""
+    pairs = []
+    for sc in catalog.scales.values():
+        pairs += [F.lit(sc.scale), F.array(*[F.lit(i) for i in sc.items])]
+    return F.create_map(*pairs)
+
+
 def case_sequences(current: DataFrame, catalog: Catalog) -> DataFrame:
     """Every catalogued position of each (case, scale) that has a current answer.
 
-    Positions whose answer never arrived get a NULL response.  The grid is a
-    per-case ``sequence`` of positions exploded next to the case (narrow, no
-    shuffle), left-joined to the current answers on the case partitioning.
+    Positions whose answer never arrived get a NULL response.  Each (case,
+    scale) gathers its answers into a map by position (at most the scale's
+    item count) and explodes the scale's positions next to it, so the grid
+    needs no join and keeps the partitioning by case.
     """
-    per_scale = current.groupBy(CASE, "scale").agg(F.max("n_items").alias("n_items"))
-    grid = per_scale.select(CASE, "scale", "n_items",
+    per_scale = current.groupBy(CASE, "scale").agg(
+        F.max("n_items").alias("n_items"),
+        F.map_from_entries(F.collect_list(F.struct(POS, RESPONSE))).alias("_answers"))
+    grid = per_scale.select(CASE, "scale", "n_items", "_answers",
                             F.explode(F.sequence(F.lit(1), F.col("n_items"))).alias(POS))
-    answers = current.select(CASE, "scale", POS, ITEM, RESPONSE)
-    joined = grid.join(answers, [CASE, "scale", POS], "left")
-    names = catalog.to_frame(current.sparkSession).select(
-        F.col("scale").alias("_s"), F.col(POS).alias("_p"), F.col(ITEM).alias("_item"))
-    labelled = joined.join(F.broadcast(names),
-                           (F.col("scale") == F.col("_s")) & (F.col(POS) == F.col("_p")), "left")
-    return labelled.select(CASE, "scale", "n_items", POS,
-                           F.coalesce(ITEM, "_item").alias(ITEM), RESPONSE)
+    names = item_names(catalog)[F.col("scale")]
+    return grid.select(CASE, "scale", "n_items", F.col(POS).cast("int").alias(POS),
+                       F.get(names, F.col(POS) - 1).alias(ITEM),
+                       F.col("_answers")[F.col(POS)].cast("int").alias(RESPONSE))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE, ITEM, POS, RESPONSE
 from streakscore.sources.catalog import Catalog
+from streakscore.sources.tablet import item_names
 
 # A byte-order mark that some editors put before the header.
 BOM = "\ufeff"
@@ -57,8 +58,9 @@ def unique_lines(uploads: DataFrame) -> DataFrame:
     Adds ``copies`` (times the line was stored) and ``scale`` (the path's
     first segment, upper-cased).
     """
-    lines = uploads.groupBy("upload_id", "line_no").agg(
-        F.min("line").alias("line"), F.count(F.lit(1)).alias("copies"))
+    # Copies are identical rows, so the line is part of the key; the only
+    # aggregate is a count, which keeps this a hash aggregation.
+    lines = uploads.groupBy("upload_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
     return lines.select(
         "upload_id", F.col("line_no").cast("int").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("line"), "copies",
@@ -98,27 +100,35 @@ def classify_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
                      F.size(cells).alias("n_cells"), kind.alias("kind"))
 
 
-def item_names(catalog: Catalog) -> Column:
-    """Map from scale to its item codes in position order (a literal)."""
-    pairs = []
-    for s in catalog.scales.values():
-        pairs += [F.lit(s.scale), F.array(*[F.lit(i) for i in s.items])]
-    return F.create_map(*pairs)
+def good_lines(classified: DataFrame) -> DataFrame:
+    """Good lines of files with a good header: id, age and the 0/1 responses.
 
-
-def long_responses(classified: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per item of every good line of a file with a good header."""
+    ``responses`` holds one value per item in position order (other codes
+    NULL); ``signature`` is the responses as text, equal for equal lines.
+    """
     good = classified.where(F.col("header_ok") & (F.col("kind") == "good"))
-    names = item_names(catalog)[F.col("scale")]
-    scores = F.slice("cells", 3, F.col("n_items"))
-    exploded = good.select(
-        "upload_id", "line_no", "scale",
+    responses = F.transform(F.slice("cells", 3, F.col("n_items")), read_binary)
+    return good.select(
+        "upload_id", "line_no", "scale", "n_items",
         _unquote(F.get("cells", 0)).try_cast("long").alias(CASE),
-        read_number(F.get("cells", 1)).alias(AGE),
-        F.posexplode(F.arrays_zip(scores.alias("cell"), names.alias("name"))).alias("p0", "c"))
+        read_number(F.get("cells", 1)).alias(AGE), responses.alias("responses"),
+        F.to_json(responses).alias("signature"))
+
+
+def explode_lines(lines: DataFrame, catalog: Catalog, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item of each line from ``good_lines`` (narrow, no shuffle)."""
+    names = item_names(catalog)[F.col("scale")]
+    exploded = lines.select(
+        "upload_id", "line_no", CASE, "scale", AGE, *keep,
+        F.posexplode(F.arrays_zip(F.col("responses").alias("r"), names.alias("name"))).alias("p0", "c"))
     return exploded.select(
-        "upload_id", "line_no", CASE, "scale", AGE, F.col("c.name").alias(ITEM),
-        (F.col("p0") + 1).cast("int").alias(POS), read_binary(F.col("c.cell")).alias(RESPONSE))
+        "upload_id", "line_no", CASE, "scale", AGE, *keep, F.col("c.name").alias(ITEM),
+        (F.col("p0") + 1).cast("int").alias(POS), F.col("c.r").cast("int").alias(RESPONSE))
+
+
+def long_responses(classified: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per item of every good line of a file with a good header."""
+    return explode_lines(good_lines(classified), catalog)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

@@ -24,13 +24,3 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(checkpoints))
     yield session
     session.stop()
-
-
-def long_from_patterns(spark, patterns: dict[str, str], age: float | None = None):
-    """Long responses from one string per case: '1', '0', or '.' for missing."""
-    rows = []
-    for case, text in patterns.items():
-        for pos, ch in enumerate(text, start=1):
-            rows.append((case, age, f"i{pos:02d}", pos, None if ch == "." else int(ch)))
-    return spark.createDataFrame(
-        rows, "case_id string, age_months double, item string, pos int, response int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import long_from_patterns
+from streakscore.testing.patterns import long_from_patterns
 from streakscore.config import RuleLengths
 from streakscore.functions import age_stratum
 from streakscore.operators import runs, scoring

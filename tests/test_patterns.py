@@ -13,7 +13,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import long_from_patterns
+from streakscore.testing.patterns import long_from_patterns
 from streakscore.config import RuleLengths
 from streakscore.operators import design, scoring
 from streakscore.operators.frequency import frequency_table
