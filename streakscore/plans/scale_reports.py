@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, RESPONSE, STRATUM
-from streakscore.functions import age_stratum, position_label
+from streakscore.functions import age_stratum
 from streakscore.operators import design, scoring
 from streakscore.operators.profile import case_profile
-from streakscore.operators.runs import with_run_length
 from streakscore.plans import tablet_reports
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.inputs import paper_long, table
+from streakscore.session import materialize
 from streakscore.sources import tablet, uploads
 
 SOURCE_ORDER = ("paper_keyed", "paper_upload", "tablet")
@@ -136,18 +136,16 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     band's starts.  One row per (scale, band) with a start:
     ``scale, x, y, start_rule, stop_rule, stratum, start_pos, start_item``.
     """
-    unified = unify_responses(spark, folder)
-    profile = case_profile(unified, SCALE_KEYS, RULES)
+    # The per-case profile (one row per case and scale) feeds both the choice of
+    # x and the start items that use it, so it is computed once.
+    profile = materialize(case_profile(unify_responses(spark, folder), SCALE_KEYS, RULES, run_ends=True))
     lengths = design.choose_rule_lengths(profile, DEFAULT_CONFIG.coverage_pct, by=["scale"])
+    # One row per scale, bounded by the catalogue, so broadcasting it is safe.
     x = F.broadcast(lengths.select("scale", F.col("x").alias("_x")))
-    runs = with_run_length(unified, SCALE_KEYS, "skip", out="_run").join(x, "scale", "left")
-    r, pos = F.col(RESPONSE), F.col(POS)
-    ends = runs.groupBy(*SCALE_KEYS).agg(
-        F.max(AGE).alias(AGE), F.max("_x").alias("_x"),
-        F.max(F.when((r == 1) & (F.col("_run") >= F.col("_x")), pos)).alias("_end"))
+    ends = profile.join(x, "scale", "left")
+    end = F.get(F.col("hit_run_ends"), F.col("_x") - 1)
     starts = ends.select(*SCALE_KEYS, age_stratum(AGE, BANDS).alias(STRATUM),
-                         F.nullif(F.col("_end") - F.col("_x"), F.lit(0)).cast("int").alias("start_pos"))
+                         F.nullif(end - F.col("_x"), F.lit(0)).cast("int").alias("start_pos"))
     band_starts = design.stratum_start_items(starts, DEFAULT_CONFIG.start_pct, by=["scale", STRATUM])
-    return (band_starts.join(lengths, "scale", "left")
-            .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos",
-                    position_label("start_pos").alias("start_item")))
+    return (band_starts.join(F.broadcast(lengths), "scale", "left")
+            .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))

@@ -57,3 +57,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results read by several branches.
+
+    Uses a reliable checkpoint in the session's checkpoint folder, so a lost
+    executor does not force the upstream work to be redone.  Without a
+    checkpoint folder the plan is returned as is and each branch recomputes it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
