@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streakscore.config import DEFAULT_BANDS, AgeBand
+from streakscore.functions.sqltext import ident, string_array, string_literal
 
 
 def col(c: str | Column) -> Column:
@@ -24,7 +25,13 @@ def age_stratum(age: str | Column, bands: Sequence[AgeBand] = DEFAULT_BANDS) ->
     Bands are exact: 23.5 lies between the first two bands and gets NULL, as
     do missing ages and ages above the last band.
     """
-    age = col(age)
+    if isinstance(age, str):
+        a = ident(age)
+        branches = " ".join(
+            f"WHEN {a} <= {_number(b.hi)} THEN {string_literal(b.label)}" if b.lo is None else
+            f"WHEN {a} BETWEEN {_number(b.lo)} AND {_number(b.hi)} THEN {string_literal(b.label)}"
+            for b in bands)
+        return F.expr(f"CASE {branches} ELSE CAST(NULL AS STRING) END")
     expr = None
     for band in bands:
         test = age <= band.hi if band.lo is None else age.between(band.lo, band.hi)
@@ -32,6 +39,11 @@ def age_stratum(age: str | Column, bands: Sequence[AgeBand] = DEFAULT_BANDS) ->
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def _number(value: float) -> str:
+    """A band bound as a SQL number: integers as such, other values as doubles."""
+    return str(int(value)) if float(value).is_integer() else f"{float(value)!r}D"
+
+
 def position_label(pos: str | Column) -> Column:
     """``i`` followed by the position with at least two digits (i01, i37, i100)."""
     pos = col(pos)
@@ -40,7 +52,7 @@ def position_label(pos: str | Column) -> Column:
 
 def name_at(names: Sequence[str], pos: str | Column) -> Column:
     """Look up the item name at a 1-based position; NULL for a NULL position."""
-    return F.get(F.array(*[F.lit(n) for n in names]), col(pos) - 1)
+    return F.get(string_array(names), col(pos) - 1)
 
 
 def binary_response(cell: str | Column) -> Column:
@@ -85,6 +97,9 @@ def strict_sum(value: str | Column, where: Column | None = None) -> Column:
 
 def row_sum(cells: Iterable[str | Column]) -> Column:
     """Sum across columns of one row; NULL if any cell is NULL."""
+    cells = list(cells)
+    if all(isinstance(c, str) for c in cells):
+        return F.expr(" + ".join(f"CAST({ident(c)} AS BIGINT)" for c in cells))
     cells = [col(c).cast("long") for c in cells]
     total = cells[0]
     for c in cells[1:]:

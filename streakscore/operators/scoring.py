@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE, POS, RESPONSE, STRATUM, AgeBand, DEFAULT_BANDS, RuleLengths
@@ -27,6 +27,7 @@ from streakscore.functions import (
     round_half_even,
     strict_sum,
 )
+from streakscore.functions.sqltext import ident, struct_of
 from streakscore.operators.runs import Keys, whole_case, with_run_length
 
 
@@ -110,16 +111,25 @@ def rescored_wide(long: DataFrame, n_items: int, keys: Keys = (CASE,),
     """
     pos = F.col(POS)
     df = rescore(long, keys, rules, missing)
-    cells = [F.max(F.when(pos == p, F.col("rescored"))).alias(f"i{p:02d}")
-             for p in range(1, n_items + 1)]
+    labels = [f"i{p:02d}" for p in range(1, n_items + 1)]
     return df.groupBy(*keys).agg(
-        *cells, strict_sum("rescored", pos >= total_first).alias("rescored_total"))
+        position_cells(labels, "rescored").alias("_cells"),
+        strict_sum("rescored", pos >= total_first).alias("rescored_total"),
+    ).select(*keys, "_cells.*", "rescored_total")
 
 
 def responses_wide(long: DataFrame, labels: Sequence[str], keys: Keys = (CASE,),
                    value: str = RESPONSE) -> DataFrame:
     """Pivot the long table to one column per position, named by ``labels``."""
-    pos = F.col(POS)
-    cells = [F.max(F.when(pos == p, F.col(value))).cast("int").alias(label)
-             for p, label in enumerate(labels, start=1)]
-    return long.groupBy(*keys).agg(*cells)
+    return (long.groupBy(*keys).agg(position_cells(labels, value, "INT").alias("_cells"))
+            .select(*keys, "_cells.*"))
+
+
+def position_cells(labels: Sequence[str], value: str, cast: str | None = None) -> Column:
+    """Aggregate: a struct with one field per position (named by ``labels``,
+    position 1 first) holding that position's ``value`` in the group."""
+    v = ident(value)
+    return struct_of([
+        (label, f"CAST(max(CASE WHEN {ident(POS)} = {p} THEN {v} END) AS {cast})" if cast
+         else f"max(CASE WHEN {ident(POS)} = {p} THEN {v} END)")
+        for p, label in enumerate(labels, start=1)])

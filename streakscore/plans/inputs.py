@@ -8,6 +8,8 @@ scale), ``sheet_uploads`` (uploaded sheet files, one row per line) and
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streakscore.sources.catalog import Catalog, ScaleItems, load_catalog
@@ -20,8 +22,25 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Catalogues read per session, by folder.  A catalogue is small fixed
+# metadata that shapes every plan (item columns, pivot values), and one query
+# consults it several times, so it is read once, the way Spark keeps a table's
+# file listing until it is refreshed.
+_catalogs: weakref.WeakKeyDictionary[SparkSession, dict[str, Catalog]] = weakref.WeakKeyDictionary()
+
+
 def catalog(spark: SparkSession, folder: str) -> Catalog:
-    return load_catalog(table(spark, folder, "item_catalog"))
+    """The folder's item catalogue, read once per session (see ``forget_catalogs``)."""
+    known = _catalogs.setdefault(spark, {})
+    key = folder.rstrip("/")
+    if key not in known:
+        known[key] = load_catalog(table(spark, folder, "item_catalog"))
+    return known[key]
+
+
+def forget_catalogs(spark: SparkSession) -> None:
+    """Drop the session's remembered catalogues, after a catalogue file is replaced."""
+    _catalogs.pop(spark, None)
 
 
 def paper_items(spark: SparkSession, folder: str, scale: str = PAPER_SCALE) -> ScaleItems:

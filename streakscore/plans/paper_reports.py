@@ -24,6 +24,7 @@ from streakscore.functions import (
     percent,
     position_label,
 )
+from streakscore.functions.sqltext import string_array
 from streakscore.operators import design, runs, scoring
 from streakscore.operators.frequency import frequency_table, share_of_total
 from streakscore.operators.profile import case_profile
@@ -63,14 +64,13 @@ def basal_profile(spark: SparkSession, folder: str) -> DataFrame:
     labels = [f"i{p:02d}" for p in range(1, items.n + 1)]
     r, pos = F.col(RESPONSE), F.col(POS)
     df = runs.with_rises(long, KEYS)
-    cells = [F.max(F.when(pos == p, r)).cast("int").alias(lab) for p, lab in enumerate(labels, 1)]
     prof = df.groupBy(CASE).agg(
         F.min(F.when(r == 0, pos)).cast("int").alias("first_miss_pos"),
         F.min_by("item", F.when(r == 0, pos)).alias("first_miss_item"),
         F.nullif(F.count_if((r == 1) & (F.col("rises") == 1) & ~F.col("unknown")),
                  F.lit(0)).cast("int").alias("recovery_len"),
-        F.max(AGE).alias(AGE), *cells)
-    return prof.select(CASE, "first_miss_item", "first_miss_pos", "recovery_len", AGE, *labels)
+        F.max(AGE).alias(AGE), scoring.position_cells(labels, RESPONSE, "INT").alias("_cells"))
+    return prof.select(CASE, "first_miss_item", "first_miss_pos", "recovery_len", AGE, "_cells.*")
 
 
 def recovery_streak_freq(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +275,7 @@ def unpivot_item_range(spark: SparkSession, folder: str, first: str = "PHY06",
     cells = F.slice("responses", lo + 1, hi - lo + 1)
     exploded = basis.select(CASE, AGE, F.posexplode(cells).alias("p0", RESPONSE))
     return exploded.select(
-        CASE, AGE, F.get(F.array(*[F.lit(n) for n in chosen]), F.col("p0")).alias("item"),
+        CASE, AGE, F.get(string_array(chosen), F.col("p0")).alias("item"),
         (F.col("p0") + 1).cast("int").alias(POS), RESPONSE)
 
 

@@ -11,13 +11,12 @@ before the shuffle and cannot overload a single task.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE
-from streakscore.functions import binary_response, name_at
+from streakscore.functions import name_at
+from streakscore.functions.sqltext import ident
 from streakscore.sources.catalog import ScaleItems
 from streakscore.session import write_table
 
@@ -39,9 +38,10 @@ def item_columns(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
     return [by_upper[i] for i in items.items]
 
 
-def _same(lo: Column, hi: Column, nn: Column, n: Column) -> Column:
-    """All values of a column agree (NULL equal to NULL) given min, max and counts."""
-    return (nn == 0) | ((nn == n) & (lo == hi))
+def _same_sql(c: str, n: str) -> str:
+    """SQL: all values of column ``c`` agree within a group of ``n`` rows,
+    NULL equal to NULL (all missing, or none missing and min equal to max)."""
+    return f"(count({c}) = 0 OR (count({c}) = {n} AND min({c}) = max({c})))"
 
 
 def sheet_groups(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
@@ -51,20 +51,18 @@ def sheet_groups(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
     Columns: ``case_id``, ``n_rows``, ``consistent`` (every column agrees across
     the id's rows, NULL equal to NULL), ``age_months`` and ``cells`` (the item
     cells as stored, in position order; meaningful when consistent).
+
+    Per column the aggregation keeps a minimum, a maximum and a count, all
+    fixed-width, so it runs as a map-side combined hash aggregation.
     """
-    cols = item_columns(sheets, items, id_col, age_col)
-    values = [age_col] + cols
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(values):
-        aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), F.count(c).alias(f"nn{i}")]
-    grouped = sheets.select(F.col(id_col).cast("long").alias(CASE), *values).groupBy(CASE).agg(*aggs)
-    n = F.col("n_rows")
-    consistent = reduce(lambda a, b: a & b, [
-        _same(F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"nn{i}"), n) for i in range(len(values))])
-    return grouped.select(
-        CASE, "n_rows", consistent.alias("consistent"),
-        F.col("lo0").cast("double").alias(AGE),
-        F.array(*[F.col(f"lo{i}").cast("int") for i in range(1, len(values))]).alias("cells"))
+    values = [ident(c) for c in [age_col] + item_columns(sheets, items, id_col, age_col)]
+    consistent = " AND ".join(_same_sql(c, "count(1)") for c in values)
+    cells = ", ".join(f"CAST(min({c}) AS INT)" for c in values[1:])
+    return sheets.groupBy(F.col(id_col).cast("long").alias(CASE)).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.expr(consistent).alias("consistent"),
+        F.expr(f"CAST(min({values[0]}) AS DOUBLE)").alias(AGE),
+        F.expr(f"array({cells})").alias("cells"))
 
 
 def sheet_basis(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
@@ -77,7 +75,7 @@ def sheet_basis(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
     groups = sheet_groups(sheets, items, id_col, age_col).where("consistent")
     return groups.select(
         CASE, AGE, "cells",
-        F.transform("cells", lambda c: binary_response(c)).alias("responses"))
+        F.expr("transform(cells, c -> CASE WHEN c IN (0, 1) THEN c END)").alias("responses"))
 
 
 def basis_long(basis: DataFrame, items: ScaleItems, with_raw: bool = False) -> DataFrame:
@@ -133,23 +131,19 @@ def sheet_copies(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
     aggregation over all columns), then aggregating by id.
     Columns: ``id``, ``n_rows``, ``n_distinct``, ``n_diff_items``, ``sheet_age``.
     """
-    cols = item_columns(sheets, items, id_col, age_col)
-    values = [age_col] + cols
-    distinct_rows = sheets.groupBy(id_col, *values).agg(F.count(F.lit(1)).alias("copies"))
-    aggs = [F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")]
-    for i, c in enumerate(values):
-        aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), F.count(c).alias(f"nn{i}")]
-    per_id = distinct_rows.groupBy(id_col).agg(*aggs)
-    n = F.col("n_distinct")
-    differs = [(~_same(F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"nn{i}"), n)).cast("int")
-               for i in range(1, len(values))]
-    age_same = _same(F.col("lo0"), F.col("hi0"), F.col("nn0"), n)
-    return per_id.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col("n_rows").cast("long").alias("n_rows"),
-        F.col("n_distinct").cast("long").alias("n_distinct"),
-        reduce(lambda a, b: a + b, differs).cast("int").alias("n_diff_items"),
-        F.when(age_same, F.col("lo0")).cast("double").alias("sheet_age"))
+    names = [age_col] + item_columns(sheets, items, id_col, age_col)
+    row = F.expr("struct(" + ", ".join(ident(c) for c in names) + ")")
+    distinct_rows = sheets.groupBy(F.col(id_col).alias("_id"), row.alias("_row")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    fields = [f"_row.{ident(c)}" for c in names]
+    n_diff = " + ".join(f"CASE WHEN {_same_sql(c, 'count(1)')} THEN 0 ELSE 1 END" for c in fields[1:])
+    age = fields[0]
+    return distinct_rows.groupBy(F.col("_id").cast("long").alias("id")).agg(
+        F.sum("copies").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).cast("long").alias("n_distinct"),
+        F.expr(f"CAST({n_diff} AS INT)").alias("n_diff_items"),
+        F.expr(f"CAST(CASE WHEN {_same_sql(age, 'count(1)')} THEN min({age}) END AS DOUBLE)")
+        .alias("sheet_age"))
 
 
 def duplicate_sheet_report(sheets: DataFrame, items: ScaleItems, id_col: str = "IDnum",
@@ -199,7 +193,7 @@ def row_total(sheets: DataFrame, id_col: str = "IDnum", age_col: str = "age_in_m
 def project_columns(sheets: DataFrame, id_col: str = "IDnum", age_col: str = "age_in_months") -> DataFrame:
     """Distinct stored rows under standard names, with the count of filled cells."""
     items = [c for c in sheets.columns if c not in (id_col, age_col)]
-    filled = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in items])
+    filled = F.expr(" + ".join(f"CAST({ident(c)} IS NOT NULL AS INT)" for c in items))
     return sheets.dropDuplicates().select(
         F.col(id_col).cast("long").alias(CASE), F.col(age_col).cast("double").alias(AGE),
         filled.cast("int").alias("n_scored"), F.lit(len(items)).cast("int").alias("n_items"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakscore.config import CASE, ITEM, POS, RESPONSE
+from streakscore.functions.sqltext import string_array_map
 from streakscore.sources.catalog import Catalog
 
 KEY = (CASE, "scale", ITEM)
@@ -118,10 +119,7 @@ def current_answers(known: DataFrame) -> DataFrame:
 
 def item_names(catalog: Catalog) -> Column:
     """Literal map from scale to its item codes in position order."""
-    pairs = []
-    for sc in catalog.scales.values():
-        pairs += [F.lit(sc.scale), F.array(*[F.lit(i) for i in sc.items])]
-    return F.create_map(*pairs)
+    return string_array_map({sc.scale: sc.items for sc in catalog.scales.values()})
 
 
 def case_sequences(current: DataFrame, catalog: Catalog) -> DataFrame:
