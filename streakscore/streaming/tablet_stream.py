@@ -22,12 +22,13 @@ table does not depend on arrival order or on how rows fall into batches.
 Both queries checkpoint under ``spark.checkpoint.dir``: stopping and
 restarting resumes from the committed offsets and state.
 
-``streaming_score_agreement`` adds one step to the answers query: after each
-batch's changes are written, the totals of the touched (case, scale) pairs
-are recomputed from the current answers and written to
-``totals/batch_id=N``; the agreement per scale and band is computed from the
-latest totals, one row per (case, scale), so it never rereads response rows
-of untouched cases.
+``streaming_score_agreement`` runs a second stateful query keyed by (case,
+scale) whose state is the pair's set of distinct answer events, bounded by
+the scale's items and their corrections.  Each micro-batch emits the sets of
+the pairs it touched and writes their recomputed totals to
+``totals/batch_id=N``, so a batch costs in proportion to what it touched and
+never rereads earlier output.  The agreement per scale and band is computed
+from the latest totals, one row per (case, scale).
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streakscore.config import AGE, CASE, DEFAULT_CONFIG, STRATUM
+from streakscore.config import AGE, CASE, DEFAULT_CONFIG, POS, RESPONSE, STRATUM
 from streakscore.functions import age_stratum
 from streakscore.operators import scoring
 from streakscore.plans import tablet_reports
@@ -125,15 +126,66 @@ def tablet_response_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- agreement kept current ----------------------------------------------------
 
-def touched_totals(spark: SparkSession, out: str, batch_id: int, catalog: Catalog) -> DataFrame:
-    """Totals of the (case, scale) pairs changed in one batch, from current answers."""
-    touched = (spark.read.parquet(f"{out}/changes/batch_id={batch_id}")
-               .select(CASE, "scale").distinct())
-    changes = spark.read.parquet(f"{out}/changes").join(touched, [CASE, "scale"], "left_semi")
-    latest = F.max_by(F.struct(*[c for c in changes.columns if c != "batch_id"]), F.col("batch_id"))
-    state = changes.groupBy(*tablet.KEY).agg(latest.alias("r")).select("r.*")
-    current = tablet.current_from_state(tablet.by_case(state), with_n_items=True)
-    return tablet_reports.scale_totals(tablet.case_sequences(current, catalog))
+def pair_state(known: DataFrame) -> DataFrame:
+    """Per (case, scale): the item count and the distinct answer events seen.
+
+    An event is ``(pos, recorded_at, response_id, response)``; re-sends repeat
+    it and count once, so the set holds at most the scale's items plus their
+    corrections.  As a streaming aggregation in update mode it emits the whole
+    set of every pair a micro-batch touched, which is all that pair's totals
+    need: no earlier output is read back.
+    """
+    event = F.struct(F.col("pos").alias("pos"), F.col("recorded_at").alias("recorded_at"),
+                     F.col("response_id").alias("response_id"), F.col(RESPONSE).alias(RESPONSE))
+    return known.groupBy(CASE, "scale").agg(
+        F.max("n_items").cast("int").alias("n_items"), F.collect_set(event).alias("events"))
+
+
+def totals_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Raw and rescored totals of each (case, scale) from its event set.
+
+    The current answer of a position is its event with the latest
+    ``recorded_at``, ties by the larger ``response_id``; a position without an
+    event is NULL.  The answers are laid out by position within the row and
+    exploded, so the runs and totals reuse the pairs' partitioning.
+    """
+    current = F.expr(
+        "transform(sequence(1, n_items), p -> array_max(transform(filter(events, e -> e.pos = p), "
+        "e -> struct(e.recorded_at AS recorded_at, e.response_id AS response_id, "
+        "e.response AS response))).response)")
+    grid = pairs.select(CASE, "scale", "n_items", F.posexplode(current).alias("_p", RESPONSE))
+    grid = grid.select(CASE, "scale", "n_items", (F.col("_p") + 1).cast("int").alias(POS),
+                       F.col(RESPONSE).cast("int").alias(RESPONSE))
+    return tablet_reports.scale_totals(grid)
+
+
+def start_totals_stream(spark: SparkSession, events: DataFrame, catalog: Catalog, out: str,
+                        available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Keep ``<out>/totals`` current: each micro-batch writes the totals of the
+    (case, scale) pairs it touched to ``totals/batch_id=N`` (a replayed batch
+    replaces its own folder)."""
+    pairs = pair_state(tablet.known_events(events, catalog))
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(totals_from_pairs(batch), f"{out}/totals", batch_id)
+
+    writer = (pairs.writeStream.outputMode("update").foreachBatch(write_totals)
+              .option("checkpointLocation", f"{out}/_checkpoints/totals"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start()
+
+
+def run_totals_stream(spark: SparkSession, feed_folder: str, catalog_folder: str, out: str,
+                      glob: str = FEED_FILES, max_files_per_trigger: int | None = None) -> None:
+    """Process everything now in the feed folder into the totals log and stop (resumable)."""
+    cat = read_catalog(spark, catalog_folder)
+    schema = spark.read.option("pathGlobFilter", glob).parquet(feed_folder).schema
+    events = feed_stream(spark, feed_folder, schema, glob, max_files_per_trigger)
+    start_totals_stream(spark, events, cat, out).awaitTermination()
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -147,22 +199,13 @@ def agreement_from_totals(totals: DataFrame, examinees: DataFrame) -> DataFrame:
     """Per scale and band: cases, r and mean difference of raw and rescored totals."""
     ages = examinees.select(CASE, AGE)
     banded = totals.join(ages, CASE, "left").withColumn(STRATUM, age_stratum(AGE, DEFAULT_CONFIG.bands))
-    stats = scoring.agreement(banded, by=("scale", STRATUM))
-    counts = banded.groupBy("scale", STRATUM).agg(F.count(F.lit(1)).alias("n_cases"))
-    cond = (F.col("a.scale") == F.col("b.scale")) & F.col(f"a.{STRATUM}").eqNullSafe(F.col(f"b.{STRATUM}"))
-    return (stats.alias("a").join(counts.alias("b"), cond)
-            .select(F.col("a.scale").alias("scale"), F.col(f"a.{STRATUM}").alias(STRATUM),
-                    "n_cases", "r", "mean_diff"))
+    return scoring.agreement(banded, by=("scale", STRATUM), counts=True).select(
+        "scale", STRATUM, "n_cases", "r", "mean_diff")
 
 
 def streaming_score_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Keep per-scale, per-band agreement of raw and rescored tablet totals
     current as answers arrive; returns the agreement once the feed is in."""
     out = new_output_folder(spark, "tablet_agreement")
-    cat = read_catalog(spark, folder)
-
-    def update_totals(batch_id: int) -> None:
-        _write_batch(touched_totals(spark, out, batch_id, cat), f"{out}/totals", batch_id)
-
-    run_answer_stream(spark, folder, folder, out, on_batch=update_totals)
+    run_totals_stream(spark, folder, folder, out)
     return agreement_from_totals(latest_totals(spark, out), table(spark, folder, "examinees"))

@@ -72,15 +72,28 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
 
 
 def test_agreement_stream_matches_batch_totals(spark, data_root, tmp_path):
+    """Totals kept by the stream over a feed landing in three parts, with a
+    restart between parts, equal the totals computed from the whole table."""
     source = os.path.join(data_root, "sf0.001")
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    parts = _split_feed(spark, source, feed, ["2023-01-01", "2024-06-01"])
     out = str(tmp_path / "agree")
-    cat = tablet_reports.read_catalog(spark, source)
 
-    def update(batch_id):
-        tablet_stream._write_batch(tablet_stream.touched_totals(spark, out, batch_id, cat),
-                                   f"{out}/totals", batch_id)
+    _land(parts[0], feed, 0)
+    tablet_stream.run_totals_stream(spark, feed, source, out)
+    _land(parts[1], feed, 1)
+    tablet_stream.run_totals_stream(spark, feed, source, out)
+    _land(parts[2], feed, 2)
+    tablet_stream.run_totals_stream(spark, feed, source, out)
 
-    tablet_stream.run_answer_stream(spark, source, source, out, on_batch=update)
     streamed = tablet_stream.latest_totals(spark, out)
     batch = tablet_reports.tablet_scale_scores(spark, source)
     assert _rows(streamed.select(*batch.columns)) == _rows(batch)
+
+
+def test_agreement_stream_counts_every_tablet_case(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    agreement = tablet_stream.streaming_score_agreement(spark, source)
+    pairs = tablet_reports.tablet_scale_scores(spark, source).count()
+    assert agreement.agg(F.sum("n_cases")).first()[0] == pairs
