@@ -9,7 +9,9 @@ The feed lands as Parquet files in a folder.  Two streaming queries read it:
   state of every key a micro-batch touched; ``foreachBatch`` writes those rows
   to ``changes/batch_id=N``, overwriting that one folder, so a batch replayed
   after a failure replaces its own output instead of adding to it.  The
-  current-answer table is the latest change row per key (merge on read).
+  current-answer table is the latest change row per key (merge on read),
+  starting from the newest snapshot ``compact_answers`` wrote, so a read
+  costs the table's size plus the batches since, not the whole history.
 - **quarantine**: rows with unknown codes, appended by the Parquet file sink,
   which commits exactly once through its own log.
 
@@ -33,7 +35,10 @@ from the latest totals, one row per (case, scale).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,11 +48,12 @@ from streakscore.operators import scoring
 from streakscore.plans import tablet_reports
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.inputs import table
-from streakscore.session import new_output_folder
+from streakscore.session import new_output_folder, write_table
 from streakscore.sources import tablet
 from streakscore.sources.catalog import Catalog
 
 FEED_FILES = "item_responses*.parquet"
+TOTAL_KEYS = (CASE, "scale")
 
 
 def feed_stream(spark: SparkSession, feed_folder: str, schema, glob: str = FEED_FILES,
@@ -59,11 +65,68 @@ def feed_stream(spark: SparkSession, feed_folder: str, schema, glob: str = FEED_
     return reader.parquet(feed_folder)
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _batches(spark: SparkSession, path: str, column: str) -> set[int]:
+    """Values of a ``column=N`` folder level under ``path``, from Spark's file listing."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
+    found = (re.search(rf"/{column}=(\d+)/", f) for f in files)
+    return {int(m.group(1)) for m in found if m}
+
+
+def _latest_rows(log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    latest = F.max_by(F.struct(*[c for c in log.columns if c != "batch_id"]), F.col("batch_id"))
+    return log.groupBy(*keys).agg(latest.alias("r")).select("r.*")
+
+
+def read_latest(spark: SparkSession, log_path: str, keys: tuple[str, ...],
+                upto: int | None = None) -> DataFrame:
+    """The latest row per key of a log written as ``<log>/batch_id=N`` folders.
+
+    Starts from the newest snapshot written by ``compact_log`` and adds only
+    the later batches, which Spark prunes by folder, so the read is bounded
+    by the size of the table plus the batches since the last compaction.
+    With ``upto``, batches after it are left out.
+    """
+    log = spark.read.parquet(log_path)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    snaps = [b for b in _batches(spark, f"{log_path}/{SNAPSHOTS}", "upto") if upto is None or b <= upto]
+    if snaps:
+        base = max(snaps)
+        snapshot = spark.read.parquet(f"{log_path}/{SNAPSHOTS}/upto={base}").withColumn(
+            "batch_id", F.lit(base).cast(log.schema["batch_id"].dataType))
+        log = log.where(F.col("batch_id") > base).unionByName(snapshot)
+    return _latest_rows(log, keys)
+
+
+def compact_log(spark: SparkSession, log_path: str, keys: tuple[str, ...]) -> int | None:
+    """Write the latest row per key up to the newest batch as a snapshot.
+
+    The snapshot goes to ``<log>/_snapshots/upto=N`` (Spark's listing skips
+    folders starting with ``_``, so plain reads of the log are unchanged).
+    Batches are never removed here; once a snapshot exists, older batch
+    folders can be expired by the table's retention.  Returns ``N``, or None
+    for an empty log.  Running it again without new batches does nothing.
+    """
+    batches = _batches(spark, log_path, "batch_id")
+    if not batches:
+        return None
+    upto = max(batches)
+    if upto in _batches(spark, f"{log_path}/{SNAPSHOTS}", "upto"):
+        return upto
+    latest = read_latest(spark, log_path, keys, upto=upto)
+    write_table(latest, f"{log_path}/{SNAPSHOTS}/upto={upto}")
+    return upto
+
+
 def latest_changes(spark: SparkSession, changes_path: str) -> DataFrame:
     """The latest state row per (case, scale, item) of a change log."""
-    log = spark.read.parquet(changes_path)
-    latest = F.max_by(F.struct(*[c for c in log.columns if c != "batch_id"]), F.col("batch_id"))
-    return log.groupBy(*tablet.KEY).agg(latest.alias("r")).select("r.*")
+    return read_latest(spark, changes_path, tablet.KEY)
 
 
 def current_table(spark: SparkSession, out: str, with_n_items: bool = False) -> DataFrame:
@@ -71,6 +134,11 @@ def current_table(spark: SparkSession, out: str, with_n_items: bool = False) ->
     return tablet.current_from_state(latest_changes(spark, f"{out}/changes"), with_n_items)
 
 
+def compact_answers(spark: SparkSession, out: str) -> int | None:
+    """Compact the answer change log under ``out`` (see ``compact_log``)."""
+    return compact_log(spark, f"{out}/changes", tablet.KEY)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     # Overwrite only this batch's folder: a replayed batch replaces itself.
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -190,9 +258,12 @@ def run_totals_stream(spark: SparkSession, feed_folder: str, catalog_folder: str
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
     """The latest totals per (case, scale) of the totals log."""
-    log = spark.read.parquet(f"{out}/totals")
-    w = Window.partitionBy(CASE, "scale").orderBy(F.col("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
+    return read_latest(spark, f"{out}/totals", TOTAL_KEYS)
+
+
+def compact_totals(spark: SparkSession, out: str) -> int | None:
+    """Compact the totals log under ``out`` (see ``compact_log``)."""
+    return compact_log(spark, f"{out}/totals", TOTAL_KEYS)
 
 
 def agreement_from_totals(totals: DataFrame, examinees: DataFrame) -> DataFrame:

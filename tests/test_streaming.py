@@ -46,6 +46,10 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
 
     _land(parts[0], feed, 0)
     tablet_stream.run_answer_stream(spark, feed, source, out)
+    # Compacting between runs: later reads start from the snapshot.
+    first = tablet_stream.compact_answers(spark, out)
+    assert first is not None
+    assert tablet_stream.compact_answers(spark, out) == first
     _land(parts[1], feed, 1)
     _land(parts[2], feed, 2)
     tablet_stream.run_answer_stream(spark, feed, source, out)
@@ -62,6 +66,9 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     streamed = tablet_stream.current_table(spark, out)
     batch = tablet_reports.current_answers(spark, source).drop("n_items")
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+    # A snapshot after the last batch gives the same table.
+    tablet_stream.compact_answers(spark, out)
+    assert _rows(tablet_stream.current_table(spark, out)) == _rows(streamed)
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     raw = spark.read.parquet(os.path.join(source, "item_responses.parquet"))
     cat = spark.read.parquet(os.path.join(source, "item_catalog.parquet"))
@@ -84,6 +91,7 @@ def test_agreement_stream_matches_batch_totals(spark, data_root, tmp_path):
     tablet_stream.run_totals_stream(spark, feed, source, out)
     _land(parts[1], feed, 1)
     tablet_stream.run_totals_stream(spark, feed, source, out)
+    tablet_stream.compact_totals(spark, out)
     _land(parts[2], feed, 2)
     tablet_stream.run_totals_stream(spark, feed, source, out)
 
