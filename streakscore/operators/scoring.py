@@ -82,22 +82,36 @@ def score_totals(long: DataFrame, keys: Keys = (CASE,), rules: RuleLengths = Rul
 
 
 def agreement(totals: DataFrame, by: Sequence[str] = (STRATUM,), digits: int = 3,
-              counts: bool = False) -> DataFrame:
+              counts: bool = False, complete_only: bool = False) -> DataFrame:
     """Per group: Pearson r of raw and rescored totals and mean of raw minus rescored.
 
     Both are rounded half to even and are NULL if any total of the group is
     NULL; r is also NULL under two cases or with zero variance.  A NULL group
     key is a group of its own.  With ``counts``, ``n_cases`` and
     ``n_complete`` (cases with both totals) come from the same aggregation.
+    With ``complete_only``, r and the mean are taken over the complete cases
+    instead, so a group with some incomplete cases still gets a value; pair it
+    with ``counts`` so the coverage is shown next to it.
     """
+    complete = F.col("raw_total").isNotNull() & F.col("rescored_total").isNotNull()
     extra = []
     if counts:
-        complete = F.col("raw_total").isNotNull() & F.col("rescored_total").isNotNull()
         extra = [F.count(F.lit(1)).alias("n_cases"), F.count_if(complete).alias("n_complete")]
+    raw, rescored = F.col("raw_total"), F.col("rescored_total")
+    if complete_only:
+        # Aggregates skip NULLs, so masking both totals by completeness
+        # restricts every moment to the complete pairs.
+        raw = F.when(complete, raw).cast("double")
+        rescored = F.when(complete, rescored).cast("double")
+        spread = F.stddev_samp(raw) * F.stddev_samp(rescored)
+        r = F.when(spread > 0, F.covar_samp(raw, rescored) / spread)
+        mean = F.avg(raw - rescored)
+    else:
+        r, mean = pearson_r(raw, rescored), mean_difference(raw, rescored)
     return totals.groupBy(*by).agg(
         *extra,
-        round_half_even(pearson_r("raw_total", "rescored_total"), digits).alias("r"),
-        round_half_even(mean_difference("raw_total", "rescored_total"), digits).alias("mean_diff"),
+        round_half_even(r, digits).alias("r"),
+        round_half_even(mean, digits).alias("mean_diff"),
     )
 
 

@@ -117,12 +117,13 @@ def score_agreement_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Per scale and age band, over all modes: cases, Pearson r of raw and
     rescored totals, and mean of raw minus rescored (3 places, half-even).
 
-    As for one scale, both are NULL when a total of the group is NULL, and r
-    is NULL under two cases or with zero variance.  ``n_complete`` counts the
-    cases whose totals are both defined.
+    Tablet sessions often miss an item, which leaves that case's totals
+    undefined, so r and the mean are taken over the complete cases (both
+    totals defined); ``n_complete`` counts them next to ``n_cases``.  r is
+    NULL under two complete cases or with zero variance.
     """
     totals = scale_score_totals(unify_responses(spark, folder))
-    return scoring.agreement(totals, by=("scale", STRATUM), counts=True).select(
+    return scoring.agreement(totals, by=("scale", STRATUM), counts=True, complete_only=True).select(
         "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 

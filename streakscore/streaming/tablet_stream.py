@@ -267,11 +267,12 @@ def compact_totals(spark: SparkSession, out: str) -> int | None:
 
 
 def agreement_from_totals(totals: DataFrame, examinees: DataFrame) -> DataFrame:
-    """Per scale and band: cases, r and mean difference of raw and rescored totals."""
+    """Per scale and band: cases, complete cases, and r and mean difference of
+    raw and rescored totals over the complete cases."""
     ages = examinees.select(CASE, AGE)
     banded = totals.join(ages, CASE, "left").withColumn(STRATUM, age_stratum(AGE, DEFAULT_CONFIG.bands))
-    return scoring.agreement(banded, by=("scale", STRATUM), counts=True).select(
-        "scale", STRATUM, "n_cases", "r", "mean_diff")
+    return scoring.agreement(banded, by=("scale", STRATUM), counts=True, complete_only=True).select(
+        "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 
 def streaming_score_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,3 +88,27 @@ def test_degenerate_agreement_groups(spark):
     assert got["constant"] == (None, -1.0)
     assert got["missing"] == (None, None)
     assert got["fine"][0] is not None and got["fine"][1] == 0.0
+
+
+def test_agreement_over_complete_cases(spark):
+    import math
+
+    # Made-up totals: group "a" has an incomplete case, "b" one complete case,
+    # "c" no spread in the rescored totals.
+    rows = [("a", 10, 11), ("a", 12, 12), ("a", 15, 17), ("a", None, 9), ("a", 20, 19),
+            ("b", 5, 5), ("b", None, None), ("c", 3, 4), ("c", 5, 4)]
+    totals = spark.createDataFrame(rows, "scale string, raw_total long, rescored_total long")
+    got = {r.scale: r for r in scoring.agreement(totals, by=("scale",), counts=True,
+                                                 complete_only=True).collect()}
+    strict = {r.scale: r for r in scoring.agreement(totals, by=("scale",)).collect()}
+
+    xs, ys = [10, 12, 15, 20], [11, 12, 17, 19]
+    mx, my = sum(xs) / 4, sum(ys) / 4
+    cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+    r = cov / math.sqrt(sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys))
+    assert (got["a"].n_cases, got["a"].n_complete) == (5, 4)
+    assert got["a"].r == pytest.approx(round(r, 3))
+    assert got["a"].mean_diff == pytest.approx(round(sum(x - y for x, y in zip(xs, ys)) / 4, 3))
+    assert strict["a"].r is None and strict["a"].mean_diff is None
+    assert (got["b"].n_complete, got["b"].r, got["b"].mean_diff) == (1, None, 0.0)
+    assert got["c"].r is None and got["c"].mean_diff == 0.0
