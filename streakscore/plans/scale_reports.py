@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, RESPONSE, STRATUM
-from streakscore.functions import age_stratum
+from streakscore.functions import age_stratum, percent
 from streakscore.operators import design, scoring
 from streakscore.operators.profile import case_profile
 from streakscore.plans import tablet_reports
@@ -150,3 +150,27 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     band_starts = design.stratum_start_items(starts, DEFAULT_CONFIG.start_pct, by=["scale", STRATUM])
     return (band_starts.join(F.broadcast(lengths), "scale", "left")
             .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))
+
+
+def item_pass_rates_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scale, mode and item: answered count, correct count and percent correct.
+
+    Mode is ``paper`` (keyed or uploaded sheets) or ``tablet``.  Items are
+    meant to run from easy to hard, so ``harder_than_next`` flags an item
+    whose percent correct is below that of the next position in the same
+    scale and mode: a place where the order looks wrong.  Percentages are
+    rounded half to even to 4 places and NULL for an item nobody answered.
+
+    The per-item counts combine map-side from the unified table, so only one
+    row per item and task is shuffled; the order check is a window over the
+    (at most a few hundred) item rows.
+    """
+    unified = unify_responses(spark, folder)
+    mode = F.when(F.col("source") == "tablet", F.lit("tablet")).otherwise(F.lit("paper"))
+    per_item = unified.groupBy("scale", mode.alias("mode"), ITEM, POS).agg(
+        F.count(RESPONSE).alias("n"), F.count_if(F.col(RESPONSE) == 1).alias("n_correct"))
+    pct = F.when(F.col("n") > 0, percent(F.col("n_correct"), F.col("n")))
+    rated = per_item.withColumn("pct_correct", pct)
+    nxt = F.lead("pct_correct").over(Window.partitionBy("scale", "mode").orderBy(POS))
+    return rated.select("scale", "mode", ITEM, F.col(POS).cast("int").alias(POS), "n", "n_correct",
+                        "pct_correct", (F.col("pct_correct") < nxt).alias("harder_than_next"))
