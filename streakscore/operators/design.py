@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakscore.config import CASE, POS, RESPONSE, STRATUM, RuleLengths
@@ -132,3 +132,41 @@ def administered_span(long: DataFrame, band_starts: DataFrame, rules: RuleLength
     return per_case.select(
         *keys, lo.cast("int").alias("lo"), hi.cast("int").alias("hi"),
         (F.col("n") - (hi - lo + 1)).cast("int").alias("n_skipped"))
+
+
+def administered_span_by_rules(long: DataFrame, keys: Keys = (CASE,)) -> DataFrame:
+    """As ``administered_span``, with the start and rule lengths given per row.
+
+    ``long`` has every position ``1..n`` of each key with ``s`` (the start
+    position), ``x`` and ``y`` constant per key, so each scale can use its own
+    chosen lengths.  Instead of fixed window frames, each position gets the
+    number of correct answers running forward from it and of misses running
+    back to it (a NULL cell or the other answer ends a run); ``lo`` needs
+    ``x + 1`` of the first, ``hi`` ``y + 1`` of the second.
+    Columns: keys, ``s``, ``x``, ``y``, ``n``, ``lo``, ``hi``, ``n_skipped``.
+    """
+    r, pos = F.col(RESPONSE), F.col(POS)
+    w = ordered(keys)
+    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    behind = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.count(F.lit(1)).over(whole_case(keys))
+    not_hit = F.when(~F.coalesce(r == 1, F.lit(False)), pos)
+    not_miss = F.when(~F.coalesce(r == 0, F.lit(False)), pos)
+    df = long.withColumns({
+        "_n": n,
+        "_hits_from": F.coalesce(F.min(not_hit).over(ahead), n + 1) - pos,
+        "_misses_to": pos - F.coalesce(F.max(not_miss).over(behind), F.lit(0)),
+    })
+    s, x, y = F.col("s"), F.col("x"), F.col("y")
+    per_case = df.groupBy(*keys).agg(
+        F.max("s").alias("s"), F.max("x").alias("x"), F.max("y").alias("y"), F.max("_n").alias("n"),
+        F.max(F.when((F.col("_hits_from") >= x + 1) & (pos <= s), pos)).alias("_lo"),
+        F.min(F.when((F.col("_misses_to") >= y + 1) & (pos >= s), pos)).alias("_hi"))
+    has_s = F.col("s").isNotNull()
+    lo = F.when(has_s, F.coalesce("_lo", F.lit(1)))
+    hi = F.when(has_s, F.coalesce("_hi", F.col("n")))
+    return per_case.select(
+        *keys, F.col("s").cast("int").alias("s"), F.col("x").cast("int").alias("x"),
+        F.col("y").cast("int").alias("y"), F.col("n").cast("int").alias("n"),
+        lo.cast("int").alias("lo"), hi.cast("int").alias("hi"),
+        (F.col("n") - (hi - lo + 1)).cast("int").alias("n_skipped"))

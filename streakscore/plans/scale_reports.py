@@ -127,19 +127,14 @@ def score_agreement_by_scale(spark: SparkSession, folder: str) -> DataFrame:
         "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 
-def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """For every scale: run lengths chosen from all its cases, and per-band start items.
+def _chosen_rules(unified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per scale the chosen run lengths, and per (scale, band) the start item.
 
-    ``x`` and ``y`` are the smallest recovery run and ceiling gap covering 90%
-    of the scale's cases; the start items then use the scale's own ``x``: per
-    case, ``x`` places below the top of its highest run of at least ``x``
-    correct answers, and per band the lowest start reached by 10% of the
-    band's starts.  One row per (scale, band) with a start:
-    ``scale, x, y, start_rule, stop_rule, stratum, start_pos, start_item``.
+    The per-case profile (one row per case and scale) feeds both the choice
+    of x and the start items that use it, so it is computed once.  Both
+    results are bounded by the catalogue's scales times the bands.
     """
-    # The per-case profile (one row per case and scale) feeds both the choice of
-    # x and the start items that use it, so it is computed once.
-    profile = materialize(case_profile(unify_responses(spark, folder), SCALE_KEYS, RULES, run_ends=True))
+    profile = materialize(case_profile(unified, SCALE_KEYS, RULES, run_ends=True))
     lengths = design.choose_rule_lengths(profile, DEFAULT_CONFIG.coverage_pct, by=["scale"])
     # One row per scale, bounded by the catalogue, so broadcasting it is safe.
     x = F.broadcast(lengths.select("scale", F.col("x").alias("_x")))
@@ -148,10 +143,52 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     starts = ends.select(*SCALE_KEYS, age_stratum(AGE, BANDS).alias(STRATUM),
                          F.nullif(end - F.col("_x"), F.lit(0)).cast("int").alias("start_pos"))
     band_starts = design.stratum_start_items(starts, DEFAULT_CONFIG.start_pct, by=["scale", STRATUM])
+    return lengths, band_starts
+
+
+def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """For every scale: run lengths chosen from all its cases, and per-band start items.
+
+    ``x`` and ``y`` are the smallest recovery run and ceiling gap covering 90%
+    of the scale's cases; the start items then use the scale's own ``x``: per
+    case, ``x`` places below the top of its highest run of at least ``x``
+    correct answers, and per band the lowest start reached by 10% of the
+    band's starts.  One row per (scale, band) with a start:
+    ``scale, x, y, start_rule, stop_rule, stratum, start_pos, start_item``.
+    """
+    lengths, band_starts = _chosen_rules(unify_responses(spark, folder))
     return (band_starts.join(F.broadcast(lengths), "scale", "left")
             .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))
 
 
+def administered_span_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Items each case of every scale and mode would take under its band's start
+    item and its scale's chosen rule lengths.
+
+    Starts and lengths come from ``rule_lengths_by_scale``.  ``lo`` is the
+    highest position at or below the start that begins ``x + 1`` correct
+    answers in a row (else 1), ``hi`` the lowest at or above it that ends
+    ``y + 1`` misses in a row (else the last item), and ``n_skipped`` the items
+    outside ``lo..hi``.  A case whose band has no start gets NULL span columns.
+    One row per (case, scale).
+
+    The unified table is written once to the shared folder and read by both
+    the choice of rules and the spans; the starts and lengths (scales times
+    bands rows) are broadcast, and the spans reuse the partitioning by case.
+    """
+    unified = materialize(unify_responses(spark, folder))
+    lengths, band_starts = _chosen_rules(unified)
+    banded = unified.withColumn(STRATUM, age_stratum(AGE, BANDS))
+    starts = F.broadcast(band_starts.select(F.col("scale").alias("_s_scale"), F.col(STRATUM).alias("_s_band"),
+                                            F.col("start_pos").alias("s")))
+    rules = F.broadcast(lengths.select("scale", "x", "y"))
+    on_band = (F.col("scale") == F.col("_s_scale")) & F.col(STRATUM).eqNullSafe(F.col("_s_band"))
+    long = banded.join(starts, on_band, "left").join(rules, "scale", "left")
+    spans = design.administered_span_by_rules(long, (CASE, "scale", "source", STRATUM))
+    return spans.select(CASE, "scale", "source", STRATUM, "x", "y", F.col("s").alias("start_pos"),
+                        F.col("n").alias("n_items"), "lo", "hi", "n_skipped")
+
+
 def item_pass_rates_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Per scale, mode and item: answered count, correct count and percent correct.
 

@@ -138,3 +138,45 @@ def test_band_start_item_is_the_ten_percent_point(spark):
     assert [(r.stratum, r.start_pos, r.start_item) for r in rows] == [("band", 3, "i03")]
     rows = design.stratum_start_items(starts, 30).collect()
     assert [r.start_pos for r in rows] == [5]
+
+
+def _span_by_hand(text: str, s: int | None, x: int, y: int):
+    """lo, hi, n_skipped from the rule definitions, by scanning the pattern."""
+    n = len(text)
+    if s is None:
+        return None, None, None
+    lo = max((p for p in range(1, s + 1)
+              if p + x <= n and all(text[q - 1] == "1" for q in range(p, p + x + 1))), default=1)
+    hi = min((p for p in range(s, n + 1)
+              if p - y >= 1 and all(text[q - 1] == "0" for q in range(p - y, p + 1))), default=n)
+    return lo, hi, n - (hi - lo + 1)
+
+
+def test_span_with_lengths_per_case(spark):
+    # Made-up cases with their own start and run lengths, missing cells and
+    # runs that touch both ends.
+    cases = {
+        "a": ("11011110010100111101", 8, 4, 4),
+        "b": ("1111.111000.000000111", 10, 3, 2),
+        "c": ("0000000000", 5, 2, 6),
+        "d": ("1111111111", 10, 1, 1),
+        "e": ("10101..0101", 6, 1, 1),
+        "f": ("110011", None, 2, 2),
+    }
+    long = long_from_patterns(spark, {k: v[0] for k, v in cases.items()})
+    params = spark.createDataFrame([(k, v[1], v[2], v[3]) for k, v in cases.items()],
+                                   "case_id string, s int, x int, y int")
+    got = {r.case_id: (r.lo, r.hi, r.n_skipped)
+           for r in design.administered_span_by_rules(long.join(params, "case_id")).collect()}
+    assert got == {k: _span_by_hand(*v) for k, v in cases.items()}
+
+
+def test_span_with_lengths_per_case_matches_fixed_rules(spark, long):
+    banded = long.withColumn("stratum", F.lit("band"))
+    band_starts = spark.createDataFrame([("band", 8)], "stratum string, start_pos int")
+    fixed = {r.case_id: (r.lo, r.hi, r.n_skipped)
+             for r in design.administered_span(banded, band_starts).collect()}
+    per_row = long.withColumns({"s": F.lit(8), "x": F.lit(4), "y": F.lit(4)})
+    by_rules = {r.case_id: (r.lo, r.hi, r.n_skipped)
+                for r in design.administered_span_by_rules(per_row).collect()}
+    assert by_rules == fixed

@@ -50,3 +50,30 @@ def test_item_pass_rates_by_scale_match_a_direct_count(spark, data_root):
             assert row.harder_than_next is None
         else:
             assert row.harder_than_next == (pct[(scale, mode, item, pos)] < pct[following[0]])
+
+
+def _span_by_hand(cells: list, s, x, y):
+    n = len(cells)
+    if s is None:
+        return None, None, None
+    lo = max((p for p in range(1, s + 1)
+              if p + x <= n and all(cells[q - 1] == 1 for q in range(p, p + x + 1))), default=1)
+    hi = min((p for p in range(s, n + 1)
+              if p - y >= 1 and all(cells[q - 1] == 0 for q in range(p - y, p + 1))), default=n)
+    return lo, hi, n - (hi - lo + 1)
+
+
+def test_administered_span_by_scale_matches_the_rules_by_hand(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    grid = defaultdict(dict)
+    for r in scale_reports.unify_responses(spark, folder).collect():
+        grid[(r.case_id, r.scale)][r.pos] = r.response
+    spans = scale_reports.administered_span_by_scale(spark, folder).collect()
+    assert {(r.case_id, r.scale) for r in spans} == set(grid)
+    chosen = {r.scale: (r.x, r.y) for r in scale_reports.rule_lengths_by_scale(spark, folder).collect()}
+    for r in spans:
+        if r.scale in chosen:
+            assert (r.x, r.y) == chosen[r.scale]
+        cells = [grid[(r.case_id, r.scale)][p] for p in range(1, len(grid[(r.case_id, r.scale)]) + 1)]
+        assert r.n_items == len(cells)
+        assert (r.lo, r.hi, r.n_skipped) == _span_by_hand(cells, r.start_pos, r.x, r.y), r
