@@ -85,12 +85,19 @@ def reversal_coverage(long: DataFrame, band_starts: DataFrame, rules: RuleLength
 
     ``long`` carries the band column(s).  Bands without a start get NULLs.
     """
-    r, pos, s = F.col(RESPONSE), F.col(POS), F.col("s")
-    df = _attach_band_start(long, band_starts, by)
-    per_case = df.groupBy(*keys, *by).agg(
+    df = _attach_band_start(long, band_starts, by).withColumn("x", F.lit(rules.x))
+    return reversal_coverage_by_rules(df, keys, by)
+
+
+def reversal_coverage_by_rules(long: DataFrame, keys: Keys = (CASE,),
+                               by: Sequence[str] = (STRATUM,)) -> DataFrame:
+    """As ``reversal_coverage``, with the start ``s`` and ``x`` given per row
+    (constant per key), so each scale can use its own chosen length."""
+    r, pos, s, x = F.col(RESPONSE), F.col(POS), F.col("s"), F.col("x")
+    per_case = long.groupBy(*keys, *by).agg(
         F.max("s").alias("s"),
         F.bool_or((r == 0) & (pos < s)).alias("need"),
-        F.bool_or((r == 0) & pos.between(s, s + rules.x)).alias("near"))
+        F.bool_or((r == 0) & pos.between(s, s + x)).alias("near"))
     has_s = F.max(F.col("s").isNotNull())
     per_band = per_case.groupBy(*by).agg(
         has_s.alias("_has_s"),

@@ -161,6 +161,25 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
             .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))
 
 
+def _unified_with_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified table with each row's band, band start ``s`` and the scale's
+    chosen ``x`` and ``y``.
+
+    The unified table is written once to the shared folder and read by both
+    the choice of rules and the rows they are attached to; the starts and
+    lengths (scales times bands rows) are broadcast, so the rows keep their
+    partitioning by case.
+    """
+    unified = materialize(unify_responses(spark, folder))
+    lengths, band_starts = _chosen_rules(unified)
+    banded = unified.withColumn(STRATUM, age_stratum(AGE, BANDS))
+    starts = F.broadcast(band_starts.select(F.col("scale").alias("_s_scale"), F.col(STRATUM).alias("_s_band"),
+                                            F.col("start_pos").alias("s")))
+    rules = F.broadcast(lengths.select("scale", "x", "y"))
+    on_band = (F.col("scale") == F.col("_s_scale")) & F.col(STRATUM).eqNullSafe(F.col("_s_band"))
+    return banded.join(starts, on_band, "left").drop("_s_scale", "_s_band").join(rules, "scale", "left")
+
+
 def administered_span_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Items each case of every scale and mode would take under its band's start
     item and its scale's chosen rule lengths.
@@ -171,24 +190,25 @@ def administered_span_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     ``y + 1`` misses in a row (else the last item), and ``n_skipped`` the items
     outside ``lo..hi``.  A case whose band has no start gets NULL span columns.
     One row per (case, scale).
-
-    The unified table is written once to the shared folder and read by both
-    the choice of rules and the spans; the starts and lengths (scales times
-    bands rows) are broadcast, and the spans reuse the partitioning by case.
     """
-    unified = materialize(unify_responses(spark, folder))
-    lengths, band_starts = _chosen_rules(unified)
-    banded = unified.withColumn(STRATUM, age_stratum(AGE, BANDS))
-    starts = F.broadcast(band_starts.select(F.col("scale").alias("_s_scale"), F.col(STRATUM).alias("_s_band"),
-                                            F.col("start_pos").alias("s")))
-    rules = F.broadcast(lengths.select("scale", "x", "y"))
-    on_band = (F.col("scale") == F.col("_s_scale")) & F.col(STRATUM).eqNullSafe(F.col("_s_band"))
-    long = banded.join(starts, on_band, "left").join(rules, "scale", "left")
+    long = _unified_with_rules(spark, folder)
     spans = design.administered_span_by_rules(long, (CASE, "scale", "source", STRATUM))
     return spans.select(CASE, "scale", "source", STRATUM, "x", "y", F.col("s").alias("start_pos"),
                         F.col("n").alias("n_items"), "lo", "hi", "n_skipped")
 
 
+def reversal_coverage_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scale and age band, over all modes: cases that needed easier items
+    (a miss below the band's start item, ``n_need``), those of them that also
+    miss within ``x`` items from the start and so would be sent back
+    (``n_caught``, ``x`` being the scale's chosen length), and the percent
+    caught (half-even, 4 places).  Bands without a start get NULLs.
+    """
+    long = _unified_with_rules(spark, folder)
+    cover = design.reversal_coverage_by_rules(long, (CASE,), ("scale", STRATUM))
+    return cover.select("scale", STRATUM, "n_need", "n_caught", "pct")
+
+
 def item_pass_rates_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Per scale, mode and item: answered count, correct count and percent correct.
 

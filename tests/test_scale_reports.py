@@ -77,3 +77,31 @@ def test_administered_span_by_scale_matches_the_rules_by_hand(spark, data_root):
         cells = [grid[(r.case_id, r.scale)][p] for p in range(1, len(grid[(r.case_id, r.scale)]) + 1)]
         assert r.n_items == len(cells)
         assert (r.lo, r.hi, r.n_skipped) == _span_by_hand(cells, r.start_pos, r.x, r.y), r
+
+
+def test_reversal_coverage_by_scale_matches_a_direct_count(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    grid = defaultdict(dict)
+    for r in scale_reports.unify_responses(spark, folder).collect():
+        grid[(r.case_id, r.scale)][r.pos] = r.response
+    need, caught, bands = defaultdict(int), defaultdict(int), defaultdict(bool)
+    for r in scale_reports.administered_span_by_scale(spark, folder).collect():
+        band = (r.scale, r.stratum)
+        bands[band] |= r.start_pos is not None
+        if r.start_pos is None:
+            continue
+        cells = grid[(r.case_id, r.scale)]
+        below = any(v == 0 for p, v in cells.items() if p < r.start_pos)
+        near = any(v == 0 for p, v in cells.items() if r.start_pos <= p <= r.start_pos + r.x)
+        need[band] += below
+        caught[band] += below and near
+    got = {(r.scale, r.stratum): r for r in scale_reports.reversal_coverage_by_scale(spark, folder).collect()}
+    assert set(got) == set(bands)
+    for band, has_start in bands.items():
+        row = got[band]
+        if not has_start:
+            assert (row.n_need, row.n_caught, row.pct) == (None, None, None)
+            continue
+        assert (row.n_need, row.n_caught) == (need[band], caught[band])
+        expected = None if need[band] == 0 else round(100.0 * caught[band] / need[band], 4)
+        assert row.pct == expected
