@@ -66,7 +66,7 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tablet(spark: SparkSession, folder: str) -> DataFrame:
     cat = read_catalog(spark, folder)
-    seq = tablet.case_sequences(tablet_reports.current_answers(spark, folder), cat)
+    seq = tablet.case_sequences(tablet_reports.current_responses(spark, folder), cat)
     return seq.select(CASE, "scale", F.lit("tablet").alias("source"),
                       F.lit(None).cast("double").alias(AGE), ITEM, POS, "n_items", RESPONSE,
                       F.lit(None).cast("string").alias("_line_sig"),

@@ -117,6 +117,23 @@ def current_answers(known: DataFrame) -> DataFrame:
     return current_from_state(answer_state(known), with_n_items=True)
 
 
+def current_responses(known: DataFrame) -> DataFrame:
+    """Current response per (case, scale, item), with ``pos`` and ``n_items``.
+
+    The lean form of ``current_answers`` for reports that need only the
+    answer.  The winner follows the same ordering (latest ``recorded_at``, then
+    the larger ``response_id``, then the earliest arrival), but only those
+    fields and the response enter the aggregation, so the site, device and
+    event ids are pruned before the shuffle.
+    """
+    best = F.max(F.struct(
+        F.col("recorded_at").alias("recorded_at"), F.col("response_id").alias("response_id"),
+        F.negative(F.unix_micros("received_at")).alias("neg_received"), F.col(RESPONSE).alias(RESPONSE)))
+    return known.groupBy(*KEY).agg(
+        F.max(POS).cast("int").alias(POS), F.max("n_items").cast("int").alias("n_items"), best.alias("best")
+    ).select(CASE, "scale", ITEM, POS, F.col("best.response").cast("int").alias(RESPONSE), "n_items")
+
+
 def item_names(catalog: Catalog) -> Column:
     """Literal map from scale to its item codes in position order."""
     return string_array_map({sc.scale: sc.items for sc in catalog.scales.values()})

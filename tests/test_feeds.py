@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from streakscore.sources import tablet, uploads
 from streakscore.sources.catalog import load_catalog
@@ -91,3 +94,15 @@ def test_upload_lines(spark):
     assert wide[6].IDnum is None
     rejected = {(r.upload_id[:3], r.line_no) for r in uploads.rejected_lines(classified).collect()}
     assert rejected == {("aaa", 5), ("aaa", 6), ("bbb", 1), ("bbb", 2)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lean_current_responses_agree_with_full_answers(spark, data_root, folder):
+    from streakscore.plans import tablet_reports
+
+    path = os.path.join(data_root, folder)
+    cols = ["case_id", "scale", "item", "pos", "response", "n_items"]
+    full = tablet_reports.current_answers(spark, path).select(*cols)
+    lean = tablet_reports.current_responses(spark, path).select(*cols)
+    assert full.count() == lean.count() > 0
+    assert full.exceptAll(lean).count() == 0 and lean.exceptAll(full).count() == 0
