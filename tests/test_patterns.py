@@ -10,6 +10,8 @@ and over the legacy ranges (raw from item 3, rescored from item 2).
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +182,27 @@ def test_span_with_lengths_per_case_matches_fixed_rules(spark, long):
     by_rules = {r.case_id: (r.lo, r.hi, r.n_skipped)
                 for r in design.administered_span_by_rules(per_row).collect()}
     assert by_rules == fixed
+
+
+def test_transpose_cases_shows_the_two_lowest_clean_sheets(spark, data_root):
+    import os
+
+    from streakscore.plans import paper_reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    sheets = spark.read.parquet(os.path.join(folder, "phy_scored_items.parquet")).collect()
+    items = [c for c in sheets[0].asDict() if c not in ("IDnum", "age_in_months")]
+    distinct = {tuple(r) for r in sheets}
+    per_id = defaultdict(list)
+    for row in distinct:
+        per_id[row[0]].append(row)
+    clean = sorted(i for i, rows in per_id.items() if len(rows) == 1)[:2]
+    got = paper_reports.transpose_cases(spark, folder)
+    assert got.columns == ["item", "pos", *[str(i) for i in clean]]
+    by_item = {r.item: r for r in got.collect()}
+    assert sorted(by_item) == sorted(items)
+    for case in clean:
+        values = dict(zip(["IDnum", "age_in_months", *items], per_id[case][0]))
+        for item in items:
+            expected = values[item] if values[item] in (0, 1) else None
+            assert by_item[item][str(case)] == expected

@@ -105,3 +105,69 @@ def test_reversal_coverage_by_scale_matches_a_direct_count(spark, data_root):
         assert (row.n_need, row.n_caught) == (need[band], caught[band])
         expected = None if need[band] == 0 else round(100.0 * caught[band] / need[band], 4)
         assert row.pct == expected
+
+
+def _band(age):
+    if age is None:
+        return None
+    for label, lo, hi in (("0-0 to 1-11", None, 23), ("2-0 to 3-11", 24, 47),
+                          ("4-0 to 5-11", 48, 71), ("6-0+", 72, 258)):
+        if (lo is None or age >= lo) and age <= hi:
+            return label
+    return None
+
+
+def _totals_by_hand(cells: list, x: int = 4, y: int = 4):
+    """Raw and rescored totals; runs skip missing cells."""
+    basal = ceiling = None
+    value, length = None, 0
+    for p, v in enumerate(cells, start=1):
+        if v is None:
+            continue
+        value, length = (v, length + 1) if v == value else (v, 1)
+        if v == 1 and length >= x + 1:
+            basal = p
+        if v == 0 and length == y + 1 and ceiling is None:
+            ceiling = p
+    rescored = [0 if ceiling is not None and p > ceiling else
+                1 if basal is not None and p < basal else v
+                for p, v in enumerate(cells, start=1)]
+
+    def total(values):
+        return None if any(v is None for v in values) else sum(values)
+    return total(cells), total(rescored)
+
+
+def test_score_agreement_by_scale_matches_a_direct_computation(spark, data_root):
+    import math
+
+    import pytest
+
+    folder = os.path.join(data_root, "sf0.001")
+    grid, ages = defaultdict(dict), {}
+    for r in scale_reports.unify_responses(spark, folder).collect():
+        grid[(r.case_id, r.scale)][r.pos] = r.response
+        ages[(r.case_id, r.scale)] = r.age_months
+    groups = defaultdict(list)
+    for key, cells in grid.items():
+        raw, rescored = _totals_by_hand([cells[p] for p in range(1, len(cells) + 1)])
+        groups[(key[1], _band(ages[key]))].append((raw, rescored))
+    got = {(r.scale, r.stratum): r for r in scale_reports.score_agreement_by_scale(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for group, pairs in groups.items():
+        row = got[group]
+        complete = [(a, b) for a, b in pairs if a is not None and b is not None]
+        assert (row.n_cases, row.n_complete) == (len(pairs), len(complete))
+        if not complete:
+            assert row.mean_diff is None and row.r is None
+            continue
+        assert row.mean_diff == pytest.approx(sum(a - b for a, b in complete) / len(complete), abs=1e-3)
+        n = len(complete)
+        ma, mb = sum(a for a, _ in complete) / n, sum(b for _, b in complete) / n
+        sa = sum((a - ma) ** 2 for a, _ in complete)
+        sb = sum((b - mb) ** 2 for _, b in complete)
+        if n < 2 or sa == 0 or sb == 0:
+            assert row.r is None
+        else:
+            r = sum((a - ma) * (b - mb) for a, b in complete) / math.sqrt(sa * sb)
+            assert row.r == pytest.approx(r, abs=1e-3)
