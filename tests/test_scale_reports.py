@@ -171,3 +171,68 @@ def test_score_agreement_by_scale_matches_a_direct_computation(spark, data_root)
         else:
             r = sum((a - ma) * (b - mb) for a, b in complete) / math.sqrt(sa * sb)
             assert row.r == pytest.approx(r, abs=1e-3)
+
+
+def _recovery_and_gap(cells: list):
+    """First run of 1s after a miss (rise count as the rules define it) and the
+    items between the two highest 1s."""
+    rises, unknown, recovery, prev = 0, False, 0, 1
+    for v in cells:
+        rise = None if (v is None and prev in (0, None)) or (v == 1 and prev is None) \
+            else (v == 1 and prev == 0)
+        unknown = unknown or rise is None
+        rises += rise is True
+        recovery += v == 1 and rises == 1 and not unknown
+        prev = v
+    hits = [p for p, v in enumerate(cells, start=1) if v == 1]
+    gap = hits[-1] - hits[-2] - 1 if len(hits) >= 2 else None
+    return recovery or None, gap
+
+
+def _smallest_covering(values: list, pct: int):
+    values = sorted(v for v in values if v is not None)
+    for i, v in enumerate(values, start=1):
+        if (i == len(values) or values[i] != v) and i * 100 >= pct * len(values):
+            return v
+    return None
+
+
+def _start_by_hand(cells: list, x):
+    if x is None:
+        return None
+    end, value, length = None, None, 0
+    for p, v in enumerate(cells, start=1):
+        if v is None:
+            continue
+        value, length = (v, length + 1) if v == value else (v, 1)
+        if v == 1 and length >= x:
+            end = p
+    return None if end is None or end - x == 0 else end - x
+
+
+def test_rule_lengths_by_scale_match_a_direct_computation(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    grid, ages = defaultdict(dict), {}
+    for r in scale_reports.unify_responses(spark, folder).collect():
+        grid[(r.case_id, r.scale)][r.pos] = r.response
+        ages[(r.case_id, r.scale)] = r.age_months
+    cells = {k: [v[p] for p in range(1, len(v) + 1)] for k, v in grid.items()}
+    measures = defaultdict(lambda: ([], []))
+    for (case, scale), seq in cells.items():
+        recovery, gap = _recovery_and_gap(seq)
+        measures[scale][0].append(recovery)
+        measures[scale][1].append(gap)
+    lengths = {s: (_smallest_covering(m[0], 90), _smallest_covering(m[1], 90)) for s, m in measures.items()}
+    starts = defaultdict(list)
+    for (case, scale), seq in cells.items():
+        starts[(scale, _band(ages[(case, scale)]))].append(_start_by_hand(seq, lengths[scale][0]))
+    expected = {}
+    for (scale, band), values in starts.items():
+        s = _smallest_covering(values, 10)
+        if s is not None:
+            x, y = lengths[scale]
+            expected[(scale, band)] = (x, y, x + 1, y + 1, s, f"i{s:02d}")
+    got = {(r.scale, r.stratum): (r.x, r.y, r.start_rule, r.stop_rule, r.start_pos, r.start_item)
+           for r in scale_reports.rule_lengths_by_scale(spark, folder).collect()}
+    assert len(expected) >= 5
+    assert got == expected
