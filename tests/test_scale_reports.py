@@ -236,3 +236,60 @@ def test_rule_lengths_by_scale_match_a_direct_computation(spark, data_root):
            for r in scale_reports.rule_lengths_by_scale(spark, folder).collect()}
     assert len(expected) >= 5
     assert got == expected
+
+
+def test_unified_table_takes_each_pair_from_its_first_source(spark, data_root):
+    """Round trip against the three sources read on their own: keyed sheets
+    first, then uploaded lines (a pair whose lines disagree is left out), then
+    tablet answers; the register's age wins over the sheet's."""
+    from streakscore.plans import paper_reports, tablet_reports, upload_reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    expected, ages = {}, {}
+    paper = defaultdict(dict)
+    for r in paper_reports.unpivot_responses(spark, folder).collect():
+        paper[(r.case_id, "PHY")][r.pos] = r.response
+        ages[(r.case_id, "PHY")] = r.age_months
+    for key, cells in paper.items():
+        expected[key] = ("paper_keyed", tuple(cells[p] for p in range(1, len(cells) + 1)))
+    lines = defaultdict(lambda: defaultdict(dict))
+    line_age = {}
+    for r in upload_reports.parse_sheet_uploads(spark, folder).collect():
+        if r.case_id is None:
+            continue
+        lines[(r.case_id, r.scale)][(r.upload_id, r.line_no)][r.pos] = r.response
+        line_age[(r.upload_id, r.line_no)] = r.age_months
+    blocked = set()
+    for key, by_line in lines.items():
+        if key in expected:
+            continue
+        vectors = {line: tuple(c[p] for p in range(1, len(c) + 1)) for line, c in by_line.items()}
+        if len(set(vectors.values())) > 1:
+            blocked.add(key)
+            continue
+        first = min(vectors)
+        expected[key] = ("paper_upload", vectors[first])
+        ages[key] = line_age[first]
+    tablet = defaultdict(dict)
+    sizes = {}
+    for r in tablet_reports.current_responses(spark, folder).collect():
+        tablet[(r.case_id, r.scale)][r.pos] = r.response
+        sizes[(r.case_id, r.scale)] = r.n_items
+    for key, cells in tablet.items():
+        if key not in expected and key not in blocked:
+            expected[key] = ("tablet", tuple(cells.get(p) for p in range(1, sizes[key] + 1)))
+            ages[key] = None
+    register = {r.case_id: r.age_months
+                for r in spark.read.parquet(os.path.join(folder, "examinees.parquet")).collect()}
+
+    got = defaultdict(dict)
+    meta = {}
+    for r in scale_reports.unify_responses(spark, folder).collect():
+        got[(r.case_id, r.scale)][r.pos] = r.response
+        meta[(r.case_id, r.scale)] = (r.source, r.age_months)
+    assert set(got) == set(expected)
+    for key, (source, cells) in expected.items():
+        assert meta[key][0] == source, key
+        assert tuple(got[key][p] for p in range(1, len(got[key]) + 1)) == cells, key
+        age = register.get(key[0])
+        assert meta[key][1] == (age if age is not None else ages[key]), key
