@@ -106,3 +106,24 @@ def test_lean_current_responses_agree_with_full_answers(spark, data_root, folder
     lean = tablet_reports.current_responses(spark, path).select(*cols)
     assert full.count() == lean.count() > 0
     assert full.exceptAll(lean).count() == 0 and lean.exceptAll(full).count() == 0
+
+
+def test_upsert_of_a_later_feed_equals_one_ingest(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from streakscore.plans import tablet_reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    cat = tablet_reports.read_catalog(spark, folder)
+    events = spark.read.parquet(os.path.join(folder, "item_responses.parquet"))
+    cut = F.lit("2024-01-01").cast("timestamp")
+    first, later = events.where(F.col("received_at") < cut), events.where(F.col("received_at") >= cut)
+    assert first.count() > 0 and later.count() > 0
+    state = str(tmp_path / "state")
+    tablet.answer_state(tablet.by_case(tablet.known_events(first, cat))).write.parquet(state)
+    upserted = tablet_reports.upsert_tablet_answers(spark, state, later, folder, str(tmp_path / "state2"))
+    whole = tablet_reports.current_answers(spark, folder).drop("n_items")
+    assert upserted.count() == whole.count()
+    assert upserted.exceptAll(whole.select(*upserted.columns)).count() == 0
+    rejected = spark.read.parquet(str(tmp_path / "state2_quarantine")).count()
+    assert rejected == tablet.unknown_events(later, cat).count()
