@@ -9,6 +9,10 @@ of the scale present (NULL where no score exists), from three sources:
 - ``tablet``: the current tablet answers (re-sends collapsed, corrections
   applied), on the full grid of the scale's positions.
 
+Reports on it: agreement of full and rescored totals per scale and band,
+run lengths and band start items chosen per scale, the spans and reversal
+checks those choices imply, and per-item pass rates by mode.
+
 If a (case, scale) came from more than one source, the first source in
 ``SOURCE_ORDER`` is kept, so the table stays one row per position.  The age
 is the register's age when the case is registered, else the age on the sheet.
