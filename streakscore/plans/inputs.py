@@ -18,8 +18,27 @@ from streakscore.sources.paper import basis_long, sheet_basis
 PAPER_SCALE = "PHY"
 
 
+# Column types of the tables whose columns are fixed.  Reading with a declared
+# schema skips the job that infers it from file footers, and a file stored
+# with other types fails at read time instead of producing silently retyped
+# results.  The paper sheet table is inferred: its item columns follow the
+# catalogue.
+TABLE_SCHEMAS: dict[str, str] = {
+    "item_catalog": "scale string, item string, pos int, n_items int, max_score int",
+    "examinees": ("case_id bigint, site_code string, sex string, age_months double, "
+                  "tested_at timestamp, mode string, examiner_note string"),
+    "item_responses": ("response_id bigint, case_id bigint, scale string, item string, response int, "
+                       "site_code string, device_id string, recorded_at timestamp, received_at timestamp"),
+    "sheet_uploads": "upload_id string, line_no int, line string, uploaded_at timestamp",
+}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``<folder>/<name>.parquet``, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 # Catalogues read per session, by folder.  A catalogue is small fixed
