@@ -47,7 +47,7 @@ from streakscore.functions import age_stratum
 from streakscore.operators import scoring
 from streakscore.plans import tablet_reports
 from streakscore.plans.inputs import catalog as read_catalog
-from streakscore.plans.inputs import table
+from streakscore.plans.inputs import TABLE_SCHEMAS, table
 from streakscore.session import new_output_folder, write_table
 from streakscore.sources import tablet
 from streakscore.sources.catalog import Catalog
@@ -178,7 +178,7 @@ def run_answer_stream(spark: SparkSession, feed_folder: str, catalog_folder: str
                       on_batch=None) -> None:
     """Process everything now in the feed folder and stop (resumable)."""
     cat = read_catalog(spark, catalog_folder)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(feed_folder).schema
+    schema = TABLE_SCHEMAS["item_responses"]
     events = feed_stream(spark, feed_folder, schema, glob, max_files_per_trigger)
     for q in start_answer_stream(spark, events, cat, out, on_batch=on_batch):
         q.awaitTermination()
@@ -251,7 +251,7 @@ def run_totals_stream(spark: SparkSession, feed_folder: str, catalog_folder: str
                       glob: str = FEED_FILES, max_files_per_trigger: int | None = None) -> None:
     """Process everything now in the feed folder into the totals log and stop (resumable)."""
     cat = read_catalog(spark, catalog_folder)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(feed_folder).schema
+    schema = TABLE_SCHEMAS["item_responses"]
     events = feed_stream(spark, feed_folder, schema, glob, max_files_per_trigger)
     start_totals_stream(spark, events, cat, out).awaitTermination()
 
