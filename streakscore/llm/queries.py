@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakscore.llm.bin_fingerprints import compare_with_edits
 from streakscore.llm.repeated_passages import remove_repeated_passages
-from streakscore.llm.tables import table
+from streakscore.llm.tables import shared_folder, table
+from streakscore.llm.token_files import group_starts, read_token_files, write_token_files
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +22,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy with a changed end."""
     return compare_with_edits(table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document written to token files, and its place, length and checksum as read back from them."""
+    return tokens_of(spark, table(spark, folder, "documents"))
+
+
+def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    path = shared_folder(spark)
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    documents = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return documents.join(group_starts(spark, path), "first_doc").select(
+        "doc_id", (F.col("group_start") + F.col("start_in_group")).alias("start"), "n_tokens", "ids_crc32"
+    )
