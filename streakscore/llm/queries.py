@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakscore.llm.bin_fingerprints import compare_with_edits
+from streakscore.llm.language_model import identify, learn
 from streakscore.llm.repeated_passages import remove_repeated_passages
 from streakscore.llm.tables import shared_folder, table
 from streakscore.llm.token_files import group_starts, read_token_files, write_token_files
@@ -36,3 +37,15 @@ def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return documents.join(group_starts(spark, path), "first_doc").select(
         "doc_id", (F.col("group_start") + F.col("start_in_group")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """A fifth of the documents, chosen by their id, that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from trees learnt on the labelled documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    found = identify(docs, learn(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
