@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streakscore.llm.bin_fingerprints import compare_with_edits
 from streakscore.llm.language_model import identify, learn
 from streakscore.llm.repeated_passages import remove_repeated_passages
+from streakscore.llm.similar_documents import similar_documents
 from streakscore.llm.tables import shared_folder, table
 from streakscore.llm.token_files import group_starts, read_token_files, write_token_files
 
@@ -49,3 +50,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = identify(docs, learn(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85% of their four-word shingles."""
+    return similar_documents(table(spark, folder, "documents"), width=4, percent=85)
