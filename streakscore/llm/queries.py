@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from streakscore.llm.bin_fingerprints import compare_with_edits
 from streakscore.llm.language_model import identify, learn
+from streakscore.llm.mixing import mix_documents
+from streakscore.llm.pseudonyms import pseudonymise
 from streakscore.llm.repeated_passages import remove_repeated_passages
 from streakscore.llm.similar_documents import similar_documents
 from streakscore.llm.tables import shared_folder, table
+from streakscore.llm.template_leaks import find_leaks
 from streakscore.llm.token_files import group_starts, read_token_files, write_token_files
 
 
@@ -55,3 +58,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85% of their four-word shingles."""
     return similar_documents(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def private_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal numbers, dates, names in addresses and keys replaced by pseudonyms."""
+    return pseudonymise(table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "change this key"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or with other values."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents sampled to more even shares of source, language and topic."""
+    return mix_documents(table(spark, folder, "documents"))
