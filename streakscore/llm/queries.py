@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from streakscore.llm.bin_fingerprints import compare_with_edits
 from streakscore.llm.language_model import identify, learn
 from streakscore.llm.mixing import mix_documents
+from streakscore.llm.page_wrappers import extract_main_text
 from streakscore.llm.pseudonyms import pseudonymise
 from streakscore.llm.repeated_passages import remove_repeated_passages
 from streakscore.llm.similar_documents import similar_documents
 from streakscore.llm.tables import shared_folder, table
 from streakscore.llm.template_leaks import find_leaks
 from streakscore.llm.token_files import group_starts, read_token_files, write_token_files
+from streakscore.llm.url_trust import judge_urls
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +75,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled to more even shares of source, language and topic."""
     return mix_documents(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict for the URL of every page."""
+    return judge_urls(table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every page."""
+    return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
