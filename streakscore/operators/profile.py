@@ -37,13 +37,13 @@ def with_runs(long: DataFrame, keys: Keys, missing: str = "skip") -> DataFrame:
 
 
 def case_profile(long: DataFrame, keys: Keys, rules: RuleLengths = RuleLengths(),
-                 missing: str = "skip", raw_first: int = 1, run_ends: bool = False) -> DataFrame:
+                 missing: str = "skip", raw_first: int = 1, run_ends: int = 0) -> DataFrame:
     """All per-case start/stop measures in one aggregation (see module doc).
 
-    With ``run_ends``, adds ``hit_run_ends``: element ``k - 1`` is the last
-    position of the highest run of at least ``k`` ones (NULL past the longest
-    run), so a start item for any run length can be read off per case
-    without another pass over the responses.
+    With ``run_ends``, adds ``hit_run_ends`` for run lengths up to it: element
+    ``k - 1`` is the last position of the highest run of at least ``k`` ones
+    (NULL where there is none), so a start item for any run length can be
+    read off per case without another pass over the responses.
     """
     x, y = rules.x, rules.y
     r, pos = F.col(RESPONSE), F.col(POS)
@@ -67,7 +67,8 @@ def case_profile(long: DataFrame, keys: Keys, rules: RuleLengths = RuleLengths()
     if AGE in long.columns:
         aggs.insert(0, F.max(AGE).alias(AGE))
     if run_ends:
-        aggs.append(F.collect_list(F.when(hit, F.struct(run.alias("r"), pos.alias("p")))).alias("_hits"))
+        ends = ", ".join(f"max(case when {RESPONSE} = 1 and run_pos >= {k} then {POS} end)" for k in range(1, run_ends + 1))
+        aggs.append(F.expr(f"array({ends})").alias("hit_run_ends"))
     prof = df.groupBy(*keys).agg(*aggs)
     prev_pos = F.when(F.col("last_hit_pos").isNotNull(),
                       F.coalesce("_below_top", "last_hit_pos"))
@@ -91,13 +92,5 @@ def case_profile(long: DataFrame, keys: Keys, rules: RuleLengths = RuleLengths()
         F.when(F.col("last_hit_pos") > prev_pos,
                F.col("last_hit_pos") - prev_pos - 1).cast("int").alias("gap_len"),
         "raw_total",
-        *([_run_ends("_hits").alias("hit_run_ends")] if run_ends else []),
+        *(["hit_run_ends"] if run_ends else []),
     )
-
-
-def _run_ends(hits: str):
-    """Per k = 1..(number of hits): the highest position whose run reached k."""
-    h = F.col(hits)
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(h), F.lit(1))),
-        lambda k: F.array_max(F.transform(F.filter(h, lambda e: e["r"] >= k), lambda e: e["p"])))

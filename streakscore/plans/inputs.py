@@ -8,12 +8,12 @@ scale), ``sheet_uploads`` (uploaded sheet files, one row per line) and
 
 from __future__ import annotations
 
-import weakref
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from streakscore.sources.catalog import Catalog, ScaleItems, load_catalog
 from streakscore.sources.paper import basis_long, sheet_basis
+from streakscore.sources.scored_csv import read_scored_items_csv
 
 PAPER_SCALE = "PHY"
 
@@ -41,25 +41,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Catalogues read per session, by folder.  A catalogue is small fixed
-# metadata that shapes every plan (item columns, pivot values), and one query
-# consults it several times, so it is read once, the way Spark keeps a table's
-# file listing until it is refreshed.
-_catalogs: weakref.WeakKeyDictionary[SparkSession, dict[str, Catalog]] = weakref.WeakKeyDictionary()
-
-
 def catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The folder's item catalogue, read once per session (see ``forget_catalogs``)."""
-    known = _catalogs.setdefault(spark, {})
-    key = folder.rstrip("/")
-    if key not in known:
-        known[key] = load_catalog(table(spark, folder, "item_catalog"))
-    return known[key]
-
-
-def forget_catalogs(spark: SparkSession) -> None:
-    """Drop the session's remembered catalogues, after a catalogue file is replaced."""
-    _catalogs.pop(spark, None)
+    """The folder's item catalogue as it is now; it shapes plans (item columns, pivot values)."""
+    return load_catalog(table(spark, folder, "item_catalog"))
 
 
 def paper_items(spark: SparkSession, folder: str, scale: str = PAPER_SCALE) -> ScaleItems:
@@ -67,7 +51,13 @@ def paper_items(spark: SparkSession, folder: str, scale: str = PAPER_SCALE) -> S
 
 
 def paper_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "phy_scored_items")
+    """Keyed paper sheets from ``phy_scored_items.parquet``, else from ``phy_scored_items.csv``."""
+    try:
+        return table(spark, folder, "phy_scored_items")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_scored_items_csv(spark, f"{folder.rstrip('/')}/phy_scored_items.csv", paper_items(spark, folder))
 
 
 def paper_basis(spark: SparkSession, folder: str, scale: str = PAPER_SCALE) -> tuple[DataFrame, ScaleItems]:

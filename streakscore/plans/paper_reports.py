@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakscore.config import AGE, CASE, DEFAULT_CONFIG, POS, RESPONSE, STRATUM, RuleLengths
+from streakscore.config import AGE, CASE, DEFAULT_CONFIG, POS, RESPONSE, STRATUM, AnalysisConfig, RuleLengths
 from streakscore.functions import (
     age_stratum,
     mean_difference,
@@ -34,16 +34,16 @@ from streakscore.sources import paper
 
 KEYS = (CASE,)
 RULES = DEFAULT_CONFIG.rules
-BANDS = DEFAULT_CONFIG.bands
 
 
-def _profile(spark: SparkSession, folder: str, raw_first: int = 1) -> DataFrame:
+def _profile(spark: SparkSession, folder: str, raw_first: int = 1,
+             config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     long, _ = paper_long(spark, folder)
-    return case_profile(long, KEYS, RULES, raw_first=raw_first)
+    return case_profile(long, KEYS, config.rules, raw_first=raw_first)
 
 
-def _with_stratum(df: DataFrame) -> DataFrame:
-    return df.withColumn(STRATUM, age_stratum(AGE, BANDS))
+def _with_stratum(df: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    return df.withColumn(STRATUM, age_stratum(AGE, config.bands))
 
 
 # --- start rule / basal -----------------------------------------------------
@@ -79,15 +79,17 @@ def recovery_streak_freq(spark: SparkSession, folder: str) -> DataFrame:
         "recovery_len", "n", "pct", "cum_pct")
 
 
-def _starts(spark: SparkSession, folder: str) -> DataFrame:
-    return _with_stratum(_profile(spark, folder)).select(
+def _starts(spark: SparkSession, folder: str,
+            config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _with_stratum(_profile(spark, folder, config=config), config).select(
         CASE, STRATUM, AGE, "start_item", "start_pos")
 
 
-def start_items(spark: SparkSession, folder: str) -> DataFrame:
+def start_items(spark: SparkSession, folder: str,
+                config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Suggested start item per case: ``x`` places below the top of its highest
     run of at least ``x`` correct answers."""
-    return _starts(spark, folder)
+    return _starts(spark, folder, config)
 
 
 def start_item_freq(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,15 +166,17 @@ def rescored_scores_legacy(spark: SparkSession, folder: str) -> DataFrame:
     return _rescored_wide(spark, folder, 2)
 
 
-def _totals(spark: SparkSession, folder: str, raw_first: int, rescored_first: int) -> DataFrame:
+def _totals(spark: SparkSession, folder: str, raw_first: int, rescored_first: int,
+            config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     long, _ = paper_long(spark, folder)
-    return scoring.score_totals(long, KEYS, RULES, raw_first=raw_first,
-                                rescored_first=rescored_first, bands=BANDS)
+    return scoring.score_totals(long, KEYS, config.rules, raw_first=raw_first,
+                                rescored_first=rescored_first, bands=config.bands)
 
 
-def score_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def score_comparison(spark: SparkSession, folder: str,
+                     config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw and rescored totals per case with age band."""
-    return _totals(spark, folder, 1, 1)
+    return _totals(spark, folder, 1, 1, config)
 
 
 def score_comparison_legacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,9 +185,10 @@ def score_comparison_legacy(spark: SparkSession, folder: str) -> DataFrame:
     return _totals(spark, folder, 3, 2)
 
 
-def score_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def score_agreement(spark: SparkSession, folder: str,
+                    config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per age band: correlation and mean difference of raw and rescored totals."""
-    return scoring.agreement(_totals(spark, folder, 1, 1))
+    return scoring.agreement(_totals(spark, folder, 1, 1, config))
 
 
 def score_agreement_legacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,30 +236,35 @@ def item_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- choosing the rules -----------------------------------------------------
 
-def choose_rule_lengths(spark: SparkSession, folder: str) -> DataFrame:
+def choose_rule_lengths(spark: SparkSession, folder: str,
+                        config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Start and stop run lengths covering 90% of recovery runs and ceiling gaps."""
-    return design.choose_rule_lengths(_profile(spark, folder), DEFAULT_CONFIG.coverage_pct)
+    return design.choose_rule_lengths(_profile(spark, folder, config=config), config.coverage_pct)
 
 
-def _band_starts(spark: SparkSession, folder: str) -> DataFrame:
-    return design.stratum_start_items(_starts(spark, folder), DEFAULT_CONFIG.start_pct)
+def _band_starts(spark: SparkSession, folder: str,
+                 config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    return design.stratum_start_items(_starts(spark, folder, config), config.start_pct)
 
 
-def stratum_start_items(spark: SparkSession, folder: str) -> DataFrame:
+def stratum_start_items(spark: SparkSession, folder: str,
+                        config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """One recommended start item per band, reached by 90% of its cases."""
-    return _band_starts(spark, folder)
+    return _band_starts(spark, folder, config)
 
 
-def reversal_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def reversal_coverage(spark: SparkSession, folder: str,
+                      config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per band, how many cases needing easier items a miss near the start catches."""
     long, _ = paper_long(spark, folder)
-    return design.reversal_coverage(_with_stratum(long), _band_starts(spark, folder), RULES)
+    return design.reversal_coverage(_with_stratum(long, config), _band_starts(spark, folder, config), config.rules)
 
 
-def administered_span(spark: SparkSession, folder: str) -> DataFrame:
+def administered_span(spark: SparkSession, folder: str,
+                      config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Items each case would take under its band's start item and the rules."""
     long, _ = paper_long(spark, folder)
-    return design.administered_span(_with_stratum(long), _band_starts(spark, folder), RULES)
+    return design.administered_span(_with_stratum(long, config), _band_starts(spark, folder, config), config.rules)
 
 
 # --- reshaping and row-level windows -----------------------------------------

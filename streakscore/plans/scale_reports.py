@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, RESPONSE, STRATUM
+from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, RESPONSE, STRATUM, AnalysisConfig
 from streakscore.functions import age_stratum, percent
 from streakscore.operators import design, scoring
 from streakscore.operators.profile import case_profile
@@ -111,13 +111,14 @@ def unify_responses(spark: SparkSession, folder: str) -> DataFrame:
                       RESPONSE)
 
 
-def scale_score_totals(unified: DataFrame, rules=RULES) -> DataFrame:
+def scale_score_totals(unified: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (case, scale): source, age, band, basal, ceiling, raw and rescored totals."""
-    totals = tablet_reports.scale_totals(unified, SCALE_KEYS, rules, carry=("source", AGE))
-    return totals.withColumn(STRATUM, age_stratum(AGE, BANDS))
+    totals = tablet_reports.scale_totals(unified, SCALE_KEYS, config.rules, carry=("source", AGE))
+    return totals.withColumn(STRATUM, age_stratum(AGE, config.bands))
 
 
-def score_agreement_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+def score_agreement_by_scale(spark: SparkSession, folder: str,
+                             config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per scale and age band, over all modes: cases, Pearson r of raw and
     rescored totals, and mean of raw minus rescored (3 places, half-even).
 
@@ -126,31 +127,39 @@ def score_agreement_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     totals defined); ``n_complete`` counts them next to ``n_cases``.  r is
     NULL under two complete cases or with zero variance.
     """
-    totals = scale_score_totals(unify_responses(spark, folder))
+    totals = scale_score_totals(unify_responses(spark, folder), config)
     return scoring.agreement(totals, by=("scale", STRATUM), counts=True, complete_only=True).select(
         "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 
-def _chosen_rules(unified: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _longest(spark: SparkSession, folder: str) -> int:
+    return max((s.n for s in read_catalog(spark, folder).scales.values()), default=1)
+
+
+def _chosen_rules(unified: DataFrame, longest: int,
+                  config: AnalysisConfig) -> tuple[DataFrame, DataFrame]:
     """Per scale the chosen run lengths, and per (scale, band) the start item.
 
+    ``longest`` is the item count of the longest scale.
+
     The per-case profile (one row per case and scale) feeds both the choice
     of x and the start items that use it, so it is computed once.  Both
     results are bounded by the catalogue's scales times the bands.
     """
-    profile = materialize(case_profile(unified, SCALE_KEYS, RULES, run_ends=True))
-    lengths = design.choose_rule_lengths(profile, DEFAULT_CONFIG.coverage_pct, by=["scale"])
+    profile = materialize(case_profile(unified, SCALE_KEYS, config.rules, run_ends=longest))
+    lengths = design.choose_rule_lengths(profile, config.coverage_pct, by=["scale"])
     # One row per scale, bounded by the catalogue, so broadcasting it is safe.
     x = F.broadcast(lengths.select("scale", F.col("x").alias("_x")))
     ends = profile.join(x, "scale", "left")
     end = F.get(F.col("hit_run_ends"), F.col("_x") - 1)
-    starts = ends.select(*SCALE_KEYS, age_stratum(AGE, BANDS).alias(STRATUM),
+    starts = ends.select(*SCALE_KEYS, age_stratum(AGE, config.bands).alias(STRATUM),
                          F.nullif(end - F.col("_x"), F.lit(0)).cast("int").alias("start_pos"))
-    band_starts = design.stratum_start_items(starts, DEFAULT_CONFIG.start_pct, by=["scale", STRATUM])
+    band_starts = design.stratum_start_items(starts, config.start_pct, by=["scale", STRATUM])
     return lengths, band_starts
 
 
-def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+def rule_lengths_by_scale(spark: SparkSession, folder: str,
+                          config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """For every scale: run lengths chosen from all its cases, and per-band start items.
 
     ``x`` and ``y`` are the smallest recovery run and ceiling gap covering 90%
@@ -160,12 +169,13 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     band's starts.  One row per (scale, band) with a start:
     ``scale, x, y, start_rule, stop_rule, stratum, start_pos, start_item``.
     """
-    lengths, band_starts = _chosen_rules(unify_responses(spark, folder))
+    lengths, band_starts = _chosen_rules(unify_responses(spark, folder), _longest(spark, folder), config)
     return (band_starts.join(F.broadcast(lengths), "scale", "left")
             .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))
 
 
-def _unified_with_rules(spark: SparkSession, folder: str) -> DataFrame:
+def _unified_with_rules(spark: SparkSession, folder: str,
+                        config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """The unified table with each row's band, band start ``s`` and the scale's
     chosen ``x`` and ``y``.
 
@@ -175,8 +185,8 @@ def _unified_with_rules(spark: SparkSession, folder: str) -> DataFrame:
     partitioning by case.
     """
     unified = materialize(unify_responses(spark, folder))
-    lengths, band_starts = _chosen_rules(unified)
-    banded = unified.withColumn(STRATUM, age_stratum(AGE, BANDS))
+    lengths, band_starts = _chosen_rules(unified, _longest(spark, folder), config)
+    banded = unified.withColumn(STRATUM, age_stratum(AGE, config.bands))
     starts = F.broadcast(band_starts.select(F.col("scale").alias("_s_scale"), F.col(STRATUM).alias("_s_band"),
                                             F.col("start_pos").alias("s")))
     rules = F.broadcast(lengths.select("scale", "x", "y"))
@@ -184,7 +194,8 @@ def _unified_with_rules(spark: SparkSession, folder: str) -> DataFrame:
     return banded.join(starts, on_band, "left").drop("_s_scale", "_s_band").join(rules, "scale", "left")
 
 
-def administered_span_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+def administered_span_by_scale(spark: SparkSession, folder: str,
+                               config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Items each case of every scale and mode would take under its band's start
     item and its scale's chosen rule lengths.
 
@@ -195,20 +206,21 @@ def administered_span_by_scale(spark: SparkSession, folder: str) -> DataFrame:
     outside ``lo..hi``.  A case whose band has no start gets NULL span columns.
     One row per (case, scale).
     """
-    long = _unified_with_rules(spark, folder)
+    long = _unified_with_rules(spark, folder, config)
     spans = design.administered_span_by_rules(long, (CASE, "scale", "source", STRATUM))
     return spans.select(CASE, "scale", "source", STRATUM, "x", "y", F.col("s").alias("start_pos"),
                         F.col("n").alias("n_items"), "lo", "hi", "n_skipped")
 
 
-def reversal_coverage_by_scale(spark: SparkSession, folder: str) -> DataFrame:
+def reversal_coverage_by_scale(spark: SparkSession, folder: str,
+                               config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per scale and age band, over all modes: cases that needed easier items
     (a miss below the band's start item, ``n_need``), those of them that also
     miss within ``x`` items from the start and so would be sent back
     (``n_caught``, ``x`` being the scale's chosen length), and the percent
     caught (half-even, 4 places).  Bands without a start get NULLs.
     """
-    long = _unified_with_rules(spark, folder)
+    long = _unified_with_rules(spark, folder, config)
     cover = design.reversal_coverage_by_rules(long, (CASE,), ("scale", STRATUM))
     return cover.select("scale", STRATUM, "n_need", "n_caught", "pct")
 

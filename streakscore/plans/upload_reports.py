@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.inputs import table
-from streakscore.session import new_output_folder, write_table
+from streakscore.session import materialize, new_output_folder, write_table
 from streakscore.sources import uploads
 
 
@@ -25,7 +25,7 @@ def parse_sheet_uploads(spark: SparkSession, folder: str) -> DataFrame:
     long responses are written next to it and returned.
     """
     cat = read_catalog(spark, folder)
-    classified = _classified(spark, folder)
+    classified = materialize(_classified(spark, folder))
     out = new_output_folder(spark, "sheet_uploads")
     write_table(uploads.rejected_lines(classified), f"{out}/quarantine")
     write_table(uploads.long_responses(classified, cat), f"{out}/responses")
@@ -42,7 +42,7 @@ def read_responses_csv(spark: SparkSession, folder: str) -> DataFrame:
     lines = uploads.unique_lines(table(spark, folder, "sheet_uploads"))
     out = new_output_folder(spark, "sheet_rows")
     write_table(uploads.header_width_flags(lines, cat), f"{out}/header_flags")
-    return uploads.wide_rows(uploads.classify_lines(lines, cat))
+    return uploads.wide_rows(lines)
 
 
 def sheet_upload_audit(spark: SparkSession, folder: str) -> DataFrame:

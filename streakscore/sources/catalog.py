@@ -7,10 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A catalogue is metadata that shapes query plans (item columns, pivot values),
-# so it is read to the driver.  This bound keeps that read safe.
-MAX_CATALOG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class ScaleItems:
@@ -46,8 +42,7 @@ class Catalog:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The catalogue as a small local table: scale, item, pos, n_items.
 
-        Its size is fixed by the catalogue, so joins against it are planned
-        as broadcast joins that leave the large side unshuffled.
+        Spark knows its size, and broadcasts it in joins when that is small.
         """
         return spark.createDataFrame(
             self.rows(), "scale string, item string, pos int, n_items int")
@@ -66,10 +61,7 @@ def load_catalog(catalog: DataFrame) -> Catalog:
     rows = (catalog.select(F.upper(F.trim("scale")).alias("scale"),
                            F.upper(F.trim("item")).alias("item"),
                            F.col("pos").cast("int").alias("pos"))
-            .dropDuplicates(["scale", "item", "pos"])
-            .limit(MAX_CATALOG_ROWS + 1).collect())
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"item catalogue has more than {MAX_CATALOG_ROWS} rows")
+            .dropDuplicates(["scale", "item", "pos"]).collect())
     by_scale: dict[str, list[tuple[int, str]]] = {}
     seen: set[str] = set()
     for r in rows:

@@ -7,7 +7,7 @@ current answer of a (case, scale, item) is the event with the latest
 ``recorded_at``, ties broken by the larger ``response_id``.
 
 Plan shape.  Codes are cleaned row-wise and checked against the item catalogue
-with a broadcast join (the catalogue's size is bounded when it is loaded).
+with a join that Spark makes a broadcast while the catalogue is small.
 The events are then hash-partitioned by ``case_id`` once; every later
 aggregation and window is keyed by ``case_id`` plus other columns, which that
 partitioning already satisfies, so the whole per-case pipeline (collapsing
@@ -36,7 +36,7 @@ def clean_codes(events: DataFrame) -> DataFrame:
 
 
 def _catalog_frame(catalog: Catalog, spark) -> DataFrame:
-    return F.broadcast(catalog.to_frame(spark).select("scale", ITEM, POS, "n_items"))
+    return catalog.to_frame(spark).select("scale", ITEM, POS, "n_items")
 
 
 def known_events(events: DataFrame, catalog: Catalog) -> DataFrame:

@@ -28,6 +28,7 @@ from streakscore.sources.tablet import item_names
 # A byte-order mark that some editors put before the header.
 BOM = "\ufeff"
 INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _unquote(cell: Column) -> Column:
@@ -35,15 +36,16 @@ def _unquote(cell: Column) -> Column:
 
 
 def read_number(cell: Column) -> Column:
-    """A trimmed cell read as a finite number; NULL for ``NA``, empty or text."""
-    x = F.trim(cell).try_cast("double")
+    """A trimmed cell read as a finite decimal number; NULL for ``NA``, empty or text."""
+    text = F.trim(cell)
+    x = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def read_integer(cell: Column) -> Column:
     """A trimmed cell read as an integer (``1.0`` reads as 1); else NULL."""
     x = read_number(cell)
-    return F.when(x == F.floor(x), x.cast("long"))
+    return F.when(x == F.floor(x), x.try_cast("long"))
 
 
 def read_binary(cell: Column) -> Column:
@@ -52,6 +54,18 @@ def read_binary(cell: Column) -> Column:
     return F.when(x.isin(0.0, 1.0), x.cast("int"))
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def _is_skipped(line: Column) -> Column:
+    return (F.trim(line) == "") | line.startswith("#")
+
+
+def _id_fits() -> Column:
+    return _unquote(F.get("cells", 0)).try_cast("long").isNotNull()
+
+
 def unique_lines(uploads: DataFrame) -> DataFrame:
     """One row per (file, line): copies collapsed, one trailing CR removed.
 
@@ -63,7 +77,7 @@ def unique_lines(uploads: DataFrame) -> DataFrame:
     lines = uploads.groupBy("upload_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
     return lines.select(
         "upload_id", F.col("line_no").cast("int").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"), "copies",
+        _without_return(F.col("line")).alias("line"), "copies",
         F.upper(F.split("upload_id", "/").getItem(0)).alias("scale"))
 
 
@@ -82,7 +96,7 @@ def classify_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     ``bad`` (wrong cell count or an id that is not a decimal integer) or
     ``good``.
     """
-    expected = F.broadcast(expected_headers(catalog, lines.sparkSession))
+    expected = expected_headers(catalog, lines.sparkSession)
     heads = lines.where(F.col("line_no") == 1).select(
         "upload_id", F.lower(F.regexp_replace("line", f"^{BOM}", "")).alias("_head"))
     df = (lines.join(heads, "upload_id", "left")
@@ -91,7 +105,7 @@ def classify_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     cells = F.split("line", ",", -1)
     first_cell = _unquote(F.get(cells, 0))
     line = F.col("line")
-    skipped = (F.trim(line) == "") | line.startswith("#")
+    skipped = _is_skipped(line)
     bad = (F.size(cells) != F.col("n_items") + 2) | ~F.coalesce(first_cell.rlike(INTEGER), F.lit(False))
     kind = (F.when(F.col("line_no") == 1, F.lit("header")).when(skipped, F.lit("skipped"))
             .when(F.coalesce(bad, F.lit(True)), F.lit("bad")).otherwise(F.lit("good")))
@@ -106,7 +120,7 @@ def good_lines(classified: DataFrame) -> DataFrame:
     ``responses`` holds one value per item in position order (other codes
     NULL); ``signature`` is the responses as text, equal for equal lines.
     """
-    good = classified.where(F.col("header_ok") & (F.col("kind") == "good"))
+    good = classified.where(F.col("header_ok") & (F.col("kind") == "good") & _id_fits())
     responses = F.transform(F.slice("cells", 3, F.col("n_items")), read_binary)
     return good.select(
         "upload_id", "line_no", "scale", "n_items",
@@ -140,18 +154,21 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     """
     bad_file = ~F.col("header_ok")
     reason = (F.when(bad_file, F.lit("file header does not match the scale's items"))
-              .when(F.col("kind") == "bad", F.lit("wrong cell count or id not an integer")))
-    return (classified.where(bad_file | (F.col("kind") == "bad"))
+              .when(F.col("kind") == "bad", F.lit("wrong cell count or id not an integer"))
+              .when((F.col("kind") == "good") & ~_id_fits(), F.lit("id too large")))
+    return (classified.where(reason.isNotNull())
             .select("upload_id", "line_no", "line", reason.alias("reason")))
 
 
-def wide_rows(classified: DataFrame) -> DataFrame:
+def wide_rows(lines: DataFrame) -> DataFrame:
     """Typed wide rows: one per data line (not the header, blank or ``#`` lines)."""
-    data = classified.where(F.col("kind").isin("good", "bad"))
+    cells = F.split("line", ",", -1)
+    data = lines.where((F.col("line_no") != 1) & ~_is_skipped(F.col("line"))).select(
+        "upload_id", "line_no", cells.alias("cells"), F.size(cells).alias("n_cells"))
     first = _unquote(F.get("cells", 0))
     idnum = F.when(first.rlike(INTEGER), first.try_cast("long"))
     scores = F.transform(F.slice("cells", 3, F.greatest(F.size("cells") - 2, F.lit(0))),
-                         lambda c: read_integer(c).cast("int"))
+                         lambda c: read_integer(c).try_cast("int"))
     scores = F.when(F.size("cells") > 2, scores).otherwise(F.array().cast("array<int>"))
     return data.select("upload_id", "line_no", idnum.alias("IDnum"),
                        read_number(F.get("cells", 1)).alias("age_in_months"),
@@ -160,7 +177,7 @@ def wide_rows(classified: DataFrame) -> DataFrame:
 
 def header_width_flags(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Files whose header cell count differs from 2 plus the scale's item count."""
-    expected = F.broadcast(expected_headers(catalog, lines.sparkSession).select("scale", "n_items"))
+    expected = expected_headers(catalog, lines.sparkSession).select("scale", "n_items")
     head = lines.where(F.col("line_no") == 1).select(
         "upload_id", "scale", F.size(F.split(F.regexp_replace("line", f"^{BOM}", ""), ",", -1)).alias("n_header"))
     return (head.join(expected, "scale", "left")
@@ -173,6 +190,6 @@ def audit(classified: DataFrame) -> DataFrame:
     kind = F.col("kind")
     return classified.groupBy("upload_id").agg(
         F.max("copies").cast("long").alias("copies"), F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(kind == "skipped").alias("n_skipped"),
+        F.count_if(_is_skipped(F.col("line"))).alias("n_skipped"),
         F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("header_ok"))), F.lit(False)).alias("header_ok"),
         F.count_if(kind == "bad").alias("n_bad"), F.count_if(kind == "good").alias("n_good"))

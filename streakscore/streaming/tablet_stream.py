@@ -58,11 +58,14 @@ TOTAL_KEYS = (CASE, "scale")
 
 def feed_stream(spark: SparkSession, feed_folder: str, schema, glob: str = FEED_FILES,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The answer feed as a stream of events from the files in ``feed_folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """The answer feed as a stream of events.
+
+    ``glob`` names Parquet files in ``feed_folder`` or folders of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(feed_folder)
+    return reader.parquet(f"{feed_folder.rstrip('/')}/{glob}")
 
 
 SNAPSHOTS = "_snapshots"
@@ -72,7 +75,9 @@ def _batches(spark: SparkSession, path: str, column: str) -> set[int]:
     """Values of a ``column=N`` folder level under ``path``, from Spark's file listing."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     found = (re.search(rf"/{column}=(\d+)/", f) for f in files)
     return {int(m.group(1)) for m in found if m}
@@ -184,10 +189,12 @@ def run_answer_stream(spark: SparkSession, feed_folder: str, catalog_folder: str
         q.awaitTermination()
 
 
-def tablet_response_stream(spark: SparkSession, folder: str) -> DataFrame:
+def tablet_response_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep the current tablet answers up to date from the feed; returns the
-    current-answer table once everything in the folder has arrived."""
-    out = new_output_folder(spark, "tablet_stream")
+    current-answer table once everything in the folder has arrived.
+
+    With the ``out`` of an earlier run, only what arrived since is read."""
+    out = out or new_output_folder(spark, "tablet_stream")
     run_answer_stream(spark, folder, folder, out)
     return current_table(spark, out)
 
@@ -275,9 +282,9 @@ def agreement_from_totals(totals: DataFrame, examinees: DataFrame) -> DataFrame:
         "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 
-def streaming_score_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_score_agreement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep per-scale, per-band agreement of raw and rescored tablet totals
     current as answers arrive; returns the agreement once the feed is in."""
-    out = new_output_folder(spark, "tablet_agreement")
+    out = out or new_output_folder(spark, "tablet_agreement")
     run_totals_stream(spark, folder, folder, out)
     return agreement_from_totals(latest_totals(spark, out), table(spark, folder, "examinees"))
