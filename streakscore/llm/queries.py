@@ -14,7 +14,7 @@ from streakscore.llm.page_wrappers import extract_main_text
 from streakscore.llm.pseudonyms import pseudonymise
 from streakscore.llm.repeated_passages import remove_repeated_passages
 from streakscore.llm.similar_documents import similar_documents
-from streakscore.llm.tables import shared_folder, table
+from streakscore.llm.tables import saved, shared_folder, table
 from streakscore.llm.template_leaks import find_leaks
 from streakscore.llm.token_files import group_starts, read_token_files, write_token_files
 from streakscore.llm.url_trust import judge_urls
@@ -40,7 +40,9 @@ def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = shared_folder(spark)
     write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     documents = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return documents.join(group_starts(spark, path), "first_doc").select(
+    # As a table of its own, its few rows show Spark how small it is, so the ids are not shuffled for the join.
+    starts = saved(group_starts(spark, path))
+    return documents.join(starts, "first_doc").select(
         "doc_id", (F.col("group_start") + F.col("start_in_group")).alias("start"), "n_tokens", "ids_crc32"
     )
 

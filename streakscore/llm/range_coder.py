@@ -16,6 +16,7 @@ import numpy as np
 TOTAL = 1 << 20
 MOST_ODDS = 1 << 6
 SLOT_BITS = (10, 11)
+FACTOR = np.int64(0x2545F4914F6CDD1D)
 LOW32 = np.uint64(0xFFFFFFFF)
 S32 = np.uint64(32)
 
@@ -31,31 +32,42 @@ def shares(counts: np.ndarray) -> np.ndarray:
 
 
 class _Order:
-    """For every block, the id that last followed each context, and how far such predictions can be trusted."""
+    """For every block, the id that last followed each context, and how far such predictions can be trusted.
+
+    `last` holds that id times 4 plus how often in a row it was right, 3 at most.  `odds` is kept for each such
+    streak from the `right` and `wrong` predictions made so far.  One division of whole numbers below 2**53 is exact
+    to the last bit on every machine, so reader and writer agree.
+    """
 
     def __init__(self, blocks: int, bits: int):
-        self.bits = bits
-        self.row = np.arange(blocks, dtype=np.int64)
-        self.next = np.full(blocks << bits, -1, np.int32)
-        self.streak = np.zeros(blocks << bits, np.int8)
-        self.right = np.zeros(blocks * 4, np.int64)
-        self.wrong = np.zeros(blocks * 4, np.int64)
+        self.bits = np.int64(64 - bits)
+        self.mask = np.int64((1 << bits) - 1)
+        self.first = np.arange(blocks, dtype=np.int64) << bits
+        self.levels = np.arange(blocks, dtype=np.int64) * 4
+        self.last = np.full(blocks << bits, -4, np.int32)
+        self.right, self.wrong = np.ones(blocks * 4), np.ones(blocks * 4)
 
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = len(context)
-        slot = (context * np.int64(0x2545F4914F6CDD1D) >> np.int64(64 - self.bits)) & np.int64((1 << self.bits) - 1)
-        self.at = (self.row[:n] << self.bits) + slot
-        guess = self.next[self.at]
-        self.level = self.row[:n] * 4 + self.streak[self.at]
-        odds = TOTAL * (2 * self.right[self.level] + 1) // (2 * self.wrong[self.level] + 1)
-        return guess, np.where(guess < 0, 0, np.clip(odds, 1, TOTAL * MOST_ODDS))
-
-    def learn(self, guess: np.ndarray, ids: np.ndarray) -> None:
-        hit, known = guess == ids, guess >= 0
-        self.right[self.level] += hit
-        self.wrong[self.level] += known & ~hit
-        self.next[self.at] = ids
-        self.streak[self.at] = np.where(hit, np.minimum(self.streak[self.at] + 1, 3), 0)
+        slot = context * FACTOR
+        slot >>= self.bits
+        slot &= self.mask
+        slot += self.first[:n]
+        self.at, found = slot, self.last.take(slot)
+        self.streak = found & 3
+        self.level = self.levels[:n] + self.streak
+        self.was_right, self.was_wrong = self.right.take(self.level), self.wrong.take(self.level)
+        odds = self.was_right * TOTAL
+        odds /= self.was_wrong
+        np.maximum(odds, 1, out=odds)
+        np.minimum(odds, TOTAL * MOST_ODDS, out=odds)
+        odds *= found >= 0
+        return found >> 2, odds.astype(np.int64)
+
+    def learn(self, hit: np.ndarray, guess: np.ndarray, ids: np.ndarray) -> None:
+        self.right[self.level] = self.was_right + 2 * hit
+        self.wrong[self.level] = self.was_wrong + 2 * ((guess >= 0) & ~hit)
+        self.last[self.at] = (ids << 2) + np.minimum(self.streak + 1, 3) * hit
 
 
 class _Coder:
@@ -77,13 +89,14 @@ class _Coder:
     def narrow(self, ids, a, odds_a, b, odds_b) -> np.ndarray:
         """Take up the ids; the blocks whose first 32 bits are settled."""
         n = len(ids)
-        start = self.below[ids] + odds_a * (a < ids) + odds_b * (b < ids)
-        width = self.share[ids] + odds_a * (a == ids) + odds_b * (b == ids)
+        hit_a, hit_b = a == ids, b == ids
+        start = self.below.take(ids) + odds_a * (a < ids) + odds_b * (b < ids)
+        width = self.share.take(ids) + odds_a * hit_a + odds_b * hit_b
         low, size = self.low[:n], self.range[:n]
         low += self.step * start.astype(np.uint64)
         size[:] = self.step * width.astype(np.uint64)
-        self.one.learn(a, ids)
-        self.two.learn(b, ids)
+        self.one.learn(hit_a, a, ids)
+        self.two.learn(hit_b, b, ids)
         self.before[:n] = self.last[:n]
         self.last[:n] = ids
         done = np.flatnonzero(size <= LOW32)
@@ -137,16 +150,14 @@ def decode(parts: list[bytes], count: int, size: int, share: np.ndarray) -> np.n
         n = blocks if t < tail else blocks - 1
         a, odds_a, b, odds_b = coder.guesses(n)
         value = ((code[:n] - coder.low[:n]) // coder.step).astype(np.int64)
+        first, second = np.minimum(a, b), np.maximum(a, b)
         swap = a > b
-        first, second = np.where(swap, b, a), np.where(swap, a, b)
         room_1, room_2 = np.where(swap, odds_b, odds_a), np.where(swap, odds_a, odds_b)
-        from_1 = coder.below[first]
-        to_1 = coder.below[first + 1] + room_1 + np.where(first == second, room_2, 0)
-        from_2, to_2 = coder.below[second] + room_1, coder.below[second + 1] + room_1 + room_2
-        is_1 = (first >= 0) & (value >= from_1) & (value < to_1)
-        is_2 = (second >= 0) & (first != second) & (value >= from_2) & (value < to_2)
-        rest = value - np.where(value >= to_1, room_1, 0) * (first >= 0) - np.where(value >= to_2, room_2, 0) * (second >= 0)
-        ids = np.where(is_1, first, np.where(is_2, second, holder[np.clip(rest, 0, TOTAL - 1)]))
+        # What lies beyond the start of a guess is moved up by the room that the guess gets.
+        past_1 = value - coder.below.take(first, mode="clip")
+        past_2 = value - room_1 - coder.below.take(second, mode="clip")
+        rest = value - np.clip(past_1, 0, room_1) - np.clip(past_2, 0, room_2)
+        ids = holder.take(rest, mode="clip")
         columns[t, :n] = ids
         done = coder.narrow(ids, a, odds_a, b, odds_b)
         if len(done):

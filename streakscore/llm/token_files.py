@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from streakscore.llm.words import split_words, text_slices
 BLOCK = 2048
 GROUP_IDS = 6_000_000
 KNOWN_WORDS = 1_500_000
+WORDS_AT_ONCE = 500
 
 FILE_FIELDS = (
     "first_doc long, n_docs long, n_ids long, doc_ids binary, doc_lengths binary, id_shares binary, "
@@ -34,35 +36,49 @@ class WordEncoder:
     """Ids of whole texts, looking up each different word once.
 
     Neither white space nor what stands beyond it changes how this kind of tokenizer (one that drops white
-    space) splits a word, so a text's ids are those of its words in a row.
+    space) splits a word, so a text's ids are those of its words in a row.  New words are encoded many at a time,
+    with a mark between them that has an id of its own.
     """
 
+    MARK = "\x01"
+
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.mark = self._ids([self.MARK])[0]
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.at = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64)
-        self.length, self.used = np.zeros(1 << 14, np.int64), 0
-
-    def _learn(self, keys: list[int], words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))
-        have, n = self.used, len(self.known)
-        while have + len(flat) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        while n + len(keys) > len(self.at):
-            self.at, self.length = (np.concatenate((x, np.zeros_like(x))) for x in (self.at, self.length))
-        self.ids[have : have + len(flat)] = flat
-        self.at[n : n + len(keys)] = have + np.cumsum(lengths) - lengths
-        self.length[n : n + len(keys)] = lengths
-        self.used += len(flat)
-        self.known.update(zip(keys, range(n, n + len(keys)), strict=True))
+        """Start without known words: their hashes in ascending order, and where their ids lie."""
+        self.known = np.zeros(0, np.uint64)
+        self.at, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of ids of each."""
+        between = f" {self.MARK} ".encode()
+        texts = [between.join([*words[i : i + WORDS_AT_ONCE], b""]).decode() for i in range(0, len(words), WORDS_AT_ONCE)]
+        flat = np.concatenate(self._ids(texts))
+        marks = np.flatnonzero(flat == self.mark[0])
+        if len(self.mark) == 1 and len(marks) == len(words):
+            return np.delete(flat, marks), np.diff(marks, prepend=-1) - 1
+        # A word holds the mark itself.
+        found = self._ids([x.decode() for x in words])
+        return np.concatenate(found), np.array([len(x) for x in found])
+
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        flat, lengths = self._split(words)
+        order = np.argsort(keys)
+        where = np.searchsorted(self.known, keys[order])
+        self.at = np.insert(self.at, where, (len(self.ids) + np.cumsum(lengths) - lengths)[order])
+        self.length = np.insert(self.length, where, lengths[order])
+        self.known = np.insert(self.known, where, keys[order])
+        self.ids = np.concatenate((self.ids, flat))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents in a row, end_id after each, and the number of ids of each."""
@@ -70,22 +86,30 @@ class WordEncoder:
         codes, different = pd.factorize(words.hashes)
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        keys = different.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            where = np.zeros(len(keys), np.int64)
+        place = np.searchsorted(self.known, different)
+        new = np.ones(len(different), bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != different[inside]
+        if new.any():
+            where = np.zeros(len(different), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
             spans = zip(words.starts[where[new]].tolist(), words.ends[where[new]].tolist(), strict=True)
-            self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in spans])
-        place = np.fromiter((self.known[k] for k in keys), np.int64, len(keys))[codes]
-        lengths = self.length[place]
+            self._learn(different[new], [raw[a:b] for a, b in spans])
+            place = np.searchsorted(self.known, different)
+        lengths = self.length[place][codes]
         sums = np.concatenate(([0], np.cumsum(lengths)))
         counts = sums[words.first[1:]] - sums[words.first[:-1]]
-        flat = self.ids[np.repeat(self.at[place] - sums[:-1], lengths) + np.arange(sums[-1])]
+        flat = self.ids[np.repeat(self.at[place][codes] - sums[:-1], lengths) + np.arange(sums[-1])]
         return np.insert(flat, sums[words.first[1:]], end_id), counts + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """The Python worker's encoder, which keeps its known words from one task to the next."""
+    return WordEncoder(vocabulary)
+
+
 def _group(docs: list[np.ndarray], lengths: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
     every, number, length = np.concatenate(ids), np.concatenate(docs), np.concatenate(lengths)
     counts = np.bincount(every)
@@ -103,13 +127,12 @@ def _group(docs: list[np.ndarray], lengths: list[np.ndarray], ids: list[np.ndarr
 
 def _write(vocabulary: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held = None, 0
+        held = 0
         docs, lengths, ids = [], [], []
         for batch in batches:
             numbers = batch.column("doc_id").to_numpy()
             for lo, hi, data, offsets in text_slices(batch):
-                encoder = encoder or WordEncoder(vocabulary)
-                flat, counts = encoder.encode(data, offsets, end_id)
+                flat, counts = _encoder(vocabulary).encode(data, offsets, end_id)
                 docs.append(numbers[lo:hi])
                 lengths.append(counts)
                 ids.append(flat)
