@@ -36,6 +36,20 @@ def test_sample_shares(spark):
     assert abs(counts["large"] - 600) < 100
 
 
+def test_tiny_cell_does_not_shrink_the_sample(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "'a b c d' as text", "concat('s', least(id % 10, 3)) as source", "'en' as lang")
+    stray = spark.createDataFrame([(9999, "one", "rare", "xx")], docs.schema)
+    before, after = mix_documents(docs), mix_documents(docs.union(stray)).collect()
+    assert abs(len(after) - before.count()) < 200
+    assert len(after) > 1000
+    assert 9999 in {r.doc_id for r in after}
+
+
+def test_sample_of_a_given_size(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'a b c d' as text", "if(id % 10 = 0, 'small', 'large') as source", "'en' as lang")
+    assert abs(mix_documents(docs, tokens=4000).count() - 1000) < 100
+
+
 def test_odd_rows(odd_docs):
     kept = mix_documents(odd_docs, evenness=0)
     assert kept.count() == odd_docs.count()
