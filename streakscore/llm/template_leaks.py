@@ -1,9 +1,8 @@
 """Benchmark questions inside documents, also with other numbers, names and units, in SQL functions.
 
 Texts become templates: every number, number with a unit, and name turns into a placeholder of its type.
-Windows of template words from the benchmark meet those of the documents in a hash join.  For the few documents
-that meet any, the original words are compared: a re-used question puts the same new value wherever the
-question had the same old one.
+Windows of template words from the benchmark meet those of the documents in a hash join.  For the few documents that meet any, the original words are
+compared: a re-used question puts the same new value wherever the question had the same old one.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streakscore.llm.tables import saved
 
-WINDOW, STRIDE, LITERALS = 6, 3, 3
+WINDOW, LITERALS = 6, 3
 UNITS = "km|cm|mm|kg|mg|ml|kwh|mph|hours?|minutes?|seconds?|days?|weeks?|years?|miles?|feet|dollars?|euros?|percent|%|€|\\$|m|g|l|s|h"
 WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+(?: ?(?i:{UNITS})(?![\p{{L}}\p{{N}}]))?|[\p{{L}}\p{{M}}]++[.!?]?"
 
@@ -35,19 +34,38 @@ def _template(words: str) -> F.Column:
     )
 
 
+def _keys(length: str) -> str:
+    """SQL for the hash of every window of `length` words, null where few are literal."""
+    window = lambda words: f"slice({words}, i, {length})"
+    literal = f"size(filter({window('template')}, w -> w >= 'a')) >= {LITERALS}"
+    hashes = f"transform(sequence(1, size(own) - {length} + 1), i -> if({literal}, xxhash64({window('template')}), null))"
+    return f"if(size(own) >= {length}, {hashes}, array())"
+
+
+def _plain(words: str) -> F.Column:
+    return F.expr(f"transform({words}, w -> rtrim('.!?', lower(w)))")
+
+
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Every window of every item that has enough literal words; an item shorter than a window has none."""
-    words = benchmark.where("item_id is not null").select("item_id", _words("text").alias("own"))
-    named = words.select("item_id", "own", _template("own").alias("template"))
-    starts = F.explode(F.expr(f"sequence(1, size(own) - {WINDOW - 1})")).alias("at")
-    windows = named.where(F.size("own") >= WINDOW).select("item_id", "own", "template", starts)
-    part = F.slice("template", F.col("at"), WINDOW)
-    return windows.where(F.size(F.filter(part, lambda w: ~w.startswith("#") & (w != "@"))) >= LITERALS).select(
+    """Every window of every item; an item shorter than a window is one window of its own length.
+
+    An item's first word may look like a name inside a document, so its first window has a key for that, too.
+    `first` is the word that must then be the same.
+    """
+    words = benchmark.where("item_id is not null").select("item_id", _words("text").alias("own")).where("size(own) > 0")
+    named = words.select("item_id", "own", _plain("own").alias("plain"), _template("own").alias("template"), F.expr(f"least(size(own), {WINDOW})").alias("length"))
+    inside = named.where("get(template, 0) >= 'a' and get(own, 0) <> lower(get(own, 0)) and get(own, 0) <> upper(get(own, 0))").withColumn(
+        "template", F.expr("concat(array('@'), slice(template, 2, size(template)))")
+    )
+    keys = lambda items, last: items.select("*", F.posexplode(F.expr(f"slice({_keys('length')}, 1, {last})")).alias("number", "window"))
+    return keys(named, "size(own)").union(keys(inside, "1")).select(
         "item_id",
-        F.col("at").alias("item_at"),
+        "length",
+        (F.col("number") + 1).alias("item_at"),
         F.size("own").alias("item_words"),
-        F.slice("own", F.col("at"), WINDOW).alias("item_own"),
-        F.xxhash64(part).alias("window"),
+        F.expr("slice(own, number + 1, length)").alias("item_own"),
+        F.expr("if(number = 0 and get(template, 0) = '@', get(plain, 0), null)").alias("first"),
+        "window",
     )
 
 
@@ -55,32 +73,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     """Pairs (doc_id, item_id) where a document holds a benchmark item, with its covered share and `exact`.
 
     docs has doc_id (unique, not null) and text, benchmark has item_id and text; other columns are ignored,
-    and null texts match nothing.  Documents are looked at in every STRIDE-th window, so any shared run of
-    WINDOW + STRIDE - 1 words is seen.  A pair counts when such windows cover at least `least` of the item's words
+    and null texts match nothing.  Any shared run of WINDOW words is seen, and an item with fewer words where it
+    is there as a whole.  A pair counts when such windows cover at least `least` of the item's words
     and its placeholders are filled consistently; exact says that all of them hold the item's own values.
     """
-    items = _benchmark_windows(benchmark)
+    items = saved(_benchmark_windows(benchmark))
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
     words = docs.select("doc_id", _words("text").alias("own"))
-    named = words.where(F.size("own") >= WINDOW).select("doc_id", _template("own").alias("template"))
-    hashes = F.expr(
-        f"transform(sequence(1, size(template) - {WINDOW - 1}, {STRIDE}), i -> xxhash64(slice(template, i, {WINDOW})))"
-    )
-    windows = named.select("doc_id", F.posexplode(hashes).alias("number", "window"))
-    met = saved(windows.join(items.select("window").distinct(), "window").select("doc_id", "number", "window"))
-    per_document = met.groupBy("doc_id").agg(F.collect_list(F.struct("number", "window")).alias("met"))
+    named = words.select("doc_id", "own", _plain("own").alias("plain"), _template("own").alias("template"))
+    by_length = F.expr(f"array({', '.join(f'named_struct("length", {n}, "keys", {_keys(str(n))})' for n in lengths or [WINDOW])})")
+    windows = named.select("doc_id", F.explode(by_length).alias("w")).select("doc_id", "w.length", F.posexplode("w.keys").alias("number", "window"))
+    met = saved(windows.join(items.select("length", "window").distinct(), ["length", "window"]).select("doc_id", "length", "number", "window"))
+    per_document = met.groupBy("doc_id").agg(F.collect_list(F.struct("length", "number", "window")).alias("met"))
     own = docs.select("doc_id", "text").join(per_document, "doc_id").select("doc_id", "met", _words("text").alias("own"))
     cut = F.expr(
-        f"transform(met, m -> named_struct('window', m.window, 'number', m.number, 'own', slice(own, m.number * {STRIDE} + 1, {WINDOW})))"
+        "transform(met, m -> named_struct('length', m.length, 'window', m.window, 'own', slice(own, m.number + 1, m.length)))"
     )
     pairs = (
         own.select("doc_id", F.explode(cut).alias("m"))
-        .select("doc_id", "m.window", "m.number", F.col("m.own").alias("doc_own"))
-        .join(items, "window")
+        .select("doc_id", "m.length", "m.window", F.col("m.own").alias("doc_own"))
+        .join(items, ["length", "window"])
+        .where("first is null or first = rtrim('.!?', lower(doc_own[0]))")
     )
     slots = pairs.select(
-        "doc_id", "item_id", "item_words", "item_at", F.explode(F.arrays_zip("item_own", "doc_own")).alias("slot")
+        "doc_id", "item_id", "item_words", "item_at", "length", F.explode(F.arrays_zip("item_own", "doc_own")).alias("slot")
     ).select(
-        "doc_id", "item_id", "item_words", "item_at",
+        "doc_id", "item_id", "item_words", "item_at", "length",
         F.expr("rtrim('.!?', lower(slot.item_own))").alias("old"), F.expr("rtrim('.!?', lower(slot.doc_own))").alias("new"),
     )
     values = slots.groupBy("doc_id", "item_id", "old").agg(F.min("new").alias("new"), F.max("new").alias("also"))
@@ -88,14 +106,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
         F.expr("avg(if(new <> also, 0, 1)) filter (where old <> new or old <> also)").alias("steady"),
         F.bool_and(F.expr("old = new and old = also")).alias("exact"),
     )
-    covered = slots.groupBy("doc_id", "item_id", "item_words").agg(F.collect_set("item_at").alias("starts")).select(
+    covered = slots.groupBy("doc_id", "item_id", "item_words", "length").agg(F.collect_set("item_at").alias("starts")).select(
         "doc_id",
         "item_id",
         (
-            F.size(F.array_distinct(F.flatten(F.expr(f"transform(starts, s -> sequence(s, s + {WINDOW - 1}))"))))
-            / F.least("item_words", F.floor((F.col("item_words") - WINDOW) / STRIDE) * STRIDE + WINDOW)
+            F.size(F.array_distinct(F.flatten(F.expr("transform(starts, s -> sequence(s, s + length - 1))")))) / F.col("item_words")
         ).alias("covered"),
     )
     return covered.where(F.col("covered") >= least).join(filled.where("coalesce(steady, 1) >= 0.75"), ["doc_id", "item_id"]).select(
-        "doc_id", "item_id", F.least("covered", F.lit(1.0)).alias("covered"), "exact"
+        "doc_id", "item_id", "covered", "exact"
     )

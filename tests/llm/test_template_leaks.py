@@ -22,3 +22,13 @@ def test_leaks(spark):
     assert rows[0, 1].exact and not rows[1, 1].exact
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_at_any_place(spark):
+    items = ["What is the capital of France?", "Name three noble gases.", "Who was the second person on the moon?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{'so ' * before}{item} {REST}" for item in items for before in range(4)]
+    others = ["Paris is the capital of France. " + REST, "so Paris is the capital of France. " + REST]
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.covered, r.exact) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i // 4, 1.0, True) for i in range(len(texts))}
