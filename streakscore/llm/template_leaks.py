@@ -1,7 +1,8 @@
 """Benchmark questions inside documents, also with other numbers, names and units, in SQL functions.
 
 Texts become templates: every number, number with a unit, and name turns into a placeholder of its type.
-Windows of template words from the benchmark meet those of the documents in a hash join.  For the few documents that meet any, the original words are
+Windows of template words from the benchmark meet those of the documents in a hash join; windows that are mostly
+placeholders meet on their original words instead.  For the few documents that meet any, the original words are
 compared: a re-used question puts the same new value wherever the question had the same old one.
 """
 
@@ -35,10 +36,10 @@ def _template(words: str) -> F.Column:
 
 
 def _keys(length: str) -> str:
-    """SQL for the hash of every window of `length` words, null where few are literal."""
+    """SQL for the hash of every window of `length` words, by template, or by own words where few are literal."""
     window = lambda words: f"slice({words}, i, {length})"
     literal = f"size(filter({window('template')}, w -> w >= 'a')) >= {LITERALS}"
-    hashes = f"transform(sequence(1, size(own) - {length} + 1), i -> if({literal}, xxhash64({window('template')}), null))"
+    hashes = f"transform(sequence(1, size(own) - {length} + 1), i -> xxhash64(if({literal}, {window('template')}, {window('plain')})))"
     return f"if(size(own) >= {length}, {hashes}, array())"
 
 

@@ -32,3 +32,10 @@ def test_short_items_at_any_place(spark):
     docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.covered, r.exact) for r in find_leaks(docs, benchmark).collect()}
     assert found == {(i, i // 4, 1.0, True) for i in range(len(texts))}
+
+
+def test_items_of_numbers(spark):
+    benchmark = spark.createDataFrame([(1, "What is 48 + 27 - 13 + 5?")], "item_id long, text string")
+    texts = ["What is 48 + 27 - 13 + 5? " + REST, "so What is 48 + 27 - 13 + 5? " + REST, "What is 48 + 27 - 13 + 6? " + REST]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.exact) for r in find_leaks(docs, benchmark).collect()} == {(0, True), (1, True)}
