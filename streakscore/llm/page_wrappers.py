@@ -39,12 +39,13 @@ MAIN = frozenset("article main articlebody".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MOST_DEPTH, LONGEST_UNIT, HELD_HOSTS, SURE_PAGES = 60, 4, 20_000, 5
 
-# A node is [signature, optional, repeated, pages, characters, characters in links, text's checksum or -1, texts, children].
-SIGN, OPTIONAL, REPEATED, PAGES, CHARS, LINKED, CHECK, TEXTS, CHILDREN = range(9)
+# A node is [signature, optional, repeated, pages, characters, characters in links, text's checksum or -1, texts, children,
+# votes: pages with that checksum less those with others].
+SIGN, OPTIONAL, REPEATED, PAGES, CHARS, LINKED, CHECK, TEXTS, CHILDREN, VOTES = range(10)
 
 
 def _node(sign: str) -> list:
-    return [sign, False, False, 1, 0, 0, 0, [], []]
+    return [sign, False, False, 1, 0, 0, 0, [], [], 1]
 
 
 def parse(page: str) -> tuple[list, list[str]]:
@@ -110,7 +111,13 @@ def _merge(a: list, b: list, pages: int) -> None:
     a[PAGES] += pages
     a[CHARS] += b[CHARS]
     a[LINKED] += b[LINKED]
-    a[CHECK] = a[CHECK] if a[CHECK] == b[CHECK] else -1
+    if a[CHECK] == b[CHECK]:
+        a[VOTES] += b[VOTES] if pages else 0
+    elif not pages:
+        a[CHECK] = -1
+    else:
+        more = a[VOTES] - b[VOTES]
+        a[CHECK], a[VOTES] = (a[CHECK] if more > 0 else b[CHECK] if more < 0 else -1), abs(more)
     a[TEXTS] = a[TEXTS] + b[TEXTS]
     a[CHILDREN] = align(a[CHILDREN], b[CHILDREN], pages)
 
@@ -155,7 +162,7 @@ def align(a: list, b: list, pages: int) -> list:
 
 
 def _bare(node: list) -> list:
-    return [*node[:TEXTS], [], [_bare(x) for x in node[CHILDREN]]]
+    return [*node[:TEXTS], [], [_bare(x) for x in node[CHILDREN]], node[VOTES]]
 
 
 def _is_outside(sign: str) -> bool:
@@ -166,32 +173,37 @@ def _is_outside(sign: str) -> bool:
 def main_texts(page: list, wrapper: list | None) -> list[int]:
     """Numbers of the page's texts that belong to its article.
 
-    Elements that by name or class are menus, notices and the like never do.  If the page has an article element, only
-    what lies in it counts.  Otherwise the wrapper also rules out texts that are fixed on the host and lists of links.
+    Elements that by name or class are menus, notices and the like never do.  The wrapper rules out texts that are fixed
+    on the host and lists of links, inside and outside article elements alike.  Texts outside them that too few
+    pages have to tell are left out if the article elements hold more.  A page on which nothing differs from the host's
+    others keeps its article elements.
     """
+    chosen: list[int] = []
+    unsure: list[int] = []
     inside: list[int] = []
-    other: list[int] = []
-    found = False
+    sizes = [0, 0]
 
     def walk(node: list, model: list | None, main: bool) -> None:
-        nonlocal found
         if node[SIGN]:
             if _is_outside(node[SIGN]):
                 return
             main = main or not MAIN.isdisjoint(node[SIGN].split())
-            found |= main
         seen = model or node
-        fixed = seen[CHECK] != -1 and seen[PAGES] >= SURE_PAGES
+        sure = seen[PAGES] >= SURE_PAGES
         if main:
             inside.extend(node[TEXTS])
-        elif not fixed and 2 * seen[LINKED] <= seen[CHARS]:
-            other.extend(node[TEXTS])
+        fixed = sure and node[CHECK] == seen[CHECK] != -1 and 2 * seen[VOTES] >= seen[PAGES]
+        if not fixed and 2 * seen[LINKED] <= seen[CHARS]:
+            (chosen if main or sure else unsure).extend(node[TEXTS])
+            sizes[not main] += node[CHARS] if main or not sure else 0
         models = {id(x): y for x, y in _matched(node[CHILDREN], model[CHILDREN]) if x} if model else {}
         for child in node[CHILDREN]:
             walk(child, models.get(id(child)), main)
 
     walk(page, wrapper, False)
-    return sorted(inside if found else other)
+    if sizes[1] > sizes[0]:
+        chosen += unsure
+    return sorted(chosen or inside)
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

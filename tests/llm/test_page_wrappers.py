@@ -29,6 +29,19 @@ def test_main_text(spark):
     assert extract_main_text(docs.limit(0)).count() == 0
 
 
+def test_wrapper_decides_inside_and_outside_articles(spark):
+    fixed = '<article><h1>Title {n}</h1><div class="house-style">Written by our team</div><p>Words {n}</p></article>'
+    beside = "<article><p>Teaser {n}</p></article><div class=text><p>Long story number {n} of this site</p></div>"
+    rows = [(i, f"http://a.com/{i}", fixed.replace("{n}", str(i))) for i in range(8)]
+    rows += [(i, f"http://b.com/{i}", beside.replace("{n}", str(i))) for i in range(10, 18)]
+    rows += [(20, "http://c.com/", beside.replace("{n}", "20"))]
+    rows += [(i, f"http://d.com/{i}", fixed) for i in range(30, 38)]
+    text = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [text[i] for i in range(8)] == [f"Title {i} Words {i}" for i in range(8)]
+    assert all(text[i] == f"Teaser {i} Long story number {i} of this site" for i in (*range(10, 18), 20))
+    assert text[30] == "Title {n} Written by our team Words {n}"
+
+
 def test_alignment():
     streams = [parse(x)[0][8] for x in ("<h1>a</h1><p>b</p><p>c</p>", "<h1>a</h1><table></table><p>d</p>", "<dl><dt>1<dd>2<dt>3<dd>4</dl>")]
     merged = align(streams[0], streams[1], 1)
