@@ -35,6 +35,8 @@ OUTSIDE_WORDS = frozenset(
     "disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+LAYOUT = frozenset("no not non without has have with hide".split())
+WHOLE = frozenset("html body main article".split())
 MAIN = frozenset("article main articlebody".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MOST_DEPTH, LONGEST_UNIT, HELD_HOSTS, SURE_PAGES = 60, 4, 20_000, 5
@@ -48,6 +50,21 @@ def _node(sign: str) -> list:
     return [sign, False, False, 1, 0, 0, 0, [], [], 1]
 
 
+def _marks(attributes: str) -> list[str]:
+    """Class names, ids and roles in lower case, without numbers."""
+    values = ((m[2] or m[3] or m[4] or "").lower().split() for m in ATTRIBUTE.finditer(attributes))
+    return [x for value in values for x in ("-".join(re.findall("[a-z]+", y)) for y in value) if x]
+
+
+def _is_listed(marks: list[str]) -> bool:
+    """Whether a whole name or its last part is in OUTSIDE_WORDS; `no-sidebar` and `has-sidebar` tell of a layout."""
+    for mark in marks:
+        *before, last = mark.split("-")
+        if last in OUTSIDE_WORDS and LAYOUT.isdisjoint(before):
+            return True
+    return False
+
+
 def parse(page: str) -> tuple[list, list[str]]:
     """The page's root node, whose nodes list the numbers of their texts, and the texts in page order."""
     root = _node("")
@@ -78,10 +95,10 @@ def parse(page: str) -> tuple[list, list[str]]:
         name = (found[3] or "").lower()
         if not name:
             continue
-        marks = [x for m in ATTRIBUTE.finditer(found[4]) for x in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if x] if found[4] else []
+        marks = _marks(found[4]) if found[4] else []
         if name == "br":
             open_text.append(" ")
-        elif name in INLINE and (found[2] or not OUTSIDE_WORDS.intersection(marks)) and name not in (x[0] for x in stack[1:]):
+        elif name in INLINE and (found[2] or not _is_listed(marks)) and name not in (x[0] for x in stack[1:]):
             links = max(0, links + (-1 if found[2] else 1)) if name == "a" else links
         elif name in EMPTY:
             flush()
@@ -165,9 +182,24 @@ def _bare(node: list) -> list:
     return [*node[:TEXTS], [], [_bare(x) for x in node[CHILDREN]], node[VOTES]]
 
 
-def _is_outside(sign: str) -> bool:
-    name, *marks = sign.split()
-    return name in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(marks)
+def _is_main(node: list) -> bool:
+    return not MAIN.isdisjoint(node[SIGN].split())
+
+
+def _mains(node: list) -> int:
+    """Number of article elements in a node that lie in no other one."""
+    return 1 if _is_main(node) else sum(map(_mains, node[CHILDREN]))
+
+
+def _is_outside(node: list, mains: int) -> bool:
+    """Whether a node is a menu, notice or the like, on a page with so many article elements.
+
+    The page itself, an article element and what holds all of them are not, whatever their classes say.
+    """
+    name, *marks = node[SIGN].split()
+    if name in OUTSIDE:
+        return True
+    return name not in WHOLE and _is_listed(marks) and not (mains and _mains(node) == mains)
 
 
 def main_texts(page: list, wrapper: list | None) -> list[int]:
@@ -182,12 +214,13 @@ def main_texts(page: list, wrapper: list | None) -> list[int]:
     unsure: list[int] = []
     inside: list[int] = []
     sizes = [0, 0]
+    mains = _mains(page)
 
     def walk(node: list, model: list | None, main: bool) -> None:
         if node[SIGN]:
-            if _is_outside(node[SIGN]):
+            if _is_outside(node, mains):
                 return
-            main = main or not MAIN.isdisjoint(node[SIGN].split())
+            main = main or _is_main(node)
         seen = model or node
         sure = seen[PAGES] >= SURE_PAGES
         if main:

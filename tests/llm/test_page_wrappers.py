@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from streakscore.llm.page_wrappers import align, extract_main_text, parse
+from streakscore.llm.page_wrappers import align, extract_main_text, main_texts, parse
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href=/a>A</a></li><li><a href=/b>B</a></li></ul></nav><!-- <p>no</p> --><div class="cookie-notice">We use cookies</div>
@@ -42,6 +42,18 @@ def test_wrapper_decides_inside_and_outside_articles(spark):
     assert text[30] == "Title {n} Written by our team Words {n}"
 
 
+def test_classes_that_tell_of_a_layout():
+    text = lambda page: [parse(page)[1][i] for i in main_texts(parse(page)[0], None)]
+    for page in (
+        "<body class='single right-sidebar'><p>Words</p></body>",
+        "<div class='content no-sidebar'><p>Words</p></div>",
+        "<article class='post category-social'><p>Words</p></article>",
+        "<div class='page with-menu sidebar'><article><p>Words</p></article></div>",
+        "<article><p>Words</p></article><div class=comments><article>Nice!</article></div><div class='left-sidebar'>Other</div>",
+    ):
+        assert text(page) == ["Words"], page
+
+
 def test_alignment():
     streams = [parse(x)[0][8] for x in ("<h1>a</h1><p>b</p><p>c</p>", "<h1>a</h1><table></table><p>d</p>", "<dl><dt>1<dd>2<dt>3<dd>4</dl>")]
     merged = align(streams[0], streams[1], 1)
