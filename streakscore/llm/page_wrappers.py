@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from zlib import crc32
@@ -66,14 +67,20 @@ def _is_listed(marks: list[str]) -> bool:
 
 
 def parse(page: str) -> tuple[list, list[str]]:
-    """The page's root node, whose nodes list the numbers of their texts, and the texts in page order."""
+    """The page's root node, whose nodes list the numbers of their texts, and the texts in page order.
+
+    Elements deeper than MOST_DEPTH have no node of their own: their texts belong to the deepest node around them, and
+    those of menus, notices and the like are left out.
+    """
     root = _node("")
     stack, texts, open_text, links, at = [("", root)], [], [], 0, 0
+    deep: list[tuple[str, bool]] = []
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         text = " ".join("".join(open_text).split())
         open_text.clear()
-        if text:
+        if text and not opened[""]:
             node = stack[-1][1]
             node[TEXTS].append(len(texts))
             node[CHARS] += len(text)
@@ -89,6 +96,12 @@ def parse(page: str) -> tuple[list, list[str]]:
             open_text.append(html.unescape(raw))
             linked[0] += len(raw) if links else 0
 
+    def close_deep() -> str:
+        name, outside = deep.pop()
+        opened[name] -= 1
+        opened[""] -= outside
+        return name
+
     for found in TOKEN.finditer(page):
         add(page[at : found.start()])
         at = found.end()
@@ -104,15 +117,27 @@ def parse(page: str) -> tuple[list, list[str]]:
             flush()
         elif found[2]:
             flush()
+            if opened[name]:
+                while close_deep() != name:
+                    pass
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
                     del stack[depth:]
+                    deep.clear()
+                    opened.clear()
                     break
         else:
             flush()
-            if stack[-1][0] == "p" or stack[-1][0] in CLOSES_ITSELF.get(name, ()):
-                stack.pop()
-            if len(stack) < MOST_DEPTH:
+            last = (deep or stack)[-1][0]
+            if last == "p" or last in CLOSES_ITSELF.get(name, ()):
+                close_deep() if deep else stack.pop()
+            if deep or len(stack) >= MOST_DEPTH:
+                outside = name in OUTSIDE or name not in WHOLE and _is_listed(marks)
+                deep.append((name, outside))
+                opened[name] += 1
+                opened[""] += outside
+            else:
                 node = _node(" ".join((name, *sorted(set(marks)))))
                 stack[-1][1][CHILDREN].append(node)
                 stack.append((name, node))

@@ -54,6 +54,13 @@ def test_classes_that_tell_of_a_layout():
         assert text(page) == ["Words"], page
 
 
+def test_end_tags_of_deep_elements():
+    text = lambda page: [parse(page)[1][i] for i in main_texts(parse(page)[0], None)]
+    deep = "<div>" * 70 + "deep<nav>menu</nav><p>one<p>two" + "</div>" * 70
+    page = f"<div><article>{deep}<p>rest</p></article></div><p>x</p>"
+    assert text(page) == ["deep", "one", "two", "rest"]
+
+
 def test_alignment():
     streams = [parse(x)[0][8] for x in ("<h1>a</h1><p>b</p><p>c</p>", "<h1>a</h1><table></table><p>d</p>", "<dl><dt>1<dd>2<dt>3<dd>4</dl>")]
     merged = align(streams[0], streams[1], 1)
