@@ -24,7 +24,8 @@ SLASH_DATE = r"\d\d/\d\d/\d{4}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]?\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+GROUPED = r"(?:\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5}|\d{13,19})(?!\d)"
+CARD = rf"{GROUPED}(?:[ -](?!{SOCIAL}|{PHONE}|{SLASH_DATE})\d{{1,3}}(?!\d))?|\d(?:(?![ -]{GROUPED})[ -]?\d){{12,18}}"
 NUMBERS = "|".join((ISO_DATE, DOT_DATE, SLASH_DATE, ADDRESS, SOCIAL, PHONE, CARD))
 ANY = rf"(?<![\w.%+-])(?:{MAIL}|{ACCESS_KEY}|{SECRET})|(?<![\w.+-])(?:{NUMBERS})(?!\w|[.-]\d)"
 
@@ -88,7 +89,10 @@ def _date(key: str, pattern: str, layout: str) -> str:
 
 
 def pseudonym(key: str) -> str:
-    """SQL for the pseudonym of a found value x; x itself where its check fails."""
+    """SQL for the pseudonym of a found value x; x itself where its check fails.
+
+    A short number after a card number in one of the usual layouts is part of it only if the card is not valid without.
+    """
     digits = "regexp_replace(x, '[^0-9]', '')"
     ten = f"right({digits}, 10)"
     part = lambda n: f"cast(split(x, '[.]')[{n}] as bigint)"
@@ -107,6 +111,10 @@ def pseudonym(key: str) -> str:
         )
         for n in range(13, 20)
     )
+    valid = lambda value: f"length(regexp_replace({value}, '[^0-9]', '')) between 13 and 19 and luhn_check(regexp_replace({value}, '[^0-9]', ''))"
+    usual = f"regexp_extract(x, {_text(f'^{GROUPED}')}, 0)"
+    card = f"case when {valid(usual)} then {usual} when {valid('x')} then x else '' end"
+    new_card = f"transform(array({card}), x -> if(x = '', x, {_in_layout(f'case length({digits}) {cards} end')}))[0]"
     secret = f"regexp_replace(x, {_text("""^[^=:]*[=:][ ]*["']?""")}, '')"
     return f"""case
         {_date(key, ISO_DATE, 'yyyy-MM-dd')}
@@ -116,7 +124,7 @@ def pseudonym(key: str) -> str:
                                             (65536, 65536), "concat_ws('.', n div 16777216, n div 65536 % 256, n div 256 % 256, n % 256)")}
         when {_is(SOCIAL)} then {_in_layout(_permuted(key, 'social', social, (898 * 99, 9999), new_social))}
         when {_is(PHONE)} then {_in_layout(_permuted(key, 'phone', phone, (640000, 10000), new_phone), f"(length({digits}) - 10)")}
-        when {_is(CARD)} then if(luhn_check({digits}), {_in_layout(f"case length({digits}) {cards} end")}, x)
+        when {_is(CARD)} then concat({new_card}, substr(x, length({card}) + 1))
         when {_is(ACCESS_KEY)} then concat(left(x, 4), {_spelled(key, 'substr(x, 5)')})
         when {_is(SECRET)} then concat(left(x, length(x) - length({secret})), {_spelled(key, secret)})
         else {_spelled(key, 'x')} end"""
