@@ -16,7 +16,12 @@ from streakscore.llm.tables import saved
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
-SITE_LABELS = 3
+# Endings of two labels under which each name is a site of its own: registries', hosting services' and reserved ones.
+SHARED_ENDINGS = (
+    "co.uk org.uk ac.uk gov.uk me.uk com.au net.au org.au edu.au gov.au co.nz org.nz co.za co.jp or.jp ne.jp ac.jp co.kr co.in com.br "
+    "com.ar com.mx com.co com.cn com.tw com.hk com.sg com.my com.tr com.ua com.pl co.il co.id co.th blogspot.com wordpress.com "
+    "github.io gitlab.io netlify.app herokuapp.com example.com example.net example.org"
+).split()
 ROUNDS_A_TABLE = 5
 
 
@@ -37,12 +42,13 @@ def longest_rule(rules: tuple[tuple[str, str], ...], host: F.Column, path: F.Col
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts as (source, target, n), n counting pages."""
+    """Links between different hosts as (source, target, n), n counting pages; a host and its site link both ways."""
     host, _ = host_and_path()
     targets = F.array_distinct(F.transform(F.expr(f"regexp_extract_all(html, r'{LINK.replace(chr(39), chr(92) + 'x27')}', 1)"), lambda x: F.translate(x, UPPER, LOWER)))
     linked = pages.select(host.alias("source"), F.explode(targets).alias("target"))
-    site = F.expr("substring(source, instr(source, '.') + 1)")
-    inner = pages.select(host.alias("source")).distinct().where(F.size(F.split("source", r"\.")) > SITE_LABELS).select("source", site.alias("target"))
+    ending = F.substring_index("source", ".", -2)
+    site = F.when(ending.isin(SHARED_ENDINGS), F.substring_index("source", ".", -3)).otherwise(ending)
+    inner = pages.select(host.alias("source")).distinct().where(~F.col("source").rlike(r"\.\d+(:|$)")).select("source", site.alias("target"))
     every = linked.union(inner).union(inner.select("target", "source"))
     return every.where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("n"))
 

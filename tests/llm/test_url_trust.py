@@ -33,6 +33,14 @@ def test_hosts_that_link_to_blocked_ones(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_distrust_within_a_site(spark):
+    hosts = ["blog.shop.com", "m.shop.com", "shop.com", "a.b.shop.co.uk", "other.co.uk", "m.other.com", "10.0.0.1", "7.7.0.1"]
+    rows = [(i, f"http://{h}/x", "") for i, h in enumerate(hosts)] + [(10, "http://blog.shop.com/de/", ""), (11, "http://shop.co.uk/de/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = judge_urls(pages, (("blog.shop.com/de/", "block"), ("shop.co.uk/de/", "block"), ("7.7.0.1/", "block"))).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {0, 1, 2, 3, 7, 10, 11}
+
+
 def test_scores(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 1)]
     seeds = [("trust", "a", 1.0), ("distrust", "c", 0.5)]
