@@ -11,6 +11,7 @@ from streakscore.llm.bin_fingerprints import compare_with_edits
 from streakscore.llm.language_model import identify, learn
 from streakscore.llm.mixing import mix_documents
 from streakscore.llm.page_wrappers import extract_main_text
+from streakscore.llm.piece_tokens import decode_pieces, encode_pieces
 from streakscore.llm.pseudonyms import pseudonymise
 from streakscore.llm.repeated_passages import remove_repeated_passages
 from streakscore.llm.similar_documents import similar_documents
@@ -87,3 +88,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Article text of every page."""
     return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of the SentencePiece model, and digests of the ids and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = decode_pieces(encode_pieces(table(spark, folder, "documents"), path), path)
+    decimal = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
