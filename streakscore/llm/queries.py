@@ -12,6 +12,7 @@ from streakscore.llm.language_model import identify, learn
 from streakscore.llm.mixing import mix_documents
 from streakscore.llm.page_wrappers import extract_main_text
 from streakscore.llm.piece_tokens import decode_pieces, encode_pieces
+from streakscore.llm.pivot_clusters import cluster_vectors
 from streakscore.llm.pseudonyms import pseudonymise
 from streakscore.llm.repeated_passages import remove_repeated_passages
 from streakscore.llm.similar_documents import similar_documents
@@ -101,3 +102,14 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(decimal, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with the spread of its cluster and of all, and a digest of its centroid."""
+    assigned, centroids = cluster_vectors(table(spark, folder, "embeddings"))
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    spread = spread.crossJoin(spread.agg(F.sum("cluster_inertia").alias("inertia")))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    # One row a cluster.
+    about = F.broadcast(spread.join(centroids.select("cluster", digest), "cluster"))
+    return assigned.join(about, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
