@@ -5,7 +5,7 @@ of the scale present (NULL where no score exists), from three sources:
 
 - ``paper_keyed``: the keyed PHY sheets (copies once, conflicting ids out);
 - ``paper_upload``: uploaded COG/LNG sheet files (good lines of good files;
-  a case keyed on several lines with different scores is left out);
+  a case whose lines differ in age or scores is left out, see ``conflicting_uploads``);
 - ``tablet``: the current tablet answers (re-sends collapsed, corrections
   applied), on the full grid of the scale's positions.
 
@@ -13,15 +13,14 @@ Reports on it: agreement of full and rescored totals per scale and band,
 run lengths and band start items chosen per scale, the spans and reversal
 checks those choices imply, and per-item pass rates by mode.
 
-If a (case, scale) came from more than one source, the first source in
-``SOURCE_ORDER`` is kept, so the table stays one row per position.  The age
-is the register's age when the case is registered, else the age on the sheet.
+If a (case, scale) came from more than one source, the first of them in
+``streakscore.sources.cases.SOURCES`` is kept, so the table stays one row per position.  The age
+is the register's age when it has one, else the age on the sheet.
 
-Plan shape.  Each source is reduced and partitioned by ``case_id`` on its
-own (keyed sheets by the aggregation that collapses copies, uploaded lines
-before they are exploded, tablet events before their current answers are
-picked); the union keeps that partitioning, and the choice of source, the
-runs, the per-case totals and rule measures all reuse it.  Band and scale summaries shuffle one row per case into at most
+Plan shape.  Each source is reduced to one row per case and scale, its answers an array, and partitioned by
+``case_id`` on its own.  Choosing a source and attaching the register handle those rows; only then are they
+exploded to one row per position, which keeps the partitioning, so the runs, the per-case totals and rule
+measures reuse it.  Band and scale summaries shuffle one row per case into at most
 (scales x bands) groups.  The register is joined by case id; adaptive
 execution broadcasts it when it is small and otherwise sort-merges it.
 """
@@ -36,79 +35,45 @@ from streakscore.functions import age_stratum, percent
 from streakscore.operators import design, scoring
 from streakscore.operators.profile import case_profile
 from streakscore.plans import tablet_reports
+from streakscore.plans.inputs import PAPER_SCALE, paper_sheets, table
 from streakscore.plans.inputs import catalog as read_catalog
-from streakscore.plans.inputs import paper_long, table
 from streakscore.session import materialize
-from streakscore.sources import tablet, uploads
+from streakscore.sources import cases
+from streakscore.sources.catalog import Catalog
+from streakscore.sources.tablet import item_names
 
-SOURCE_ORDER = ("paper_keyed", "paper_upload", "tablet")
 SCALE_KEYS = (CASE, "scale")
-COLUMNS = (CASE, "scale", "source", AGE, ITEM, POS, "n_items", RESPONSE)
-RULES = DEFAULT_CONFIG.rules
-BANDS = DEFAULT_CONFIG.bands
 
 
-def _paper(spark: SparkSession, folder: str) -> DataFrame:
-    long, items = paper_long(spark, folder)
-    return long.select(CASE, F.lit(items.scale).alias("scale"), F.lit("paper_keyed").alias("source"),
-                       AGE, ITEM, POS, F.lit(items.n).alias("n_items"), RESPONSE,
-                       F.lit(None).cast("string").alias("_line_sig"),
-                       F.lit(None).cast("struct<upload_id:string,line_no:int>").alias("_line"))
+def source_answers(spark: SparkSession, folder: str, cat: Catalog) -> DataFrame:
+    """One row per case, scale and source (see ``streakscore.sources.cases``)."""
+    return (cases.keyed_answers(paper_sheets(spark, folder), cat, PAPER_SCALE)
+            .unionByName(cases.uploaded_answers(table(spark, folder, "sheet_uploads"), cat))
+            .unionByName(cases.tablet_answers(table(spark, folder, "item_responses"), cat)))
 
 
-def _uploads(spark: SparkSession, folder: str) -> DataFrame:
-    cat = read_catalog(spark, folder)
-    lines = uploads.good_lines(uploads.classify_lines(
-        uploads.unique_lines(table(spark, folder, "sheet_uploads")), cat))
-    # One row per line crosses the network here, before the lines are exploded.
-    lines = tablet.by_case(lines.select("*", F.col("signature").alias("_line_sig"),
-                                        F.struct("upload_id", "line_no").alias("_line")))
-    long = uploads.explode_lines(lines, cat, keep=("n_items", "_line_sig", "_line"))
-    return long.select(CASE, "scale", F.lit("paper_upload").alias("source"), AGE, ITEM, POS,
-                       "n_items", RESPONSE, "_line_sig", "_line")
+def case_answers(spark: SparkSession, folder: str, cat: Catalog) -> DataFrame:
+    """One row per case and scale: ``case_id, scale, source, age_months, responses, site_code``."""
+    return cases.with_register(cases.preferred(source_answers(spark, folder, cat)), table(spark, folder, "examinees"))
 
 
-def _tablet(spark: SparkSession, folder: str) -> DataFrame:
-    cat = read_catalog(spark, folder)
-    seq = tablet.case_sequences(tablet_reports.current_responses(spark, folder), cat)
-    return seq.select(CASE, "scale", F.lit("tablet").alias("source"),
-                      F.lit(None).cast("double").alias(AGE), ITEM, POS, "n_items", RESPONSE,
-                      F.lit(None).cast("string").alias("_line_sig"),
-                      F.lit(None).cast("struct<upload_id:string,line_no:int>").alias("_line"))
+def conflicting_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose uploaded lines differ in age or answers, which the all-scale reports leave out or take from the tablet feed."""
+    return cases.conflicting_uploads(table(spark, folder, "sheet_uploads"), read_catalog(spark, folder))
 
 
-def unify_responses(spark: SparkSession, folder: str) -> DataFrame:
+def unify_responses(spark: SparkSession, folder: str, cat: Catalog | None = None) -> DataFrame:
     """The canonical long response table of every scale and mode (see module doc).
 
     Columns: ``case_id, scale, source, age_months, item, pos, n_items,
-    response``; one row per (case_id, scale, pos).  The three sources are
-    shuffled once by case id; one window over (case, scale) then keeps the
-    preferred source and, for uploaded lines, drops a case whose lines
-    disagree and keeps the first of identical lines.
+    response``; one row per (case_id, scale, pos).  ``cat`` is the folder's catalogue if it has been read already.
     """
-    sources = _paper(spark, folder).unionByName(_uploads(spark, folder)).unionByName(
-        _tablet(spark, folder))
-    # Every source arrives hash-partitioned by case id (the paper basis by its
-    # aggregation, the uploads and tablet answers by an explicit repartition),
-    # so the union keeps that partitioning and the window needs no shuffle.
-    sources = sources.where(F.col(CASE).isNotNull())
-    rank = F.array_position(F.array(*[F.lit(s) for s in SOURCE_ORDER]), F.col("source"))
-    w = Window.partitionBy(*SCALE_KEYS)
-    marked = sources.withColumn("_rank", rank).withColumns({
-        "_best": F.min("_rank").over(w),
-        "_sig_lo": F.min("_line_sig").over(w), "_sig_hi": F.max("_line_sig").over(w),
-        "_first_line": F.min("_line").over(w),
-    })
-    agree = F.col("_sig_lo").isNull() | (F.col("_sig_lo") == F.col("_sig_hi"))
-    first = F.col("_line").isNull() | (F.col("_line") == F.col("_first_line"))
-    kept = marked.where((F.col("_rank") == F.col("_best")) & agree & first)
-    register = table(spark, folder, "examinees").select(CASE, F.col(AGE).alias("_reg_age"))
-    out = kept.join(register, CASE, "left")
-    return out.select(CASE, "scale", "source",
-                      F.when(F.col("_reg_age").isNotNull(), F.col("_reg_age"))
-                      .otherwise(F.col(AGE)).alias(AGE),
-                      ITEM, F.col(POS).cast("int").alias(POS), F.col("n_items").cast("int").alias("n_items"),
-                      RESPONSE)
+    cat = cat or read_catalog(spark, folder)
+    answers = case_answers(spark, folder, cat)
+    long = answers.select(CASE, "scale", "source", AGE, F.size("responses").alias("n_items"),
+                          F.posexplode("responses").alias("_at", RESPONSE))
+    return long.select(CASE, "scale", "source", AGE, F.get(item_names(cat)[F.col("scale")], F.col("_at")).alias(ITEM),
+                       (F.col("_at") + 1).alias(POS), "n_items", RESPONSE)
 
 
 def scale_score_totals(unified: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -132,8 +97,8 @@ def score_agreement_by_scale(spark: SparkSession, folder: str,
         "scale", STRATUM, "n_cases", "n_complete", "r", "mean_diff")
 
 
-def _longest(spark: SparkSession, folder: str) -> int:
-    return max((s.n for s in read_catalog(spark, folder).scales.values()), default=1)
+def _longest(cat: Catalog) -> int:
+    return max((s.n for s in cat.scales.values()), default=1)
 
 
 def _chosen_rules(unified: DataFrame, longest: int,
@@ -169,7 +134,8 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str,
     band's starts.  One row per (scale, band) with a start:
     ``scale, x, y, start_rule, stop_rule, stratum, start_pos, start_item``.
     """
-    lengths, band_starts = _chosen_rules(unify_responses(spark, folder), _longest(spark, folder), config)
+    cat = read_catalog(spark, folder)
+    lengths, band_starts = _chosen_rules(unify_responses(spark, folder, cat), _longest(cat), config)
     return (band_starts.join(F.broadcast(lengths), "scale", "left")
             .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))
 
@@ -184,8 +150,9 @@ def _unified_with_rules(spark: SparkSession, folder: str,
     lengths (scales times bands rows) are broadcast, so the rows keep their
     partitioning by case.
     """
-    unified = materialize(unify_responses(spark, folder))
-    lengths, band_starts = _chosen_rules(unified, _longest(spark, folder), config)
+    cat = read_catalog(spark, folder)
+    unified = materialize(unify_responses(spark, folder, cat))
+    lengths, band_starts = _chosen_rules(unified, _longest(cat), config)
     banded = unified.withColumn(STRATUM, age_stratum(AGE, config.bands))
     starts = F.broadcast(band_starts.select(F.col("scale").alias("_s_scale"), F.col(STRATUM).alias("_s_band"),
                                             F.col("start_pos").alias("s")))
