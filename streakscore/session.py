@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +61,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def folder_values(spark: SparkSession, path: str, column: str) -> set[int]:
+    """Values of a ``column=N`` folder level under ``path``, from Spark's file listing."""
+    try:
+        files = spark.read.schema("_unused int").parquet(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    found = (re.search(rf"/{column}=(\d+)/", f) for f in files)
+    return {int(m.group(1)) for m in found if m}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results read by several branches.
 

@@ -71,10 +71,9 @@ def _event(neg_received: Column) -> Column:
 def answer_state(known: DataFrame) -> DataFrame:
     """Per (case, scale, item): the winning event and the ids of all its events.
 
-    The state is what an upsert needs to stay exact: folding two states with
+    The state of the answer stream: folding two states with
     ``merge_states`` gives the state of the union of their events, in any
-    order and any grouping (the fold is associative and commutative), which
-    is what makes batch upserts and streaming updates agree.
+    order and any grouping (the fold is associative and commutative).
     """
     best = F.max(_event(F.negative(F.unix_micros("received_at"))))
     return known.groupBy(*KEY).agg(
@@ -94,6 +93,16 @@ def merge_states(*states: DataFrame) -> DataFrame:
 
 CURRENT_COLUMNS = (CASE, "scale", ITEM, POS, RESPONSE, "response_id", "recorded_at",
                    "first_received_at", "n_events", "site_code", "device_id")
+CURRENT_SCHEMA = ("case_id long, scale string, item string, pos int, response int, response_id long, recorded_at timestamp, "
+                  "first_received_at timestamp, n_events long, site_code string, device_id string")
+
+
+def _current(best: DataFrame, n_events: Column) -> DataFrame:
+    return best.select(
+        CASE, "scale", ITEM, POS, F.col("best.response").cast("int").alias(RESPONSE),
+        F.col("best.response_id").alias("response_id"), F.col("best.recorded_at").alias("recorded_at"),
+        F.col("best.received_at").alias("first_received_at"), n_events.cast("long").alias("n_events"),
+        F.col("best.site_code").alias("site_code"), F.col("best.device_id").alias("device_id"), "n_items")
 
 
 def current_from_state(state: DataFrame, with_n_items: bool = False) -> DataFrame:
@@ -102,19 +111,34 @@ def current_from_state(state: DataFrame, with_n_items: bool = False) -> DataFram
     ``first_received_at`` is the earliest arrival of the current event and
     ``n_events`` the number of distinct events seen for the key.
     """
-    out = state.select(
-        CASE, "scale", ITEM, POS, F.col("best.response").cast("int").alias(RESPONSE),
-        F.col("best.response_id").alias("response_id"), F.col("best.recorded_at").alias("recorded_at"),
-        F.col("best.received_at").alias("first_received_at"),
-        F.size("event_ids").cast("long").alias("n_events"),
-        F.col("best.site_code").alias("site_code"), F.col("best.device_id").alias("device_id"),
-        "n_items")
+    out = _current(state, F.size("event_ids"))
     return out if with_n_items else out.drop("n_items")
 
 
+def distinct_events(known: DataFrame) -> DataFrame:
+    """One row per event of each (case, scale, item): re-sends collapsed to the copy that arrived first."""
+    return known.groupBy(*KEY, "response_id").agg(
+        F.max(POS).cast("int").alias(POS), F.max("n_items").cast("int").alias("n_items"),
+        F.max(_event(F.negative(F.unix_micros("received_at")))).alias("event"))
+
+
+def merge_events(events: DataFrame, *keep: str) -> DataFrame:
+    """Rows of several ``distinct_events`` tables as one; columns in ``keep`` are constant per case."""
+    return events.groupBy(*KEY, "response_id", *keep).agg(
+        F.max(POS).alias(POS), F.max("n_items").alias("n_items"), F.max("event").alias("event"))
+
+
+def current_from_events(events: DataFrame) -> DataFrame:
+    """Current answers (with ``n_items``) from ``distinct_events``: the winning event and a count, never a list of events."""
+    best = events.groupBy(*KEY).agg(
+        F.max(POS).alias(POS), F.max("n_items").alias("n_items"), F.max("event").alias("best"),
+        F.count(F.lit(1)).alias("n_events"))
+    return _current(best, F.col("n_events"))
+
+
 def current_answers(known: DataFrame) -> DataFrame:
     """Current answers (with ``n_items``) of a set of catalogued events."""
-    return current_from_state(answer_state(known), with_n_items=True)
+    return current_from_events(distinct_events(known))
 
 
 def current_responses(known: DataFrame) -> DataFrame:

@@ -35,9 +35,6 @@ from the latest totals, one row per (case, scale).
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +45,7 @@ from streakscore.operators import scoring
 from streakscore.plans import tablet_reports
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.inputs import TABLE_SCHEMAS, table
-from streakscore.session import new_output_folder, write_table
+from streakscore.session import folder_values, new_output_folder, write_table
 from streakscore.sources import tablet
 from streakscore.sources.catalog import Catalog
 
@@ -71,18 +68,6 @@ def feed_stream(spark: SparkSession, feed_folder: str, schema, glob: str = FEED_
 SNAPSHOTS = "_snapshots"
 
 
-def _batches(spark: SparkSession, path: str, column: str) -> set[int]:
-    """Values of a ``column=N`` folder level under ``path``, from Spark's file listing."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
-    found = (re.search(rf"/{column}=(\d+)/", f) for f in files)
-    return {int(m.group(1)) for m in found if m}
-
-
 def _latest_rows(log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     latest = F.max_by(F.struct(*[c for c in log.columns if c != "batch_id"]), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("r")).select("r.*")
@@ -100,7 +85,7 @@ def read_latest(spark: SparkSession, log_path: str, keys: tuple[str, ...],
     log = spark.read.parquet(log_path)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
-    snaps = [b for b in _batches(spark, f"{log_path}/{SNAPSHOTS}", "upto") if upto is None or b <= upto]
+    snaps = [b for b in folder_values(spark, f"{log_path}/{SNAPSHOTS}", "upto") if upto is None or b <= upto]
     if snaps:
         base = max(snaps)
         snapshot = spark.read.parquet(f"{log_path}/{SNAPSHOTS}/upto={base}").withColumn(
@@ -118,11 +103,11 @@ def compact_log(spark: SparkSession, log_path: str, keys: tuple[str, ...]) -> in
     folders can be expired by the table's retention.  Returns ``N``, or None
     for an empty log.  Running it again without new batches does nothing.
     """
-    batches = _batches(spark, log_path, "batch_id")
+    batches = folder_values(spark, log_path, "batch_id")
     if not batches:
         return None
     upto = max(batches)
-    if upto in _batches(spark, f"{log_path}/{SNAPSHOTS}", "upto"):
+    if upto in folder_values(spark, f"{log_path}/{SNAPSHOTS}", "upto"):
         return upto
     latest = read_latest(spark, log_path, keys, upto=upto)
     write_table(latest, f"{log_path}/{SNAPSHOTS}/upto={upto}")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from streakscore.sources import tablet, uploads
+from streakscore.sources import answer_table, tablet, uploads
 from streakscore.sources.catalog import load_catalog
 
 UTC = dt.timezone.utc
@@ -108,22 +110,61 @@ def test_lean_current_responses_agree_with_full_answers(spark, data_root, folder
     assert full.exceptAll(lean).count() == 0 and lean.exceptAll(full).count() == 0
 
 
-def test_upsert_of_a_later_feed_equals_one_ingest(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
+def _files(path):
+    return {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{path}/**/*.parquet", recursive=True)}
 
+
+def test_second_feed_rewrites_only_what_it_touches(spark, data_root, tmp_path):
     from streakscore.plans import tablet_reports
 
-    folder = os.path.join(data_root, "sf0.001")
+    folder, path = os.path.join(data_root, "odd"), str(tmp_path / "answers")
     cat = tablet_reports.read_catalog(spark, folder)
     events = spark.read.parquet(os.path.join(folder, "item_responses.parquet"))
-    cut = F.lit("2024-01-01").cast("timestamp")
-    first, later = events.where(F.col("received_at") < cut), events.where(F.col("received_at") >= cut)
-    assert first.count() > 0 and later.count() > 0
-    state = str(tmp_path / "state")
-    tablet.answer_state(tablet.by_case(tablet.known_events(first, cat))).write.parquet(state)
-    upserted = tablet_reports.upsert_tablet_answers(spark, state, later, folder, str(tmp_path / "state2"))
-    whole = tablet_reports.current_answers(spark, folder).drop("n_items")
-    assert upserted.count() == whole.count()
-    assert upserted.exceptAll(whole.select(*upserted.columns)).count() == 0
-    rejected = spark.read.parquet(str(tmp_path / "state2_quarantine")).count()
-    assert rejected == tablet.unknown_events(later, cat).count()
+    # The later feed: everything of two cases, a correction made up for the test among it, and events sent before.
+    late = [row.case_id for row in events.select("case_id").distinct().orderBy("case_id").limit(2).collect()]
+    corrected = events.where(F.col("case_id") == late[0]).limit(1).withColumns(
+        {"response_id": F.lit(1 << 50), "recorded_at": F.lit("2030-01-01").cast("timestamp")})
+    later = events.where(F.col("case_id").isin(late)).union(corrected)
+    answer_table.upsert(events.where(F.col("case_id") != late[0]), cat, path, buckets=32)
+    before = _files(path)
+    touched = answer_table.upsert(later, cat, path, buckets=32)
+    after = _files(path)
+    assert 1 <= len(touched) <= 2
+    assert {name: after[name] for name in before} == before
+    assert {int(name.split("bucket=")[1].split("/")[0]) for name in set(after) - set(before) if "bucket=" in name} == set(touched)
+    whole = tablet.current_answers(tablet.known_events(events.union(corrected), cat)).drop("n_items")
+    got = answer_table.current_answers(spark, path)
+    assert got.count() == whole.count()
+    assert got.exceptAll(whole.select(*got.columns)).count() == 0
+    # Sending the feed again changes nothing.
+    answer_table.upsert(later, cat, path, buckets=32)
+    assert answer_table.current_answers(spark, path).exceptAll(got).count() == 0
+    rejected = spark.read.parquet(f"{path}/_rejected")
+    assert rejected.where("version = 2").count() == tablet.unknown_events(later, cat).count()
+
+
+def test_many_events_of_one_answer_stay_small_rows(spark, tmp_path):
+    """100,000 made-up corrections of one answer."""
+    path, cat = str(tmp_path / "answers"), _catalog(spark)
+    item = cat.scales["AAA"].items[0]
+    events = spark.range(100_000).selectExpr(
+        "id as response_id", "7L as case_id", "'AAA' as scale", f"'{item}' as item", "cast(id % 2 as int) as response", "'S1' as site_code",
+        "'T1' as device_id", "timestamp_seconds(1700000000 + id % 1000) as recorded_at", "timestamp_seconds(1700009999) as received_at")
+    answer_table.upsert(events, cat, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 100_000
+    assert "array" not in stored.schema.simpleString()
+    row = answer_table.current_answers(spark, path).first()
+    assert (row.n_events, row.response_id, row.response) == (100_000, 99_999, 1)
+
+
+def test_table_without_answers(spark, tmp_path):
+    path = str(tmp_path / "answers")
+    with pytest.raises(ValueError, match="no feed"):
+        answer_table.current_answers(spark, path)
+    unknown = spark.createDataFrame(
+        [(1, 7, "AAA", "AAA99", 1, "S", "D", _t(1), _t(1))],
+        "response_id long, case_id long, scale string, item string, response int, site_code string, "
+        "device_id string, recorded_at timestamp, received_at timestamp")
+    assert answer_table.upsert(unknown, _catalog(spark), path) == []
+    assert answer_table.current_answers(spark, path).count() == 0
