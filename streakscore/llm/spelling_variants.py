@@ -51,6 +51,11 @@ def _node(before: str) -> str:
     return f"xxhash64(backwards, {before})"
 
 
+def _ahead(at: str, left: str) -> str:
+    """The letters of one level: as many from `at` on as the lowest bit of `left`, the number still to come."""
+    return f"substring(letters, {at} + 1, ({left}) & -({left}))"
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (word, n, other, other_n), in both orders, of words that differ by one inserted, deleted or replaced letter.
 
@@ -59,31 +64,35 @@ def near_words(words: DataFrame) -> DataFrame:
     spelt = words.selectExpr("word", "n", "explode(array(false, true)) as backwards").selectExpr(
         "*", "if(backwards, reverse(word), word) as letters", "length(word) as size"
     )
-    # From `left` letters before the end, a step takes as many as the lowest bit of `left`, so that words of any
-    # length end after a few levels.
+    # A level takes so many letters at once that words of any length end after a few levels.
     places = saved(
         spelt.selectExpr("*", "explode(sequence(size div 2, size)) as at").selectExpr(
             "word", "n", "backwards", "letters", "size", "at", "size - at as left", f"{_node('left(letters, at)')} as node"
         )
     )
     steps = places.where("left > 0")
-    single = steps.selectExpr("node", "left", "substring(letters, at + 1, 1) as letter", f"{_node('left(letters, at + 1)')} as child").distinct()
-    several = steps.selectExpr("*", "left & -left as taken").selectExpr(
-        "node", "left", "substring(letters, at + 1, taken) as rest", f"{_node('left(letters, at + taken)')} as child"
+    levels = steps.selectExpr("node", "left", f"{_ahead('at', 'left')} as rest", f"{_node('left(letters, at + (left & -left))')} as child")
+    # The step that replaces a letter takes the letters of the next level along, so that few states leave their path.
+    edits = steps.selectExpr("*", "left - 1 as after").selectExpr(
+        "node", "left", "substring(letters, at + 1, 1) as letter", f"{_ahead('at + 1', 'after')} as rest",
+        f"{_node('left(letters, at + 1 + (after & -after))')} as child",
     )
-    levels = saved(several.distinct())
+    levels, edits = (x.repartition("node", "left", "rest").distinct() for x in (levels, edits))
+    levels = saved(levels)
     # A word read backwards may part from its path only after more than half of its letters; the others part forwards.
-    own = steps.where("not backwards or at >= size - size div 2")
-    # A replaced letter is looked for from the smaller word only, an inserted one from the longer word only.
-    replaced = own.join(single, ["node", "left"]).where("letter > substring(letters, at + 1, 1)").selectExpr(
-        "word", "n", "letters", "left - 1 as left", "child as node"
+    own = steps.where("not backwards or at >= size - size div 2").selectExpr(
+        "word", "n", "letters", "node", "left", "left - 1 as after", "substring(letters, at + 1, 1) as own", f"{_ahead('at + 1', 'left - 1')} as rest"
     )
-    deleted = own.selectExpr("word", "n", "letters", "left - 1 as left", "node")
-    frontier, ended = saved(replaced.union(deleted)), []
+    state = ["word", "n", "letters", "after - (after & -after) as left", "child as node"]
+    # A replaced letter is looked for from the smaller word only, an inserted one from the longer word only.
+    replaced = own.join(edits, ["node", "left", "rest"]).where("letter > own").selectExpr(*state)
+    shorter = own.where("after > 0").drop("left").join(levels.withColumnRenamed("left", "after"), ["node", "after", "rest"]).selectExpr(*state)
+    last = own.where("after = 0").selectExpr("word", "n", "letters", "after as left", "node")
+    frontier, ended = saved(replaced.union(shorter).union(last)), []
     longest = words.agg(F.max(F.length("word"))).first()[0] or 0
     for _ in range(((longest + 1) // 2).bit_length()):
         ended.append(frontier.where("left = 0"))
-        ahead = frontier.where("left > 0").withColumn("rest", F.expr("substring(letters, length(letters) - left + 1, left & -left)"))
+        ahead = frontier.where("left > 0").withColumn("rest", F.expr(_ahead("length(letters) - left", "left")))
         frontier = saved(
             ahead.join(levels, ["node", "left", "rest"]).selectExpr("word", "n", "letters", "left - (left & -left) as left", "child as node")
         )
