@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, STRATUM, AnalysisConfig
 from streakscore.functions import age_stratum
-from streakscore.operators import calibration, item_checks, replay
+from streakscore.operators import calibration, item_checks, norms, replay
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.scale_reports import case_answers, source_answers
 from streakscore.session import materialize
@@ -65,3 +65,30 @@ def calibrate_item_difficulty(spark: SparkSession, folder: str, scales: Sequence
     rows = [(scale, item, pos, *(found[scale][pos - 1] if scale in found else (0, None)))
             for scale, item, pos, _ in cat.rows() if scales is None or scale in scales]
     return spark.createDataFrame(rows, "scale string, item string, pos int, n_answers long, difficulty double")
+
+
+def scale_reliability(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                      scales: Sequence[str] | None = None) -> DataFrame:
+    """Per scale and age band, how reliable raw totals are and how far a single one may be off."""
+    sheets = banded_sheets(spark, folder, read_catalog(spark, folder), config, scales)
+    return norms.reliability(materialize(sheets.select("scale", STRATUM, "sheet", "raw_total")))
+
+
+def item_order_by_age(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                      scales: Sequence[str] | None = None) -> DataFrame:
+    """Pass rate of every item in each age band, and the nearest rates that keep the easy-to-hard order."""
+    cat = read_catalog(spark, folder)
+    answers = chosen_scales(case_answers(spark, folder, cat), scales).withColumn(STRATUM, age_stratum(AGE, config.bands))
+    rates = materialize(norms.item_order(answers))
+    return with_items(rates, cat).select("scale", STRATUM, ITEM, POS, "n_answers", "pass_rate", "fitted_rate")
+
+
+def unusual_answer_patterns(spark: SparkSession, folder: str, scales: Sequence[str] | None = None) -> DataFrame:
+    """Cases whose answers contradict the easy-to-hard order, such as reversed or random answering."""
+    answers = case_answers(spark, folder, read_catalog(spark, folder))
+    return norms.misfits(materialize(chosen_scales(answers, scales).select(CASE, "scale", "responses")))
+
+
+def smooth_age_norms(spark: SparkSession, folder: str, scales: Sequence[str] | None = None) -> DataFrame:
+    """Norm table that changes smoothly with age: the percentile rank of every raw total at every month."""
+    return norms.age_norms(banded_sheets(spark, folder, read_catalog(spark, folder), DEFAULT_CONFIG, scales))

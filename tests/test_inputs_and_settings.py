@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from streakscore.config import AnalysisConfig, RuleLengths
 from streakscore.plans import paper_reports, upload_reports
+from streakscore.sources.catalog import ScaleItems
+from streakscore.sources.scored_csv import read_scored_items_csv
 from streakscore.streaming import tablet_stream
 
 CATALOG = "scale string, item string, pos int, n_items int, max_score int"
@@ -69,3 +71,18 @@ def test_run_length_setting(spark, tmp_path):
     spark.createDataFrame([(1, 50.0, 1, 1, 1, 0, 1, 1)], columns).write.parquet(f"{tmp_path}/phy_scored_items.parquet")
     start = lambda x: paper_reports.start_items(spark, str(tmp_path), AnalysisConfig(rules=RuleLengths(x=x, y=4))).first().start_pos
     assert (start(2), start(1), start(4)) == (4, 5, None)
+
+
+@pytest.mark.parametrize(("header", "line"), [
+    ("idnum,AGE_IN_MONTHS,P1,P2", "1,30,1,0"), ("IDnum,age_in_months,P1,p2", "1,30,1,0"), ("IDnum,age_in_months,P2,P1", "1,30,1,0"),
+    ("IDnum,age_in_months,P1,P2", "1,NaN,1,0"), ("IDnum,age_in_months,P1,P2", "1,Inf,1,0"), ("IDnum,age_in_months,P1,P2", "1,12d,1,0"),
+    ("IDnum,age_in_months,P1,P2", "1,30,1,x")])
+def test_csv_that_stops_the_job(spark, tmp_path, header, line):
+    """Headers and cells made up for the test; only the id is used, so nothing else would have to be read."""
+    (tmp_path / "sheets.csv").write_text(f"{header}\n{line}\n")
+    items = ScaleItems("P", ("P1", "P2"))
+    with pytest.raises(Exception, match="header|not a number|MALFORMED|FAILED_READ|CSV"):
+        read_scored_items_csv(spark, str(tmp_path), items).select("IDnum").collect()
+    (tmp_path / "sheets.csv").write_text("IDnum,age_in_months,P1,P2\n1,NA,,9\n2,23.5,NA,0\n")
+    rows = read_scored_items_csv(spark, str(tmp_path), items).collect()
+    assert sorted(map(tuple, rows)) == [(1, None, None, 9), (2, 23.5, None, 0)]
