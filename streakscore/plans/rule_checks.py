@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, STRATUM, AnalysisConfig
 from streakscore.functions import age_stratum
-from streakscore.operators import calibration, item_checks, norms, replay
+from streakscore.operators import alike_sheets, calibration, design, item_checks, norms, replay, rule_stability
+from streakscore.operators.profile import case_profile
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.scale_reports import case_answers, source_answers
 from streakscore.session import materialize
@@ -92,3 +93,50 @@ def unusual_answer_patterns(spark: SparkSession, folder: str, scales: Sequence[s
 def smooth_age_norms(spark: SparkSession, folder: str, scales: Sequence[str] | None = None) -> DataFrame:
     """Norm table that changes smoothly with age: the percentile rank of every raw total at every month."""
     return norms.age_norms(banded_sheets(spark, folder, read_catalog(spark, folder), DEFAULT_CONFIG, scales))
+
+
+def copied_sheets_by_site(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                          scales: Sequence[str] | None = None) -> DataFrame:
+    """Sites with more nearly identical answer sheets than chance explains, a sign of copied or invented answers.
+
+    Sheets count as alike if they differ in two answers at most; chance is the share of alike pairs between sites.
+    """
+    return alike_sheets.copied_sheets(banded_sheets(spark, folder, read_catalog(spark, folder), config, scales))
+
+
+def banded_answers(spark: SparkSession, folder: str, cat: Catalog, config: AnalysisConfig, scales: Sequence[str] | None) -> DataFrame:
+    """All cases of every mode with their band, written once."""
+    answers = chosen_scales(case_answers(spark, folder, cat), scales).withColumn(STRATUM, age_stratum(AGE, config.bands))
+    return materialize(answers.select(CASE, "scale", "site_code", STRATUM, "responses"))
+
+
+def run_profile(answers: DataFrame, cat: Catalog, config: AnalysisConfig) -> DataFrame:
+    """Per case and scale: recovery run, ceiling gap and the top of the highest run of every length, written once."""
+    keys = (CASE, "scale", "site_code", STRATUM)
+    long = answers.select(*keys, F.posexplode("responses").alias("_at", "response")).withColumns({POS: F.col("_at") + 1, ITEM: F.lit("")})
+    longest = max((s.n for s in cat.scales.values()), default=1)
+    profile = case_profile(long, keys, config.rules, run_ends=longest)
+    return materialize(profile.select(*keys, "recovery_len", "gap_len", "hit_run_ends"))
+
+
+def site_holdout_agreement(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                           scales: Sequence[str] | None = None) -> DataFrame:
+    """The start and stop rules on cases that had no part in choosing them: each site under the rules of all others."""
+    cat = read_catalog(spark, folder)
+    answers = banded_answers(spark, folder, cat, config, scales)
+    return rule_stability.site_holdout(run_profile(answers, cat, config), replay.complete_sheets(answers), config.coverage_pct, config.start_pct)
+
+
+def rule_length_uncertainty(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                            scales: Sequence[str] | None = None) -> DataFrame:
+    """The run lengths and start items of every scale, and how far they could differ in another sample of the same size."""
+    cat = read_catalog(spark, folder)
+    profile = run_profile(banded_answers(spark, folder, cat, config, scales), cat, config)
+    lengths = F.broadcast(design.choose_rule_lengths(profile, config.coverage_pct, by=["scale"]).select("scale", "x", "y"))
+    starts = profile.join(lengths, "scale").withColumn("start_pos", rule_stability.start_at("x"))
+    chosen = design.stratum_start_items(starts, config.start_pct, by=["scale", STRATUM]).join(lengths, "scale")
+    limits = rule_stability.resampled_limits(profile, config.coverage_pct, config.start_pct)
+    limits = limits.withColumnsRenamed({"scale": "_scale", STRATUM: "_band"})
+    same = (F.col("scale") == F.col("_scale")) & F.col(STRATUM).eqNullSafe(F.col("_band"))
+    return chosen.join(limits, same, "left").select(
+        "scale", STRATUM, "x", "x_lo", "x_hi", "y", "y_lo", "y_hi", "start_pos", "start_pos_lo", "start_pos_hi")
