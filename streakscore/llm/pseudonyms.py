@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data, written in SQL functions.
 
-Numbers that pass their own check (card numbers, phone and social security numbers, network addresses) and real
+Numbers that pass their own check (card, account, phone and social security numbers, network addresses) and real
 dates are permuted within their format by a keyed Feistel network: the value is split in two, and each half
 in turn is moved round its range by a keyed hash of the other.  That is a permutation, so different values stay
 different, equal values stay equal in every document, and the result passes the same check.  Names before
@@ -17,17 +17,24 @@ FIRST_DAY, DAYS = "1900-01-01", (319, 229)
 
 MAIL = r"[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
 ACCESS_KEY = r"(?:AKIA|ASIA)[A-Z0-9]{12,}"
-SECRET = r"""(?i:password|passwd|token|secret|api_?key)\s{0,2}[=:]\s{0,2}["']?[^\s"']{5,}[^\s"'.,;!?]"""
+# The value ends before the next parameter of an address (`&name=`).
+INNER = r"""(?!&[\w.-]+=)[^\s"']"""
+SECRET = rf"""(?i:password|passwd|token|secret|api_?key)\s{{0,2}}[=:]\s{{0,2}}["']?(?:{INNER}){{5,}}(?:{INNER})(?<![.,;!?])"""
 ISO_DATE = r"\d{4}-\d\d-\d\d"
 DOT_DATE = r"\d\d\.\d\d\.\d{4}"
 SLASH_DATE = r"\d\d/\d\d/\d{4}"
+SHORT_DATE = r"\d\d?/\d\d?/\d{4}"
+YEAR_FIRST = r"\d{4}/\d\d/\d\d"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]?\d{4}"
+ABROAD = r"\+(?!1\D)\d{1,3}(?:(?:[ .-]|[ .-]?\(\d{1,4}\)[ .-]?)?\d{2,12}){1,5}"
+ACCOUNT = r"[A-Z]{2}\d\d(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})"
+FIVE_GROUPS = r"\d{4}(?: \d{4}){4}"
 GROUPED = r"(?:\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5}|\d{13,19})(?!\d)"
-CARD = rf"{GROUPED}(?:[ -](?!{SOCIAL}|{PHONE}|{SLASH_DATE})\d{{1,3}}(?!\d))?|\d(?:(?![ -]{GROUPED})[ -]?\d){{12,18}}"
-NUMBERS = "|".join((ISO_DATE, DOT_DATE, SLASH_DATE, ADDRESS, SOCIAL, PHONE, CARD))
-ANY = rf"(?<![\w.%+-])(?:{MAIL}|{ACCESS_KEY}|{SECRET})|(?<![\w.+-])(?:{NUMBERS})(?!\w|[.-]\d)"
+CARD = rf"{FIVE_GROUPS}(?!\d| \d)|{GROUPED}(?:[ -](?!{SOCIAL}|{PHONE}|{SLASH_DATE})\d{{1,3}}(?!\d))?|\d(?:(?![ -]{GROUPED})[ -]?\d){{12,18}}"
+NUMBERS = "|".join((ISO_DATE, DOT_DATE, SHORT_DATE, YEAR_FIRST, ADDRESS, SOCIAL, PHONE, ABROAD, ACCOUNT, CARD))
+ANY = rf"(?<![\w.%+-])(?:{MAIL}|{ACCESS_KEY}|{SECRET})|(?<![\w.+-])(?:{NUMBERS})(?!(?!T\d\d:)\w|[.-]\d)"
 
 
 def _text(value: str) -> str:
@@ -83,9 +90,20 @@ def _spelled(key: str, value: str) -> str:
 
 
 def _date(key: str, pattern: str, layout: str) -> str:
+    """A date moves within its own span of about 200 years, of which the years 100 to 9899 have whole ones."""
+    span = DAYS[0] * DAYS[1]
     day = f"datediff(cast(try_to_timestamp(x, '{layout}') as date), date'{FIRST_DAY}')"
-    use = f"date_format(date_add(date'{FIRST_DAY}', cast(n as int)), '{layout}')"
-    return f"when {_is(pattern)} then if({day} between 0 and {DAYS[0] * DAYS[1] - 1}, {_permuted(key, 'date', day, DAYS, use)}, x)"
+    start = f"cast(floor({day} / {span}) as int)"
+    use = f"date_format(date_add(date'{FIRST_DAY}', cast(n as int) + {start} * {span}), '{layout}')"
+    return f"when {_is(pattern)} then if({start} between -9 and 39, {_permuted(key, 'date', f'pmod({day}, {span})', DAYS, use)}, x)"
+
+
+def _rest_of_97(value: str) -> str:
+    """SQL for the rest that an account number leaves when divided by 97, A counting as 10 and Z as 35."""
+    return (
+        f"aggregate(split({value}, ''), 0, (m, c) -> case when c between '0' and '9' then (m * 10 + cast(c as int)) % 97 "
+        f"when c between 'A' and 'Z' then (m * 100 + ascii(c) - 55) % 97 else m end)"
+    )
 
 
 def pseudonym(key: str) -> str:
@@ -113,18 +131,31 @@ def pseudonym(key: str) -> str:
     )
     valid = lambda value: f"length(regexp_replace({value}, '[^0-9]', '')) between 13 and 19 and luhn_check(regexp_replace({value}, '[^0-9]', ''))"
     usual = f"regexp_extract(x, {_text(f'^{GROUPED}')}, 0)"
-    card = f"case when {valid(usual)} then {usual} when {valid('x')} then x else '' end"
+    # A year or another group of four may stand before a card as well as after it.
+    late = f"({_is(FIVE_GROUPS)} and not ({valid('left(x, 19)')}) and {valid('right(x, 19)')})"
+    card = f"case when {late} then right(x, 19) when {valid(usual)} then {usual} when {valid('x')} then x else '' end"
     new_card = f"transform(array({card}), x -> if(x = '', x, {_in_layout(f'case length({digits}) {cards} end')}))[0]"
     secret = f"regexp_replace(x, {_text("""^[^=:]*[=:][ ]*["']?""")}, '')"
+    country = "if(x rlike '^[+][0-9]{1,3}[^0-9]', length(regexp_extract(x, '^[+]([0-9]+)', 1)), 2)"
+    abroad = _in_layout(_spelled(key, f"substr({digits}, {country} + 1)"), country)
+    plain = "replace(x, ' ', '')"
+    checked = f"{_rest_of_97(f'concat(substr({plain}, 5), left({plain}, 4))')} = 1"
+    with_check = f"concat(left(x, 2), lpad(cast(98 - {_rest_of_97("concat(w, left(x, 2), '00')")} as string), 2, '0'), w)"
+    account = f"transform(array({_spelled(key, f'substr({plain}, 5)')}), w -> {with_check})[0]"
+    spaced = f"if(x like '% %', rtrim(regexp_replace({account}, '(.{{4}})', '$1 ')), {account})"
     return f"""case
         {_date(key, ISO_DATE, 'yyyy-MM-dd')}
         {_date(key, DOT_DATE, 'dd.MM.yyyy')}
         {_date(key, SLASH_DATE, 'MM/dd/yyyy')}
+        {_date(key, SHORT_DATE, 'M/d/yyyy')}
+        {_date(key, YEAR_FIRST, 'yyyy/MM/dd')}
         when {_is(ADDRESS)} then {_permuted(key, 'address', f"(({part(0)} * 256 + {part(1)}) * 256 + {part(2)}) * 256 + {part(3)}",
                                             (65536, 65536), "concat_ws('.', n div 16777216, n div 65536 % 256, n div 256 % 256, n % 256)")}
         when {_is(SOCIAL)} then {_in_layout(_permuted(key, 'social', social, (898 * 99, 9999), new_social))}
         when {_is(PHONE)} then {_in_layout(_permuted(key, 'phone', phone, (640000, 10000), new_phone), f"(length({digits}) - 10)")}
-        when {_is(CARD)} then concat({new_card}, substr(x, length({card}) + 1))
+        when {_is(ABROAD)} then if(length({digits}) between 8 and 15, {abroad}, x)
+        when {_is(ACCOUNT)} then if({checked}, {spaced}, x)
+        when {_is(CARD)} then concat(if({late}, left(x, 5), ''), {new_card}, substr(x, length({card}) + if({late}, 6, 1)))
         when {_is(ACCESS_KEY)} then concat(left(x, 4), {_spelled(key, 'substr(x, 5)')})
         when {_is(SECRET)} then concat(left(x, length(x) - length({secret})), {_spelled(key, secret)})
         else {_spelled(key, 'x')} end"""

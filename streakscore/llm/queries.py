@@ -67,8 +67,11 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal numbers, dates, names in addresses and keys replaced by pseudonyms."""
-    return pseudonymise(table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "change this key"))
+    """Every document with personal numbers, dates, names in addresses and keys replaced by pseudonyms.
+
+    The secret key is read from PSEUDONYM_KEY, without which the job stops.
+    """
+    return pseudonymise(table(spark, folder, "documents"), os.environ["PSEUDONYM_KEY"])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
