@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from streakscore.llm.tables import saved
 
 WINDOW, LITERALS = 6, 3
+# Items of so few words are everyday phrases, and only count where they are a whole sentence or line.
+PHRASE = 3
 UNITS = "km|cm|mm|kg|mg|ml|kwh|mph|hours?|minutes?|seconds?|days?|weeks?|years?|miles?|feet|dollars?|euros?|percent|%|€|\\$|m|g|l|s|h"
 WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+(?: ?(?i:{UNITS})(?![\p{{L}}\p{{N}}]))?|[\p{{L}}\p{{M}}]++[.!?]?"
 
@@ -53,14 +55,15 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     An item's first word may look like a name inside a document, so its first window has a key for that, too.
     `first` is the word that must then be the same.
     """
-    words = benchmark.where("item_id is not null").select("item_id", _words("text").alias("own")).where("size(own) > 0")
-    named = words.select("item_id", "own", _plain("own").alias("plain"), _template("own").alias("template"), F.expr(f"least(size(own), {WINDOW})").alias("length"))
+    words = benchmark.where("item_id is not null").select("item_id", _words("text").alias("own")).where("size(own) > 0").distinct()
+    named = words.select("item_id", F.xxhash64("own").alias("wording"), "own", _plain("own").alias("plain"), _template("own").alias("template"), F.expr(f"least(size(own), {WINDOW})").alias("length"))
     inside = named.where("get(template, 0) >= 'a' and get(own, 0) <> lower(get(own, 0)) and get(own, 0) <> upper(get(own, 0))").withColumn(
         "template", F.expr("concat(array('@'), slice(template, 2, size(template)))")
     )
     keys = lambda items, last: items.select("*", F.posexplode(F.expr(f"slice({_keys('length')}, 1, {last})")).alias("number", "window"))
     return keys(named, "size(own)").union(keys(inside, "1")).select(
         "item_id",
+        "wording",
         "length",
         (F.col("number") + 1).alias("item_at"),
         F.size("own").alias("item_words"),
@@ -70,16 +73,28 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _whole_phrases(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Sentences and lines of PHRASE words or fewer that are an item: doc_id, length, window and doc_own, the words."""
+    cuts = ", ".join(f"split(text, '{cut}')" for cut in (r"(?<=[.!?])\\s+|\\n", r"\\n"))
+    pieces = docs.select("doc_id", F.explode(F.expr(f"array_distinct(filter(concat({cuts}), p -> length(p) > 0))")).alias("text"))
+    words = pieces.select("doc_id", _words("text").alias("own")).where(f"size(own) between 1 and {PHRASE}")
+    keyed = words.select("doc_id", "own", _plain("own").alias("plain"), _template("own").alias("template"), F.size("own").alias("length"))
+    windows = keyed.select("doc_id", "length", F.expr(f"{_keys('length')}[0]").alias("window"), F.col("own").alias("doc_own"))
+    return windows.join(items.select("length", "window").distinct(), ["length", "window"], "left_semi").select("doc_id", "length", "window", "doc_own")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """Pairs (doc_id, item_id) where a document holds a benchmark item, with its covered share and `exact`.
 
     docs has doc_id (unique, not null) and text, benchmark has item_id and text; other columns are ignored,
-    and null texts match nothing.  Any shared run of WINDOW words is seen, and an item with fewer words where it
-    is there as a whole.  A pair counts when such windows cover at least `least` of the item's words
+    and null texts match nothing.  Any shared run of WINDOW words is seen, an item with fewer words where it
+    is there as a whole, and one of PHRASE words or fewer where it is a sentence or line of its own.  An item_id with several
+    texts is found where any of them is.  A pair counts when such windows cover at least `least` of the item's words
     and its placeholders are filled consistently; exact says that all of them hold the item's own values.
     """
     items = saved(_benchmark_windows(benchmark))
-    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    every_length = sorted(r.length for r in items.select("length").distinct().collect())
+    lengths = [n for n in every_length if n > PHRASE]
     words = docs.select("doc_id", _words("text").alias("own"))
     named = words.select("doc_id", "own", _plain("own").alias("plain"), _template("own").alias("template"))
     by_length = F.expr(f"array({', '.join(f'named_struct("length", {n}, "keys", {_keys(str(n))})' for n in lengths or [WINDOW])})")
@@ -90,30 +105,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     cut = F.expr(
         "transform(met, m -> named_struct('length', m.length, 'window', m.window, 'own', slice(own, m.number + 1, m.length)))"
     )
-    pairs = (
-        own.select("doc_id", F.explode(cut).alias("m"))
-        .select("doc_id", "m.length", "m.window", F.col("m.own").alias("doc_own"))
-        .join(items, ["length", "window"])
-        .where("first is null or first = rtrim('.!?', lower(doc_own[0]))")
-    )
+    shared = own.select("doc_id", F.explode(cut).alias("m")).select("doc_id", "m.length", "m.window", F.col("m.own").alias("doc_own"))
+    if every_length != lengths:
+        shared = shared.union(_whole_phrases(docs, items))
+    pairs = shared.join(items, ["length", "window"]).where("first is null or first = rtrim('.!?', lower(doc_own[0]))")
     slots = pairs.select(
-        "doc_id", "item_id", "item_words", "item_at", "length", F.explode(F.arrays_zip("item_own", "doc_own")).alias("slot")
+        "doc_id", "item_id", "wording", "item_words", "item_at", "length", F.explode(F.arrays_zip("item_own", "doc_own")).alias("slot")
     ).select(
-        "doc_id", "item_id", "item_words", "item_at", "length",
+        "doc_id", "item_id", "wording", "item_words", "item_at", "length",
         F.expr("rtrim('.!?', lower(slot.item_own))").alias("old"), F.expr("rtrim('.!?', lower(slot.doc_own))").alias("new"),
     )
-    values = slots.groupBy("doc_id", "item_id", "old").agg(F.min("new").alias("new"), F.max("new").alias("also"))
-    filled = values.groupBy("doc_id", "item_id").agg(
+    values = slots.groupBy("doc_id", "item_id", "wording", "old").agg(F.min("new").alias("new"), F.max("new").alias("also"))
+    filled = values.groupBy("doc_id", "item_id", "wording").agg(
         F.expr("avg(if(new <> also, 0, 1)) filter (where old <> new or old <> also)").alias("steady"),
         F.bool_and(F.expr("old = new and old = also")).alias("exact"),
     )
-    covered = slots.groupBy("doc_id", "item_id", "item_words", "length").agg(F.collect_set("item_at").alias("starts")).select(
+    covered = slots.groupBy("doc_id", "item_id", "wording", "item_words", "length").agg(F.collect_set("item_at").alias("starts")).select(
         "doc_id",
         "item_id",
+        "wording",
         (
             F.size(F.array_distinct(F.flatten(F.expr("transform(starts, s -> sequence(s, s + length - 1))")))) / F.col("item_words")
         ).alias("covered"),
     )
-    return covered.where(F.col("covered") >= least).join(filled.where("coalesce(steady, 1) >= 0.75"), ["doc_id", "item_id"]).select(
-        "doc_id", "item_id", "covered", "exact"
-    )
+    found = covered.where(F.col("covered") >= least).join(filled.where("coalesce(steady, 1) >= 0.75"), ["doc_id", "item_id", "wording"])
+    return found.groupBy("doc_id", "item_id").agg(F.max(F.struct("covered", "exact")).alias("best")).select("doc_id", "item_id", "best.*")

@@ -39,3 +39,17 @@ def test_items_of_numbers(spark):
     texts = ["What is 48 + 27 - 13 + 5? " + REST, "so What is 48 + 27 - 13 + 5? " + REST, "What is 48 + 27 - 13 + 6? " + REST]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.exact) for r in find_leaks(docs, benchmark).collect()} == {(0, True), (1, True)}
+
+
+def test_phrases_count_only_on_their_own(spark):
+    benchmark = spark.createDataFrame([(1, "Why?"), (2, "12"), (3, "Who won it?")], "item_id long, text string")
+    texts = ["That is why it rained for 12 days. Who won it all?", "It rained. Why? Nobody knows.", "Page\n12\nwent on", "I asked: who\nWho won it?", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(1, 1, 1.0, True), (2, 2, 1.0, True), (3, 3, 1.0, True)}
+
+
+def test_repeated_item_ids(spark):
+    benchmark = spark.createDataFrame([(1, QUESTION), (1, QUESTION), (1, "What is the capital of France?"), (1, REST * 9)], "item_id long, text string")
+    texts = ["so " + QUESTION, "What is the capital of France? It is Paris.", OTHER, "Nothing of this kind is in here at all."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(0, 1, 1.0, True), (1, 1, 1.0, True), (2, 1, 1.0, False)}
