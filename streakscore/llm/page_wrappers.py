@@ -37,18 +37,28 @@ OUTSIDE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 LAYOUT = frozenset("no not non without has have with hide".split())
+PARTS = frozenset(
+    "area bar block body bottom box column container entry form group inner item items left links list primary respond right secondary "
+    "section slot thread top unit widget widgets wrap wrapper".split()
+)
+PROSE = frozenset("p li td dd blockquote figcaption h1 h2 h3 h4 h5 h6".split())
 WHOLE = frozenset("html body main article".split())
 MAIN = frozenset("article main articlebody".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-MOST_DEPTH, LONGEST_UNIT, HELD_HOSTS, SURE_PAGES = 60, 4, 20_000, 5
+# Browsers, too, end the nesting of elements at a few hundred.
+MOST_DEPTH, LONGEST_UNIT, HELD_HOSTS = 400, 4, 20_000
+# A text is fixed on a host only if this many pages have its place.
+SURE_PAGES = 5
+# Pages that are aligned before elements that only one of them has are dropped, and partitions merged by one task.
+GROUP_PAGES, GROUP_PARTITIONS = 256, 64
 
 # A node is [signature, optional, repeated, pages, characters, characters in links, text's checksum or -1, texts, children,
-# votes: pages with that checksum less those with others].
-SIGN, OPTIONAL, REPEATED, PAGES, CHARS, LINKED, CHECK, TEXTS, CHILDREN, VOTES = range(10)
+# votes: pages with that checksum less those with others, checksum of the one page that has this text or -1 if several do].
+SIGN, OPTIONAL, REPEATED, PAGES, CHARS, LINKED, CHECK, TEXTS, CHILDREN, VOTES, WITNESS = range(11)
 
 
 def _node(sign: str) -> list:
-    return [sign, False, False, 1, 0, 0, 0, [], [], 1]
+    return [sign, False, False, 1, 0, 0, 0, [], [], 1, 0]
 
 
 def _marks(attributes: str) -> list[str]:
@@ -58,10 +68,14 @@ def _marks(attributes: str) -> list[str]:
 
 
 def _is_listed(marks: list[str]) -> bool:
-    """Whether a whole name or its last part is in OUTSIDE_WORDS; `no-sidebar` and `has-sidebar` tell of a layout."""
+    """Whether a name ends in one of OUTSIDE_WORDS or is one with a part or place of it, like `comment-list` and `sidebar-left`.
+
+    `no-sidebar` and `has-sidebar` tell of a layout.
+    """
     for mark in marks:
+        first, *after = mark.split("-")
         *before, last = mark.split("-")
-        if last in OUTSIDE_WORDS and LAYOUT.isdisjoint(before):
+        if last in OUTSIDE_WORDS and LAYOUT.isdisjoint(before) or first in OUTSIDE_WORDS and PARTS.issuperset(after):
             return True
     return False
 
@@ -147,19 +161,22 @@ def parse(page: str) -> tuple[list, list[str]]:
     return root, texts
 
 
-def _merge(a: list, b: list, pages: int) -> None:
+def _merge(a: list, b: list, pages: bool) -> None:
+    """Take b into a: the same element of other pages, or with pages false another one of the same page."""
     a[OPTIONAL] |= b[OPTIONAL]
     a[REPEATED] |= b[REPEATED]
-    a[PAGES] += pages
+    a[PAGES] += b[PAGES] if pages else 0
     a[CHARS] += b[CHARS]
     a[LINKED] += b[LINKED]
     if a[CHECK] == b[CHECK]:
         a[VOTES] += b[VOTES] if pages else 0
+        a[WITNESS] = a[WITNESS] if a[WITNESS] == b[WITNESS] else -1
     elif not pages:
         a[CHECK] = -1
     else:
         more = a[VOTES] - b[VOTES]
-        a[CHECK], a[VOTES] = (a[CHECK] if more > 0 else b[CHECK] if more < 0 else -1), abs(more)
+        a[CHECK], a[WITNESS] = (a[CHECK], a[WITNESS]) if more > 0 else (b[CHECK], b[WITNESS]) if more < 0 else (-1, -1)
+        a[VOTES] = abs(more)
     a[TEXTS] = a[TEXTS] + b[TEXTS]
     a[CHILDREN] = align(a[CHILDREN], b[CHILDREN], pages)
 
@@ -174,7 +191,7 @@ def _fold(node: list) -> None:
             kept.append(child)
             if len(kept) >= 2 * unit and all(kept[-i][SIGN] == kept[-i - unit][SIGN] for i in range(1, unit + 1)):
                 for old, new in zip(kept[-2 * unit : -unit], kept[-unit:], strict=True):
-                    _merge(old, new, 0)
+                    _merge(old, new, False)
                     old[REPEATED] = True
                 del kept[-unit:]
         node[CHILDREN] = kept
@@ -191,7 +208,7 @@ def _matched(a: list, b: list) -> list[tuple[list | None, list | None]]:
     return out
 
 
-def align(a: list, b: list, pages: int) -> list:
+def align(a: list, b: list, pages: bool) -> list:
     """One stream that covers both; elements that one of them lacks become optional."""
     out = []
     for x, y in _matched(a, b):
@@ -203,8 +220,39 @@ def align(a: list, b: list, pages: int) -> list:
     return out
 
 
-def _bare(node: list) -> list:
-    return [*node[:TEXTS], [], [_bare(x) for x in node[CHILDREN]], node[VOTES]]
+def _bare(node: list, page: int) -> list:
+    return [*node[:TEXTS], [], [_bare(x, page) for x in node[CHILDREN]], node[VOTES], page]
+
+
+def _drop_single(node: list) -> None:
+    node[CHILDREN] = [x for x in node[CHILDREN] if x[PAGES] > 1]
+    for child in node[CHILDREN]:
+        _drop_single(child)
+
+
+def add_wrapper(sums: list, wrapper: list) -> None:
+    """Align a page or wrapper with sums, a list of at most two: the wrapper of the open group of pages, and that of the full ones.
+
+    What only one page of a full group has is dropped, so elements named after their article do not add up.
+    """
+    if not sums or sums[0] is None:
+        sums[:1] = [wrapper]
+    else:
+        _merge(sums[0], wrapper, True)
+    if sums[0][PAGES] >= GROUP_PAGES:
+        _drop_single(sums[0])
+        if len(sums) > 1:
+            _merge(sums[1], sums[0], True)
+        else:
+            sums.append(sums[0])
+        sums[0] = None
+
+
+def whole_wrapper(sums: list) -> list:
+    first, *other = (x for x in sums if x)
+    for x in other:
+        _merge(first, x, True)
+    return first
 
 
 def _is_main(node: list) -> bool:
@@ -216,70 +264,77 @@ def _mains(node: list) -> int:
     return 1 if _is_main(node) else sum(map(_mains, node[CHILDREN]))
 
 
-def _is_outside(node: list, mains: int) -> bool:
-    """Whether a node is a menu, notice or the like, on a page with so many article elements.
-
-    The page itself, an article element and what holds all of them are not, whatever their classes say.
-    """
-    name, *marks = node[SIGN].split()
-    if name in OUTSIDE:
-        return True
-    return name not in WHOLE and _is_listed(marks) and not (mains and _mains(node) == mains)
+def _has_title(node: list) -> bool:
+    return node[SIGN].split(" ")[0] == "h1" or any(map(_has_title, node[CHILDREN]))
 
 
 def main_texts(page: list, wrapper: list | None) -> list[int]:
     """Numbers of the page's texts that belong to its article.
 
-    Elements that by name or class are menus, notices and the like never do.  The wrapper rules out texts that are fixed
-    on the host and lists of links, inside and outside article elements alike.  Texts outside them that too few
-    pages have to tell are left out if the article elements hold more.  A page on which nothing differs from the host's
-    others keeps its article elements.
+    Elements that by name or class are menus, notices and the like never do, unless they hold all article elements, or
+    on a page without any, its title and most of its text.  The wrapper rules out texts that different pages of the host
+    share.  Outside article elements, lists of links are left out, and what remains there counts only if it is longer than
+    the article elements.  A page on which nothing differs from the host's others keeps its article elements.
     """
-    chosen: list[int] = []
-    unsure: list[int] = []
     inside: list[int] = []
-    sizes = [0, 0]
+    chosen: dict[bool, list[int]] = {True: [], False: []}
+    sizes = {True: 0, False: 0}
+    held: dict[int, tuple[int, int]] = {}
     mains = _mains(page)
 
-    def walk(node: list, model: list | None, main: bool) -> None:
+    def measure(node: list) -> tuple[int, int]:
+        """Characters of a whole element, and those in links."""
+        chars, linked = node[CHARS], node[LINKED]
+        for child in node[CHILDREN]:
+            more = measure(child)
+            chars, linked = chars + more[0], linked + more[1]
+        held[id(node)] = chars, linked
+        return chars, linked
+
+    def is_outside(node: list) -> bool:
+        name, *marks = node[SIGN].split()
+        if name in OUTSIDE or name in WHOLE or not _is_listed(marks):
+            return name in OUTSIDE
+        return _mains(node) < mains if mains else 2 * held[id(node)][0] < held[id(page)][0] or not _has_title(node)
+
+    def is_link_list(node: list, seen: list, around: list) -> bool:
+        chars, linked = held[id(around)]
+        return 2 * seen[LINKED] > seen[CHARS] and (node[SIGN].split(" ")[0] not in PROSE or 2 * linked > chars)
+
+    def walk(node: list, model: list | None, around: list, main: bool) -> None:
         if node[SIGN]:
-            if _is_outside(node, mains):
+            if is_outside(node):
                 return
             main = main or _is_main(node)
         seen = model or node
-        sure = seen[PAGES] >= SURE_PAGES
         if main:
             inside.extend(node[TEXTS])
-        fixed = sure and node[CHECK] == seen[CHECK] != -1 and 2 * seen[VOTES] >= seen[PAGES]
-        if not fixed and 2 * seen[LINKED] <= seen[CHARS]:
-            (chosen if main or sure else unsure).extend(node[TEXTS])
-            sizes[not main] += node[CHARS] if main or not sure else 0
+        shared = seen[PAGES] >= SURE_PAGES and seen[WITNESS] == -1 and 2 * seen[VOTES] >= seen[PAGES]
+        if not (shared and node[CHECK] == seen[CHECK] != -1) and (main or not is_link_list(node, seen, around)):
+            chosen[main].extend(node[TEXTS])
+            sizes[main] += node[CHARS]
         models = {id(x): y for x, y in _matched(node[CHILDREN], model[CHILDREN]) if x} if model else {}
         for child in node[CHILDREN]:
-            walk(child, models.get(id(child)), main)
+            walk(child, models.get(id(child)), node, main)
 
-    walk(page, wrapper, False)
-    if sizes[1] > sizes[0]:
-        chosen += unsure
-    return sorted(chosen or inside)
+    measure(page)
+    walk(page, wrapper, page, False)
+    return sorted(chosen[True] + chosen[False] if sizes[False] > sizes[True] else chosen[True] or inside)
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host of the partition."""
-    held: dict[str, list] = {}
+    held: dict[str | None, list] = {}
 
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(held), pa.string()), pa.array([json.dumps(x) for x in held.values()], pa.string())], ["host", "wrapper"]
+            [pa.array(list(held), pa.string()), pa.array([json.dumps(whole_wrapper(x)) for x in held.values()], pa.string())], ["host", "wrapper"]
         )
 
     for batch in batches:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            root = _bare(parse(page or "")[0])
-            if host in held:
-                _merge(held[host], root, 1)
-            else:
-                held[host] = root
+            root, texts = parse(page or "")
+            add_wrapper(held.setdefault(host, []), _bare(root, crc32("\n".join(texts).encode())))
         if len(held) > HELD_HOSTS:
             yield rows()
             held.clear()
@@ -287,10 +342,10 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _join_wrappers(group: pa.Table) -> pa.Table:
-    first, *others = (json.loads(x) for x in sorted(group.column("wrapper").to_pylist()))
-    for other in others:
-        _merge(first, other, other[PAGES])
-    return pa.table({"host": group.column("host")[:1], "wrapper": [json.dumps(first)]})
+    sums: list = []
+    for wrapper in sorted(group.column("wrapper").to_pylist()):
+        add_wrapper(sums, json.loads(wrapper))
+    return pa.table({"host": group.column("host")[:1], "wrapper": [json.dumps(whole_wrapper(sums))]})
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,12 +363,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url and text, the article's blocks joined by single spaces.
 
     pages has page_id, url and html; other columns are ignored.  A null, empty or broken page gives what text it
-    has, or an empty one.  Pages without a host share one wrapper.
+    has, or an empty one.  Pages without a host share one wrapper.  Repeated pages count as one when it comes to texts that
+    pages share.
     """
     host, _ = host_and_path()
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    partial = hosted.select("host", "html").mapInArrow(_infer, "host string, wrapper string").distinct()
-    wrappers = partial.groupBy("host").applyInArrow(_join_wrappers, "host string, wrapper string")
+    wrappers = hosted.select("host", "html").mapInArrow(_infer, "host string, wrapper string")
+    # A host's wrappers come from many partitions: some of them at a time first, then the few that are left.
+    some = F.floor(F.spark_partition_id() / GROUP_PARTITIONS).alias("some")
+    for keys in (["host", "some"], ["host"]):
+        wrappers = wrappers.select("*", some).groupBy(*keys).applyInArrow(_join_wrappers, "host string, wrapper string")
     return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(
         _extract, pages.select("page_id", "url").schema.add("text", "string")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from streakscore.llm.page_wrappers import align, extract_main_text, main_texts, parse
+import json
+
+from streakscore.llm.page_wrappers import _bare, add_wrapper, align, extract_main_text, main_texts, parse, whole_wrapper
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href=/a>A</a></li><li><a href=/b>B</a></li></ul></nav><!-- <p>no</p> --><div class="cookie-notice">We use cookies</div>
@@ -67,3 +69,40 @@ def test_alignment():
     assert [(x[0], x[1], x[2]) for x in merged] == [("h1", False, False), ("table", True, False), ("p", False, True)]
     assert merged[0][6] != -1 and merged[2][6] == -1
     assert [(x[0], x[2]) for x in streams[2][0][8]] == [("dt", True), ("dd", True)]
+
+
+def test_articles_keep_links_and_copies_their_titles(spark):
+    news = (
+        '<div class="teaser">Read {n} next</div><div class=date>May {n}</div><article><h1>Title {n}</h1><p>Words {n} of the story, which goes on</p>'
+        '<p><a href="/x">Source {n}</a></p><ul><li><a href="/y">Paper {n}</a></li></ul><p>By our team</p></article>'
+        '<div class="comment-list"><p>Nice {n}!</p></div><div class="sidebar-left"><p>Other {n}</p></div>'
+    )
+    # Three quarters of the host's pages are copies of one.
+    numbers = [7] * 30 + list(range(10, 20))
+    plain = news.replace("article>", "div>").replace('<div class="teaser">Read {n} next</div><div class=date>May {n}</div>', "")
+    rows = [(i, "http://a.com/x", news.replace("{n}", str(n))) for i, n in enumerate(numbers)]
+    rows += [(100 + i, "http://b.com/x", plain.replace("{n}", str(n))) for i, n in enumerate(numbers)]
+    rows += [(200, "http://c.com/x", news.replace("{n}", "5"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    text = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    story = "Title {n} Words {n} of the story, which goes on Source {n}{list}"
+    for i, n in enumerate(numbers):
+        assert text[i] == story.format(n=n, list=f" Paper {n}")
+        assert text[100 + i] == story.format(n=n, list="")
+    assert text[200] == story.format(n=5, list=" Paper 5 By our team")
+
+
+def test_layout_named_after_its_sidebar():
+    page, texts = parse("<div class='page sidebar-left'><h1>Title</h1><p>Many words of text</p></div><div class='sidebar-left'>Other</div>")
+    assert [texts[i] for i in main_texts(page, None)] == ["Title", "Many words of text"]
+
+
+def test_wrapper_stays_small():
+    sums, sizes = [], []
+    for n in range(4096):
+        name = "".join(chr(97 + int(x)) for x in str(n))
+        add_wrapper(sums, _bare(parse(f"<nav>Menu</nav><div id='{name}'><h1>T{n}</h1><p class='{name}'>Words</p></div><p>End</p>")[0], n))
+        if n in (1023, 4095):
+            sizes.append(len(json.dumps(sums)))
+    assert sizes[1] < sizes[0] + 100
+    assert [x[0] for x in whole_wrapper(sums)[8]] == ["nav", "p"]
