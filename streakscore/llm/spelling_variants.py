@@ -65,43 +65,45 @@ def near_words(words: DataFrame) -> DataFrame:
         "*", "if(backwards, reverse(word), word) as letters", "length(word) as size"
     )
     # A level takes so many letters at once that words of any length end after a few levels.
-    places = saved(
-        spelt.selectExpr("*", "explode(sequence(size div 2, size)) as at").selectExpr(
-            "word", "n", "backwards", "letters", "size", "at", "size - at as left", f"{_node('left(letters, at)')} as node"
-        )
+    steps = spelt.selectExpr("*", "explode(sequence(size div 2, size - 1)) as at").selectExpr(
+        "*", "size - at as left", f"{_node('left(letters, at)')} as node"
     )
-    steps = places.where("left > 0")
-    levels = steps.selectExpr("node", "left", f"{_ahead('at', 'left')} as rest", f"{_node('left(letters, at + (left & -left))')} as child")
+    # A node is the hash of its path, so an edge need not name the node that it leads to.
+    levels = steps.selectExpr("node", "left", f"{_ahead('at', 'left')} as rest")
     # The step that replaces a letter takes the letters of the next level along, so that few states leave their path.
-    edits = steps.selectExpr("*", "left - 1 as after").selectExpr(
-        "node", "left", "substring(letters, at + 1, 1) as letter", f"{_ahead('at + 1', 'after')} as rest",
-        f"{_node('left(letters, at + 1 + (after & -after))')} as child",
-    )
+    edits = steps.selectExpr("node", "left", "substring(letters, at + 1, 1) as letter", f"{_ahead('at + 1', 'left - 1')} as rest")
     levels, edits = (x.repartition("node", "left", "rest").distinct() for x in (levels, edits))
     levels = saved(levels)
     # A word read backwards may part from its path only after more than half of its letters; the others part forwards.
     own = steps.where("not backwards or at >= size - size div 2").selectExpr(
-        "word", "n", "letters", "node", "left", "left - 1 as after", "substring(letters, at + 1, 1) as own", f"{_ahead('at + 1', 'left - 1')} as rest"
+        "word", "n", "backwards", "letters", "node", "left", "left - 1 as after", "substring(letters, at + 1, 1) as own",
+        f"{_ahead('at + 1', 'left - 1')} as rest",
     )
-    state = ["word", "n", "letters", "after - (after & -after) as left", "child as node"]
+
+    def edited(letter: str) -> list[str]:
+        """States whose letters have `letter` in place of their own one."""
+        spelling = f"concat(left(letters, length(letters) - after - 1), {letter}, right(letters, after)) as letters"
+        return ["word", "n", "backwards", spelling, "after - (after & -after) as left"]
+
     # A replaced letter is looked for from the smaller word only, an inserted one from the longer word only.
-    replaced = own.join(edits, ["node", "left", "rest"]).where("letter > own").selectExpr(*state)
-    shorter = own.where("after > 0").drop("left").join(levels.withColumnRenamed("left", "after"), ["node", "after", "rest"]).selectExpr(*state)
-    last = own.where("after = 0").selectExpr("word", "n", "letters", "after as left", "node")
-    frontier, ended = saved(replaced.union(shorter).union(last)), []
+    replaced = own.join(edits, ["node", "left", "rest"]).where("letter > own").selectExpr(*edited("letter"))
+    shorter = own.where("after > 0").drop("left").join(levels.withColumnRenamed("left", "after"), ["node", "after", "rest"], "left_semi")
+    last = own.where("after = 0")
+    frontier, ended = saved(replaced.union(shorter.selectExpr(*edited("''"))).union(last.selectExpr(*edited("''")))), []
     longest = words.agg(F.max(F.length("word"))).first()[0] or 0
     for _ in range(((longest + 1) // 2).bit_length()):
         ended.append(frontier.where("left = 0"))
-        ahead = frontier.where("left > 0").withColumn("rest", F.expr(_ahead("length(letters) - left", "left")))
-        frontier = saved(
-            ahead.join(levels, ["node", "left", "rest"]).selectExpr("word", "n", "letters", "left - (left & -left) as left", "child as node")
+        ahead = frontier.where("left > 0").selectExpr(
+            "*", f"{_node('left(letters, length(letters) - left)')} as node", f"{_ahead('length(letters) - left', 'left')} as rest"
         )
+        moved = ahead.join(levels, ["node", "left", "rest"], "left_semi")
+        frontier = saved(moved.selectExpr("word", "n", "backwards", "letters", "left - (left & -left) as left"))
     found = frontier.where("left = 0")
     for part in ended:
         found = found.union(part)
-    ends = places.where("left = 0").selectExpr("node", "word as other", "n as other_n")
-    # Hashes only choose the candidates.
-    pairs = found.select("word", "n", "node").join(ends, "node").drop("node").where("levenshtein(word, other, 1) = 1").distinct()
+    # Hashes only choose the candidates; the whole spelling decides.
+    spellings = found.selectExpr("word", "n", "if(backwards, reverse(letters), letters) as other")
+    pairs = spellings.join(words.selectExpr("word as other", "n as other_n"), "other").select("word", "n", "other", "other_n").distinct()
     return pairs.union(pairs.select("other", "other_n", "word", "n"))
 
 
