@@ -38,8 +38,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokens_of(spark, table(spark, folder, "documents"))
 
 
-def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    path = shared_folder(spark)
+def tokens_of(spark: SparkSession, docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Documents written to token files in path, a new folder, and their places as read back from there."""
+    path = path or shared_folder(spark)
     write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     documents = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     # As a table of its own, its few rows show Spark how small it is, so the ids are not shuffled for the join.
