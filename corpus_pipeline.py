@@ -13,6 +13,8 @@ from streakscore.llm.tables import saved, table
 from streakscore.llm.template_leaks import find_leaks
 
 MOST_BITS = 6.5
+# Spark setting that names the new folder for the token files.
+TOKEN_FOLDER = "spark.corpus.tokenFolder"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of the corpus, and each document's place in them."""
-    return tokens_of(spark, docs)
+    """Token files of the corpus, and each document's place in them.
+
+    The files go to the folder that the setting TOKEN_FOLDER names, which must not exist yet, or where it is unset to a
+    new one under spark.checkpoint.dir.
+    """
+    return tokens_of(spark, docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -58,7 +64,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages applied to the folder's documents; the last stage's result."""
+    """All stages applied to the folder's documents; the last stage's result.
+
+    Documents without a letter, null and empty texts among them, go in the first stage; of repeated texts one stays.  An
+    empty table gives an empty result.
+    """
     docs = table(spark, folder, "documents")
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, folder))
