@@ -389,10 +389,16 @@ def attach_case_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_case_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Paper-mode examinees with each of their responses; a case without a
-    sheet keeps one row with NULL position and response."""
+    sheet keeps one row with NULL position and response.
+
+    Sheets are joined whole and taken apart afterwards.  Spark takes the arrays
+    of answers for much smaller than they are, so it is told not to broadcast
+    them."""
     ex = table(spark, folder, "examinees").where(F.col("mode") == "paper").select(CASE)
-    long, _ = paper_long(spark, folder)
-    return ex.join(long.select(CASE, POS, RESPONSE), CASE, "left")
+    basis, _ = paper_basis(spark, folder)
+    cases = ex.join(basis.select(CASE, "responses").hint("merge"), CASE, "left")
+    return cases.select(CASE, F.posexplode_outer("responses").alias("_at", RESPONSE)).select(
+        CASE, (F.col("_at") + 1).alias(POS), RESPONSE)
 
 
 def _registered_totals(spark: SparkSession, folder: str) -> DataFrame:

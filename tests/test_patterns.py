@@ -184,6 +184,15 @@ def test_span_with_lengths_per_case_matches_fixed_rules(spark, long):
     assert by_rules == fixed
 
 
+def test_sheets_are_taken_apart_after_the_join(spark, data_root):
+    from streakscore.plans import paper_reports
+
+    found = paper_reports.expand_case_responses(spark, f"{data_root}/sf0.001")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Join LeftOuter")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_transpose_cases_shows_the_two_lowest_clean_sheets(spark, data_root):
     import os
 
