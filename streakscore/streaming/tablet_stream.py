@@ -3,28 +3,25 @@
 The feed lands as Parquet files in a folder.  Two streaming queries read it:
 
 - **answers**: codes cleaned and checked against the catalogue (a
-  stream-static broadcast join), then a stateful aggregation per (case,
-  scale, item) whose state is the answer state of ``sources.tablet``: the
-  winning event and the ids of all events seen.  Update mode emits the full
-  state of every key a micro-batch touched; ``foreachBatch`` writes those rows
-  to ``changes/batch_id=N``, overwriting that one folder, so a batch replayed
-  after a failure replaces its own output instead of adding to it.  The
-  current-answer table is the latest change row per key (merge on read),
-  starting from the newest snapshot ``compact_answers`` wrote, so a read
-  costs the table's size plus the batches since, not the whole history.
+  stream-static broadcast join).  ``foreachBatch`` writes the events of a
+  micro-batch, re-sends collapsed, to ``changes/batch_id=N``, overwriting that
+  one folder, so a batch replayed after a failure replaces its own output
+  instead of adding to it.  The current-answer table is the fold of these
+  events (merge on read), starting from the newest snapshot
+  ``compact_answers`` wrote.
 - **quarantine**: rows with unknown codes, appended by the Parquet file sink,
   which commits exactly once through its own log.
 
 There is no watermark: answers may sync months after they were recorded and
-none may be dropped as late.  The state holds one row per key, which is the
-size of the current-answer table itself (use the RocksDB state store
-provider on a cluster).  Because the per-key fold is commutative, the final
-table does not depend on arrival order or on how rows fall into batches.
+none may be dropped as late.  Neither query keeps state in the executors'
+memory, so a batch costs in proportion to its own rows.  Because the per-key
+fold is commutative, the final table does not depend on arrival order or on
+how rows fall into batches.
 
 Both queries checkpoint under ``spark.checkpoint.dir``: stopping and
-restarting resumes from the committed offsets and state.
+restarting resumes from the committed offsets.
 
-``streaming_score_agreement`` runs a second stateful query keyed by (case,
+``streaming_score_agreement`` runs a stateful query keyed by (case,
 scale) whose state is the pair's set of distinct answer events, bounded by
 the scale's items and their corrections.  Each micro-batch emits the sets of
 the pairs it touched and writes their recomputed totals to
@@ -35,6 +32,8 @@ from the latest totals, one row per (case, scale).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,14 +67,20 @@ def feed_stream(spark: SparkSession, feed_folder: str, schema, glob: str = FEED_
 SNAPSHOTS = "_snapshots"
 
 
-def _latest_rows(log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def latest_totals_rows(log: DataFrame) -> DataFrame:
+    """The latest row per case and scale."""
     latest = F.max_by(F.struct(*[c for c in log.columns if c != "batch_id"]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("r")).select("r.*")
+    return log.groupBy(*TOTAL_KEYS).agg(latest.alias("r")).select("r.*")
+
+
+def all_events(log: DataFrame) -> DataFrame:
+    """Every event once, partitioned by case."""
+    return tablet.merge_events(tablet.by_case(log.drop("batch_id")))
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: tuple[str, ...],
+def read_folded(spark: SparkSession, log_path: str, fold: Callable[[DataFrame], DataFrame],
                 upto: int | None = None) -> DataFrame:
-    """The latest row per key of a log written as ``<log>/batch_id=N`` folders.
+    """The rows that ``fold`` leaves of a log written as ``<log>/batch_id=N`` folders.
 
     Starts from the newest snapshot written by ``compact_log`` and adds only
     the later batches, which Spark prunes by folder, so the read is bounded
@@ -91,11 +96,11 @@ def read_latest(spark: SparkSession, log_path: str, keys: tuple[str, ...],
         snapshot = spark.read.parquet(f"{log_path}/{SNAPSHOTS}/upto={base}").withColumn(
             "batch_id", F.lit(base).cast(log.schema["batch_id"].dataType))
         log = log.where(F.col("batch_id") > base).unionByName(snapshot)
-    return _latest_rows(log, keys)
+    return fold(log)
 
 
-def compact_log(spark: SparkSession, log_path: str, keys: tuple[str, ...]) -> int | None:
-    """Write the latest row per key up to the newest batch as a snapshot.
+def compact_log(spark: SparkSession, log_path: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write the rows that ``fold`` leaves up to the newest batch as a snapshot.
 
     The snapshot goes to ``<log>/_snapshots/upto=N`` (Spark's listing skips
     folders starting with ``_``, so plain reads of the log are unchanged).
@@ -109,24 +114,20 @@ def compact_log(spark: SparkSession, log_path: str, keys: tuple[str, ...]) -> in
     upto = max(batches)
     if upto in folder_values(spark, f"{log_path}/{SNAPSHOTS}", "upto"):
         return upto
-    latest = read_latest(spark, log_path, keys, upto=upto)
-    write_table(latest, f"{log_path}/{SNAPSHOTS}/upto={upto}")
+    folded = read_folded(spark, log_path, fold, upto=upto)
+    write_table(folded, f"{log_path}/{SNAPSHOTS}/upto={upto}")
     return upto
 
 
-def latest_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The latest state row per (case, scale, item) of a change log."""
-    return read_latest(spark, changes_path, tablet.KEY)
-
-
 def current_table(spark: SparkSession, out: str, with_n_items: bool = False) -> DataFrame:
     """The current-answer table kept by ``start_answer_stream`` under ``out``."""
-    return tablet.current_from_state(latest_changes(spark, f"{out}/changes"), with_n_items)
+    current = tablet.current_from_events(read_folded(spark, f"{out}/changes", all_events))
+    return current if with_n_items else current.drop("n_items")
 
 
 def compact_answers(spark: SparkSession, out: str) -> int | None:
     """Compact the answer change log under ``out`` (see ``compact_log``)."""
-    return compact_log(spark, f"{out}/changes", tablet.KEY)
+    return compact_log(spark, f"{out}/changes", all_events)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -142,10 +143,8 @@ def start_answer_stream(spark: SparkSession, events: DataFrame, catalog: Catalog
     ``on_batch(batch_id)``, if given, runs after each batch's changes are
     written.  Returns the two running queries.
     """
-    state = tablet.answer_state(tablet.known_events(events, catalog))
-
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out}/changes", batch_id)
+        _write_batch(tablet.distinct_events(tablet.by_case(batch)), f"{out}/changes", batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -154,7 +153,7 @@ def start_answer_stream(spark: SparkSession, events: DataFrame, catalog: Catalog
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=processing_time or "1 minute")
 
-    answers = trigger(state.writeStream.outputMode("update").foreachBatch(write_changes)
+    answers = trigger(tablet.known_events(events, catalog).writeStream.foreachBatch(write_changes)
                       .option("checkpointLocation", f"{out}/_checkpoints/answers")).start()
     rejected = trigger(tablet.unknown_events(events, catalog).writeStream.format("parquet")
                        .outputMode("append")
@@ -250,12 +249,12 @@ def run_totals_stream(spark: SparkSession, feed_folder: str, catalog_folder: str
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
     """The latest totals per (case, scale) of the totals log."""
-    return read_latest(spark, f"{out}/totals", TOTAL_KEYS)
+    return read_folded(spark, f"{out}/totals", latest_totals_rows)
 
 
 def compact_totals(spark: SparkSession, out: str) -> int | None:
     """Compact the totals log under ``out`` (see ``compact_log``)."""
-    return compact_log(spark, f"{out}/totals", TOTAL_KEYS)
+    return compact_log(spark, f"{out}/totals", latest_totals_rows)
 
 
 def agreement_from_totals(totals: DataFrame, examinees: DataFrame) -> DataFrame:

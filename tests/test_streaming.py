@@ -78,6 +78,14 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     assert quarantined == unknown
 
 
+def test_answer_stream_keeps_no_state_in_memory(spark, data_root, tmp_path):
+    source, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
+    tablet_stream.run_answer_stream(spark, source, source, out)
+    assert os.path.exists(f"{out}/_checkpoints/answers/commits")
+    assert not os.path.exists(f"{out}/_checkpoints/answers/state")
+    assert "array" not in spark.read.parquet(f"{out}/changes").schema.simpleString()
+
+
 def test_agreement_stream_matches_batch_totals(spark, data_root, tmp_path):
     """Totals kept by the stream over a feed landing in three parts, with a
     restart between parts, equal the totals computed from the whole table."""
