@@ -53,14 +53,15 @@ def upsert(events: DataFrame, catalog: Catalog, path: str, buckets: int = BUCKET
     versions = bucket_versions(spark, path)
     version = max((v for part in ("", "/_rejected", "/_current") for v in folder_values(spark, path + part, "version")), default=0) + 1
     write_table(tablet.unknown_events(events, catalog), f"{path}/_rejected/version={version}")
-    bucket = F.pmod(F.xxhash64(CASE), F.lit(buckets)).cast("int")
-    new = tablet.distinct_events(tablet.known_events(events, catalog)).withColumn("bucket", bucket)
-    touched = sorted(row.bucket for row in new.select("bucket").distinct().collect())
+    known = tablet.known_events(events, catalog).withColumn("bucket", F.pmod(F.xxhash64(CASE), F.lit(buckets)).cast("int"))
+    touched = sorted(row.bucket for row in known.select("bucket").distinct().collect())
     if touched:
         old = {b: v for b, v in versions.items() if b in set(touched)}
-        merged = tablet.merge_events(_events(spark, path, old).unionByName(new), "bucket") if old else new
-        # Rebalancing gathers a bucket's rows in few files and splits a bucket that is much larger than the others.
-        write_table(merged.hint("rebalance", "bucket"), f"{path}/version={version}", ["bucket"])
+        # Dealt by bucket, the events are collapsed and written where they are: one shuffle, and few files a bucket.
+        new = tablet.distinct_events(known.repartition("bucket"), "bucket")
+        if old:
+            new = tablet.merge_events(_events(spark, path, old).unionByName(new).repartition("bucket"), "bucket")
+        write_table(new, f"{path}/version={version}", ["bucket"])
     current = [(b, v) for b, v in {**versions, **dict.fromkeys(touched, version)}.items()]
     write_table(spark.createDataFrame(current, "bucket int, bucket_version int").coalesce(1), f"{path}/_current/version={version}")
     return touched

@@ -158,6 +158,25 @@ def test_many_events_of_one_answer_stay_small_rows(spark, tmp_path):
     assert (row.n_events, row.response_id, row.response) == (100_000, 99_999, 1)
 
 
+def test_new_answers_are_shuffled_once(spark, tmp_path, monkeypatch):
+    plans, write = {}, answer_table.write_table
+
+    def noted(df, path, *rest):
+        plans[path] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *rest)
+
+    monkeypatch.setattr(answer_table, "write_table", noted)
+    events = spark.createDataFrame(
+        [(1, 7, "AAA", "AAA01", 1, "S", "D", _t(1), _t(1))],
+        "response_id long, case_id long, scale string, item string, response int, site_code string, "
+        "device_id string, recorded_at timestamp, received_at timestamp")
+    path = str(tmp_path / "answers")
+    answer_table.upsert(events, _catalog(spark), path)
+    plan = plans[f"{path}/version=1"]
+    assert plan.count("Exchange hashpartitioning(bucket") == 1
+    assert plan.count("Exchange ") == 2 and plan.count("BroadcastExchange ") == 1
+
+
 def test_table_without_answers(spark, tmp_path):
     path = str(tmp_path / "answers")
     with pytest.raises(ValueError, match="no feed"):
