@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from streakscore.config import CASE, POS, RESPONSE, STRATUM, RuleLengths
 from streakscore.functions import percent, position_label
 from streakscore.operators.frequency import smallest_covering
+from streakscore.operators.profile import answer_text
 from streakscore.operators.runs import Keys, ordered, whole_case
 
 
@@ -92,12 +93,19 @@ def reversal_coverage(long: DataFrame, band_starts: DataFrame, rules: RuleLength
 def reversal_coverage_by_rules(long: DataFrame, keys: Keys = (CASE,),
                                by: Sequence[str] = (STRATUM,)) -> DataFrame:
     """As ``reversal_coverage``, with the start ``s`` and ``x`` given per row
-    (constant per key), so each scale can use its own chosen length."""
-    r, pos, s, x = F.col(RESPONSE), F.col(POS), F.col("s"), F.col("x")
-    per_case = long.groupBy(*keys, *by).agg(
-        F.max("s").alias("s"),
-        F.bool_or((r == 0) & (pos < s)).alias("need"),
-        F.bool_or((r == 0) & pos.between(s, s + x)).alias("near"))
+    (constant per key), so each scale can use its own chosen length.
+
+    ``long`` may also have one row per key, with all its answers in the array ``responses``."""
+    if "responses" in long.columns:
+        per_case = long.withColumn("_text", answer_text()).select(
+            *by, "s", F.expr("locate('0', left(_text, s - 1)) > 0").alias("need"),
+            F.expr("locate('0', substring(_text, s, x + 1)) > 0").alias("near"))
+    else:
+        r, pos, s, x = F.col(RESPONSE), F.col(POS), F.col("s"), F.col("x")
+        per_case = long.groupBy(*keys, *by).agg(
+            F.max("s").alias("s"),
+            F.bool_or((r == 0) & (pos < s)).alias("need"),
+            F.bool_or((r == 0) & pos.between(s, s + x)).alias("near"))
     has_s = F.max(F.col("s").isNotNull())
     per_band = per_case.groupBy(*by).agg(
         has_s.alias("_has_s"),
@@ -141,39 +149,22 @@ def administered_span(long: DataFrame, band_starts: DataFrame, rules: RuleLength
         (F.col("n") - (hi - lo + 1)).cast("int").alias("n_skipped"))
 
 
-def administered_span_by_rules(long: DataFrame, keys: Keys = (CASE,)) -> DataFrame:
+def administered_span_by_rules(answers: DataFrame, keys: Keys = (CASE,)) -> DataFrame:
     """As ``administered_span``, with the start and rule lengths given per row.
 
-    ``long`` has every position ``1..n`` of each key with ``s`` (the start
-    position), ``x`` and ``y`` constant per key, so each scale can use its own
-    chosen lengths.  Instead of fixed window frames, each position gets the
-    number of correct answers running forward from it and of misses running
-    back to it (a NULL cell or the other answer ends a run); ``lo`` needs
-    ``x + 1`` of the first, ``hi`` ``y + 1`` of the second.
+    ``answers`` has one row per key with all its answers in the array ``responses``, or a row for every position ``1..n`` of
+    each key.  ``s`` (the start position), ``x`` and ``y`` are constant per key, so each scale can use its own chosen lengths.
+    A run is found as a piece of the case's answers written as text, so a case needs no window.
     Columns: keys, ``s``, ``x``, ``y``, ``n``, ``lo``, ``hi``, ``n_skipped``.
     """
-    r, pos = F.col(RESPONSE), F.col(POS)
-    w = ordered(keys)
-    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    behind = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.count(F.lit(1)).over(whole_case(keys))
-    not_hit = F.when(~F.coalesce(r == 1, F.lit(False)), pos)
-    not_miss = F.when(~F.coalesce(r == 0, F.lit(False)), pos)
-    df = long.withColumns({
-        "_n": n,
-        "_hits_from": F.coalesce(F.min(not_hit).over(ahead), n + 1) - pos,
-        "_misses_to": pos - F.coalesce(F.max(not_miss).over(behind), F.lit(0)),
+    if "responses" not in answers.columns:
+        in_order = F.array_sort(F.collect_list(F.struct(POS, RESPONSE)))
+        answers = answers.groupBy(*keys).agg(*[F.max(c).alias(c) for c in "sxy"], in_order[RESPONSE].alias("responses"))
+    cases = answers.select(*keys, *[F.col(c).cast("int").alias(c) for c in "sxy"], F.size("responses").alias("n"), answer_text().alias("_text"))
+    upto = "reverse(left(_text, s + x))"
+    hits, misses = f"locate(repeat('1', x + 1), {upto})", "locate(repeat('0', y + 1), _text, greatest(s - y, 1))"
+    spans = cases.withColumns({
+        "lo": F.expr(f"if(s is null, null, if({hits} > 0, length({upto}) - {hits} + 1 - x, 1))"),
+        "hi": F.expr(f"if(s is null, null, if({misses} > 0, {misses} + y, n))"),
     })
-    s, x, y = F.col("s"), F.col("x"), F.col("y")
-    per_case = df.groupBy(*keys).agg(
-        F.max("s").alias("s"), F.max("x").alias("x"), F.max("y").alias("y"), F.max("_n").alias("n"),
-        F.max(F.when((F.col("_hits_from") >= x + 1) & (pos <= s), pos)).alias("_lo"),
-        F.min(F.when((F.col("_misses_to") >= y + 1) & (pos >= s), pos)).alias("_hi"))
-    has_s = F.col("s").isNotNull()
-    lo = F.when(has_s, F.coalesce("_lo", F.lit(1)))
-    hi = F.when(has_s, F.coalesce("_hi", F.col("n")))
-    return per_case.select(
-        *keys, F.col("s").cast("int").alias("s"), F.col("x").cast("int").alias("x"),
-        F.col("y").cast("int").alias("y"), F.col("n").cast("int").alias("n"),
-        lo.cast("int").alias("lo"), hi.cast("int").alias("hi"),
-        (F.col("n") - (hi - lo + 1)).cast("int").alias("n_skipped"))
+    return spans.select(*keys, "s", "x", "y", "n", "lo", "hi", F.expr("n - (hi - lo + 1)").alias("n_skipped"))

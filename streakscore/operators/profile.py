@@ -23,7 +23,7 @@ Columns of the profile (per case key):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakscore.config import AGE, ITEM, POS, RESPONSE, RuleLengths
@@ -37,14 +37,8 @@ def with_runs(long: DataFrame, keys: Keys, missing: str = "skip") -> DataFrame:
 
 
 def case_profile(long: DataFrame, keys: Keys, rules: RuleLengths = RuleLengths(),
-                 missing: str = "skip", raw_first: int = 1, run_ends: int = 0) -> DataFrame:
-    """All per-case start/stop measures in one aggregation (see module doc).
-
-    With ``run_ends``, adds ``hit_run_ends`` for run lengths up to it: element
-    ``k - 1`` is the last position of the highest run of at least ``k`` ones
-    (NULL where there is none), so a start item for any run length can be
-    read off per case without another pass over the responses.
-    """
+                 missing: str = "skip", raw_first: int = 1) -> DataFrame:
+    """All per-case start/stop measures in one aggregation (see module doc)."""
     x, y = rules.x, rules.y
     r, pos = F.col(RESPONSE), F.col(POS)
     hit, miss = r == 1, r == 0
@@ -66,9 +60,6 @@ def case_profile(long: DataFrame, keys: Keys, rules: RuleLengths = RuleLengths()
     ]
     if AGE in long.columns:
         aggs.insert(0, F.max(AGE).alias(AGE))
-    if run_ends:
-        ends = ", ".join(f"max(case when {RESPONSE} = 1 and run_pos >= {k} then {POS} end)" for k in range(1, run_ends + 1))
-        aggs.append(F.expr(f"array({ends})").alias("hit_run_ends"))
     prof = df.groupBy(*keys).agg(*aggs)
     prev_pos = F.when(F.col("last_hit_pos").isNotNull(),
                       F.coalesce("_below_top", "last_hit_pos"))
@@ -92,5 +83,35 @@ def case_profile(long: DataFrame, keys: Keys, rules: RuleLengths = RuleLengths()
         F.when(F.col("last_hit_pos") > prev_pos,
                F.col("last_hit_pos") - prev_pos - 1).cast("int").alias("gap_len"),
         "raw_total",
-        *(["hit_run_ends"] if run_ends else []),
     )
+
+
+# Two neighbouring answers that end a recovery run: a rise, or a pair that cannot be told from one.
+_RISE_OR_UNKNOWN = r"(?:01|0\.|\.\.|\.1)"
+_RECOVERY = rf"^(?:(?!{_RISE_OR_UNKNOWN}).)*0(1(?:(?!{_RISE_OR_UNKNOWN}).)*)"
+
+
+def answer_text(responses: str = "responses") -> Column:
+    """An array of answers as text, one character each: ``0``, ``1``, ``.`` for a missing one, ``x`` for any other code."""
+    code = lambda r: F.when(r.isNull(), ".").when(r.isin(0, 1), r.cast("string")).otherwise("x")
+    return F.array_join(F.transform(responses, code), "")
+
+
+def with_run_measures(cases: DataFrame, run_ends: int) -> DataFrame:
+    """Adds ``recovery_len``, ``gap_len`` and ``hit_run_ends`` to cases whose answers are the array ``responses``.
+
+    The first two are those of ``case_profile``.  Element ``k - 1`` of ``hit_run_ends`` is the last position of the highest run of
+    at least ``k`` ones (missing cells skipped, NULL if there is none), for ``k`` up to ``run_ends``, so a start item for any
+    run length can be read off.  Every row is measured on its own, without a window or a shuffle.
+    """
+    texts = cases.withColumn("_text", answer_text()).withColumns({
+        "_down": F.reverse("_text"), "_known_down": F.reverse(F.replace("_text", F.lit("."), F.lit(""))),
+        "_at": F.expr("filter(sequence(1, size(responses)), p -> responses[p - 1] is not null)"),
+        "_recovery": F.regexp_extract(F.concat(F.lit("1"), "_text"), _RECOVERY, 1)})
+    ends = ", ".join(f"get(_at, nullif(length(_known_down) - locate('{'1' * k}', _known_down), length(_known_down)))" for k in range(1, run_ends + 1))
+    below = "locate('1', _down, locate('1', _down) + 1)"
+    return texts.withColumns({
+        "recovery_len": F.expr("nullif(length(_recovery) - length(replace(_recovery, '1', '')), 0)"),
+        "gap_len": F.expr(f"if({below} > 0, {below} - locate('1', _down) - 1, null)"),
+        "hit_run_ends": F.expr(f"array({ends})"),
+    }).drop("_text", "_down", "_known_down", "_at", "_recovery")

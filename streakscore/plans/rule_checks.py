@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, STRATUM, AnalysisConfig
 from streakscore.functions import age_stratum
 from streakscore.operators import alike_sheets, calibration, design, item_checks, norms, replay, rule_stability
-from streakscore.operators.profile import case_profile
+from streakscore.operators.profile import with_run_measures
 from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.plans.scale_reports import case_answers, source_answers
 from streakscore.session import materialize
@@ -110,13 +110,10 @@ def banded_answers(spark: SparkSession, folder: str, cat: Catalog, config: Analy
     return materialize(answers.select(CASE, "scale", "site_code", STRATUM, "responses"))
 
 
-def run_profile(answers: DataFrame, cat: Catalog, config: AnalysisConfig) -> DataFrame:
+def run_profile(answers: DataFrame, cat: Catalog) -> DataFrame:
     """Per case and scale: recovery run, ceiling gap and the top of the highest run of every length, written once."""
-    keys = (CASE, "scale", "site_code", STRATUM)
-    long = answers.select(*keys, F.posexplode("responses").alias("_at", "response")).withColumns({POS: F.col("_at") + 1, ITEM: F.lit("")})
     longest = max((s.n for s in cat.scales.values()), default=1)
-    profile = case_profile(long, keys, config.rules, run_ends=longest)
-    return materialize(profile.select(*keys, "recovery_len", "gap_len", "hit_run_ends"))
+    return materialize(with_run_measures(answers, longest).drop("responses"))
 
 
 def site_holdout_agreement(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
@@ -124,14 +121,14 @@ def site_holdout_agreement(spark: SparkSession, folder: str, config: AnalysisCon
     """The start and stop rules on cases that had no part in choosing them: each site under the rules of all others."""
     cat = read_catalog(spark, folder)
     answers = banded_answers(spark, folder, cat, config, scales)
-    return rule_stability.site_holdout(run_profile(answers, cat, config), replay.complete_sheets(answers), config.coverage_pct, config.start_pct)
+    return rule_stability.site_holdout(run_profile(answers, cat), replay.complete_sheets(answers), config.coverage_pct, config.start_pct)
 
 
 def rule_length_uncertainty(spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG,
                             scales: Sequence[str] | None = None) -> DataFrame:
     """The run lengths and start items of every scale, and how far they could differ in another sample of the same size."""
     cat = read_catalog(spark, folder)
-    profile = run_profile(banded_answers(spark, folder, cat, config, scales), cat, config)
+    profile = run_profile(banded_answers(spark, folder, cat, config, scales), cat)
     lengths = F.broadcast(design.choose_rule_lengths(profile, config.coverage_pct, by=["scale"]).select("scale", "x", "y"))
     starts = profile.join(lengths, "scale").withColumn("start_pos", rule_stability.start_at("x"))
     chosen = design.stratum_start_items(starts, config.start_pct, by=["scale", STRATUM]).join(lengths, "scale")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from streakscore.config import AGE, CASE, DEFAULT_CONFIG, ITEM, POS, RESPONSE, STRATUM, AnalysisConfig
 from streakscore.functions import age_stratum, percent
 from streakscore.operators import design, scoring
-from streakscore.operators.profile import case_profile
+from streakscore.operators.profile import with_run_measures
 from streakscore.plans import tablet_reports
 from streakscore.plans.inputs import PAPER_SCALE, paper_sheets, table
 from streakscore.plans.inputs import catalog as read_catalog
@@ -101,17 +101,17 @@ def _longest(cat: Catalog) -> int:
     return max((s.n for s in cat.scales.values()), default=1)
 
 
-def _chosen_rules(unified: DataFrame, longest: int,
+def _chosen_rules(answers: DataFrame, longest: int,
                   config: AnalysisConfig) -> tuple[DataFrame, DataFrame]:
     """Per scale the chosen run lengths, and per (scale, band) the start item.
 
-    ``longest`` is the item count of the longest scale.
+    ``answers`` has the rows of ``case_answers``; ``longest`` is the item count of the longest scale.
 
     The per-case profile (one row per case and scale) feeds both the choice
     of x and the start items that use it, so it is computed once.  Both
     results are bounded by the catalogue's scales times the bands.
     """
-    profile = materialize(case_profile(unified, SCALE_KEYS, config.rules, run_ends=longest))
+    profile = materialize(with_run_measures(answers.select(*SCALE_KEYS, AGE, "responses"), longest).drop("responses"))
     lengths = design.choose_rule_lengths(profile, config.coverage_pct, by=["scale"])
     # One row per scale, bounded by the catalogue, so broadcasting it is safe.
     x = F.broadcast(lengths.select("scale", F.col("x").alias("_x")))
@@ -135,25 +135,24 @@ def rule_lengths_by_scale(spark: SparkSession, folder: str,
     ``scale, x, y, start_rule, stop_rule, stratum, start_pos, start_item``.
     """
     cat = read_catalog(spark, folder)
-    lengths, band_starts = _chosen_rules(unify_responses(spark, folder, cat), _longest(cat), config)
+    lengths, band_starts = _chosen_rules(case_answers(spark, folder, cat), _longest(cat), config)
     return (band_starts.join(F.broadcast(lengths), "scale", "left")
             .select("scale", "x", "y", "start_rule", "stop_rule", STRATUM, "start_pos", "start_item"))
 
 
-def _unified_with_rules(spark: SparkSession, folder: str,
+def _answers_with_rules(spark: SparkSession, folder: str,
                         config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The unified table with each row's band, band start ``s`` and the scale's
+    """The answers of every case and scale with its band, band start ``s`` and the scale's
     chosen ``x`` and ``y``.
 
-    The unified table is written once to the shared folder and read by both
-    the choice of rules and the rows they are attached to; the starts and
-    lengths (scales times bands rows) are broadcast, so the rows keep their
-    partitioning by case.
+    The answers, one row per case and scale, are written once to the shared
+    folder and read by both the choice of rules and the rows they are attached
+    to; the starts and lengths (scales times bands rows) are broadcast.
     """
     cat = read_catalog(spark, folder)
-    unified = materialize(unify_responses(spark, folder, cat))
-    lengths, band_starts = _chosen_rules(unified, _longest(cat), config)
-    banded = unified.withColumn(STRATUM, age_stratum(AGE, config.bands))
+    answers = materialize(case_answers(spark, folder, cat).select(*SCALE_KEYS, "source", AGE, "responses"))
+    lengths, band_starts = _chosen_rules(answers, _longest(cat), config)
+    banded = answers.withColumn(STRATUM, age_stratum(AGE, config.bands))
     starts = F.broadcast(band_starts.select(F.col("scale").alias("_s_scale"), F.col(STRATUM).alias("_s_band"),
                                             F.col("start_pos").alias("s")))
     rules = F.broadcast(lengths.select("scale", "x", "y"))
@@ -173,8 +172,8 @@ def administered_span_by_scale(spark: SparkSession, folder: str,
     outside ``lo..hi``.  A case whose band has no start gets NULL span columns.
     One row per (case, scale).
     """
-    long = _unified_with_rules(spark, folder, config)
-    spans = design.administered_span_by_rules(long, (CASE, "scale", "source", STRATUM))
+    answers = _answers_with_rules(spark, folder, config)
+    spans = design.administered_span_by_rules(answers, (CASE, "scale", "source", STRATUM))
     return spans.select(CASE, "scale", "source", STRATUM, "x", "y", F.col("s").alias("start_pos"),
                         F.col("n").alias("n_items"), "lo", "hi", "n_skipped")
 
@@ -187,8 +186,8 @@ def reversal_coverage_by_scale(spark: SparkSession, folder: str,
     (``n_caught``, ``x`` being the scale's chosen length), and the percent
     caught (half-even, 4 places).  Bands without a start get NULLs.
     """
-    long = _unified_with_rules(spark, folder, config)
-    cover = design.reversal_coverage_by_rules(long, (CASE,), ("scale", STRATUM))
+    answers = _answers_with_rules(spark, folder, config)
+    cover = design.reversal_coverage_by_rules(answers, (CASE,), ("scale", STRATUM))
     return cover.select("scale", STRATUM, "n_need", "n_caught", "pct")
 
 

@@ -19,7 +19,7 @@ from streakscore.testing.patterns import long_from_patterns
 from streakscore.config import RuleLengths
 from streakscore.operators import design, scoring
 from streakscore.operators.frequency import frequency_table
-from streakscore.operators.profile import case_profile
+from streakscore.operators.profile import case_profile, with_run_measures
 
 PATTERNS = {
     "A": "11011110010100111101",
@@ -184,6 +184,24 @@ def test_span_with_lengths_per_case_matches_fixed_rules(spark, long):
     assert by_rules == fixed
 
 
+def test_run_measures_of_whole_cases_match_the_long_profile(spark):
+    """Made-up random cases with many missing cells, measured from one row each."""
+    import random
+
+    pick = random.Random(3)
+    cases = {f"c{i}": "".join(pick.choices("0011111.", k=pick.choice((1, 2, 9, 20)))) for i in range(400)}
+    arrays = [(k, [None if c == "." else int(c) for c in v]) for k, v in cases.items()]
+    measured = with_run_measures(spark.createDataFrame(arrays, "case_id string, responses array<int>"), 21)
+    plan = measured._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+    got = {r.case_id: r for r in measured.collect()}
+    long = long_from_patterns(spark, cases)
+    for x in (1, 3, 6):
+        for r in case_profile(long, ["case_id"], RuleLengths(x=x)).collect():
+            row = got[r.case_id]
+            assert (row.recovery_len, row.gap_len, row.hit_run_ends[x - 1]) == (r.recovery_len, r.gap_len, r.start_end), cases[r.case_id]
+
+
 def test_sheets_are_taken_apart_after_the_join(spark, data_root):
     from streakscore.plans import paper_reports
 
