@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from streakscore.operators import calibration, item_checks, replay
+from streakscore.plans import rule_checks
 
 
 def replay_by_hand(cells, s, start_rule, stop_rule):
@@ -56,6 +58,17 @@ def made_up_tests():
     return [*rows, (900, "A", "single", [1, 0] * 6)]
 
 
+def test_run_profile_measures_each_case_alone(spark, made_up_tests, monkeypatch):
+    """No window or shuffle, so a task's memory does not grow with the cases."""
+    monkeypatch.setattr(rule_checks, "materialize", lambda df: df)
+    frame = spark.createDataFrame(made_up_tests, "case_id long, scale string, stratum string, responses array<int>")
+    items = SimpleNamespace(scales={"A": SimpleNamespace(n=12), "B": SimpleNamespace(n=5)})
+    profile = rule_checks.run_profile(frame, items)
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan and "Sort" not in plan
+    assert profile.count() == len(made_up_tests)
+
+
 def test_replay_equals_giving_items_one_by_one(spark, made_up_tests):
     frame = spark.createDataFrame(made_up_tests, "case_id long, scale string, stratum string, responses array<int>")
     got = replay.replay_rule_lengths(replay.complete_sheets(frame), (2, 3, 5, 8)).collect()
