@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from streakscore.llm.words import run_hashes, text_slices
 
 NONE = np.iinfo(np.int32).max
-KNOWN_PARTS = 1_500_000
+# These three bound what a Python worker holds beside its model and its batches.
+KNOWN_PARTS = 500_000
+BYTES_AT_ONCE = 1 << 19
+IDS_AT_ONCE = 1 << 19
 PART_BASE = 0xA0761D6478BD642F
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-IDS_AT_ONCE = 1 << 22
 
 
 def _one_each(error: UnicodeError) -> tuple[str, int]:
@@ -167,7 +169,10 @@ class PieceModel:
         )
         if len(self.known) > KNOWN_PARTS:
             self._forget()
-        new = ~np.isin(different, self.known, assume_unique=True)
+        place = np.searchsorted(self.known, different)
+        new = np.ones(len(different), bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != different[inside]
         if new.any():
             raw, picked = data.tobytes(), where[new]
             self._learn(different[new], [raw[a:b] for a, b in zip(starts[picked].tolist(), ends[picked].tolist(), strict=True)])
@@ -201,22 +206,25 @@ def _model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
-    """Per document: doc_id and ids, the token ids of its whole text as the model's own library gives them.
-
-    No begin or end ids are added.  A null or empty text has no ids.  Columns of docs other than doc_id and text are
-    ignored.  The model file must lie at model_path on every executor.
-    """
-
+def _encode(model_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch):
+            for lo, hi, data, offsets in text_slices(batch, size=BYTES_AT_ONCE):
                 ids, starts = _model(model_path).encode(data, offsets)
                 rows = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), rows], ["doc_id", "ids"])
 
+    return run
+
+
+def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """Per document: doc_id and ids, the token ids of its whole text as the model's own library gives them.
+
+    No begin or end ids are added.  A null or empty text has no ids.  Columns of docs other than doc_id and text are
+    ignored.  The model file must lie at model_path on every executor.
+    """
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), F.replace("text", F.lit(SPACE), F.lit(" "))))
-    return docs.select("doc_id", spaced.alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", spaced.alias("text")).mapInArrow(_encode(model_path), "doc_id long, ids array<int>")
 
 
 def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:

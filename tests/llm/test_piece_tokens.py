@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from streakscore.llm.piece_tokens import decode_pieces, encode_pieces
+from streakscore.llm.piece_tokens import _encode, decode_pieces, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -53,3 +55,15 @@ def test_decodes_bytes_that_are_no_text(spark, library):
 def test_empty_table_and_extra_columns(odd_docs):
     assert decode_pieces(encode_pieces(odd_docs.limit(0), MODEL), MODEL).count() == 0
     assert encode_pieces(odd_docs.withColumnRenamed("key", "ids"), MODEL).columns == ["doc_id", "ids"]
+
+
+def test_memory_does_not_follow_the_batch():
+    """A batch of 12 MB, of texts made up for the test, takes little more room than a small one."""
+    text = " ".join(random.Random(4).choices(["those", "words", "come", "again", "x1", "né"], k=1000))
+    for n in (100, 2400):
+        batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": [text] * n})
+        tracemalloc.start()
+        assert sum(len(rows) for rows in _encode(MODEL)([batch])) == n
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert peak < 50e6
