@@ -114,14 +114,14 @@ class _Coder:
 def encode(ids: np.ndarray, size: int, share: np.ndarray) -> list[bytes]:
     """Code ids in blocks of `size`; share[i] is the order-0 share of id i."""
     blocks = -(-len(ids) // size)
-    grid = np.zeros(blocks * size, np.int64)
+    grid = np.zeros(blocks * size, np.int32)
     grid[: len(ids)] = ids
     columns = np.ascontiguousarray(grid.reshape(blocks, size).T)
     tail = len(ids) - (blocks - 1) * size
     coder, used = _Coder(blocks, share), np.zeros(blocks, np.int64)
     out = np.zeros((blocks, size + 2), np.uint32)
     for t in range(min(size, len(ids))):
-        now = columns[t, : blocks if t < tail else blocks - 1]
+        now = columns[t, : blocks if t < tail else blocks - 1].astype(np.int64)
         done = coder.narrow(now, *coder.guesses(len(now)))
         if len(done):
             out[done, used[done]] = coder.low[done] >> S32
@@ -144,7 +144,7 @@ def decode(parts: list[bytes], count: int, size: int, share: np.ndarray) -> np.n
     holder = np.repeat(np.arange(len(share)), share)
     code = (words[:, 0] << S32) | words[:, 1] if blocks else np.zeros(0, np.uint64)
     used = np.full(blocks, 2)
-    columns = np.zeros((size, blocks), np.int64)
+    columns = np.zeros((size, blocks), np.int32)
     tail = count - (blocks - 1) * size
     for t in range(min(size, count)):
         n = blocks if t < tail else blocks - 1

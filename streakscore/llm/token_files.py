@@ -7,10 +7,12 @@ commit protocol writes it, so a lost executor leaves no half-written group.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from streakscore.llm.range_coder import decode, encode, shares
 from streakscore.llm.words import split_words, text_slices
 
 BLOCK = 2048
-GROUP_IDS = 6_000_000
+GROUP_IDS = 8_000_000
 KNOWN_WORDS = 1_500_000
 WORDS_AT_ONCE = 500
 
@@ -32,12 +34,42 @@ FILE_FIELDS = (
 )
 
 
+# A tokenizer with these rules lower-cases a run of ASCII letters and merges it alone, whatever stands around it.
+LETTER_RUNS = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+
+
+def _letter_cuts(tokenizer) -> np.ndarray | None:
+    """For two neighbouring bytes a, b, at 256 * a + b, whether a text can be cut between them; None if the rules differ.
+
+    It can between an ASCII letter and another ASCII character, but for an apostrophe before a letter and for what
+    special tokens hold.
+    """
+    rules = json.loads(tokenizer.to_str())
+    steps = [x["type"] for x in (rules["normalizer"] or {}).get("normalizers", [])]
+    splits = [x.get("pattern") for x in (rules["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    if steps != NORMALIZERS or splits != [{"Regex": LETTER_RUNS}, None]:
+        return None
+    letter, other = np.zeros(256, bool), np.zeros(256, bool)
+    other[0x21:0x7F] = True
+    letter[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+    other &= ~letter
+    cuts = letter[:, None] & other
+    cuts |= cuts.T
+    cuts[ord("'"), letter] = False
+    for token in rules["added_tokens"]:
+        raw = np.frombuffer(token["content"].encode(), np.uint8)
+        cuts[raw[:-1], raw[1:]] = False
+    return cuts.ravel()
+
+
 class WordEncoder:
     """Ids of whole texts, looking up each different word once.
 
     Neither white space nor what stands beyond it changes how this kind of tokenizer (one that drops white
-    space) splits a word, so a text's ids are those of its words in a row.  New words are encoded many at a time,
-    with a mark between them that has an id of its own.
+    space) splits a word, so a text's ids are those of its words in a row.  Where its rules allow, letters and
+    punctuation count as words of their own, and the library's model gets words of ASCII letters directly.  Other new
+    words are encoded many at a time, with a mark between them that has an id of its own.
     """
 
     MARK = "\x01"
@@ -48,6 +80,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.mark = self._ids([self.MARK])[0]
+        self.cuts = _letter_cuts(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -72,7 +105,14 @@ class WordEncoder:
         return np.concatenate(found), np.array([len(x) for x in found])
 
     def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
-        flat, lengths = self._split(words)
+        plain = np.array([self.cuts is not None and x.isalpha() for x in words])
+        model = self.tokenizer.model
+        found = [[piece.id for piece in model.tokenize(words[i].decode().lower())] for i in np.flatnonzero(plain)]
+        rest = np.flatnonzero(~plain)
+        flat, lengths = self._split([words[i] for i in rest]) if len(rest) else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        keys = np.concatenate((keys[rest], keys[plain]))
+        flat = np.concatenate((flat, np.fromiter(chain.from_iterable(found), np.int32)))
+        lengths = np.concatenate((lengths, np.fromiter(map(len, found), np.int64)))
         order = np.argsort(keys)
         where = np.searchsorted(self.known, keys[order])
         self.at = np.insert(self.at, where, (len(self.ids) + np.cumsum(lengths) - lengths)[order])
@@ -82,7 +122,10 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents in a row, end_id after each, and the number of ids of each."""
-        words = split_words(data, offsets)
+        cuts = None
+        if self.cuts is not None:
+            cuts = np.flatnonzero(self.cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]) + 1
+        words = split_words(data, offsets, cuts=cuts)
         codes, different = pd.factorize(words.hashes)
         if len(self.known) > KNOWN_WORDS:
             self._forget()
@@ -114,7 +157,7 @@ def _group(docs: list[np.ndarray], lengths: list[np.ndarray], ids: list[np.ndarr
     every, number, length = np.concatenate(ids), np.concatenate(docs), np.concatenate(lengths)
     counts = np.bincount(every)
     present = np.flatnonzero(counts)
-    rank = np.zeros(len(counts), np.int64)
+    rank = np.zeros(len(counts), np.int32)
     rank[present] = np.arange(len(present))
     blocks = encode(rank[every], BLOCK, share := shares(counts[present]))
     packed = lambda x, kind: zlib.compress(x.astype(kind).tobytes(), 6)
@@ -167,7 +210,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if zlib.crc32(block) != check:
                     raise ValueError(f"block {k} of the group from document {row['first_doc']} is damaged")
             gaps, share = unpacked(row["id_shares"], "<u4").astype(np.int64).reshape(2, -1)
-            ids = np.cumsum(gaps)[decode(row["blocks"], row["n_ids"], BLOCK, share)].astype("<u4")
+            ids = np.cumsum(gaps).astype("<u4")[decode(row["blocks"], row["n_ids"], BLOCK, share)]
             lengths = unpacked(row["doc_lengths"], "<i8")
             ends = np.cumsum(lengths)
             data = pa.py_buffer(ids.tobytes())
