@@ -40,16 +40,19 @@ from streakscore.plans.inputs import catalog as read_catalog
 from streakscore.session import materialize
 from streakscore.sources import cases
 from streakscore.sources.catalog import Catalog
-from streakscore.sources.tablet import item_names
+from streakscore.sources.tablet import by_case, case_partitions, item_names
 
 SCALE_KEYS = (CASE, "scale")
 
 
 def source_answers(spark: SparkSession, folder: str, cat: Catalog) -> DataFrame:
-    """One row per case, scale and source (see ``streakscore.sources.cases``)."""
-    return (cases.keyed_answers(paper_sheets(spark, folder), cat, PAPER_SCALE)
-            .unionByName(cases.uploaded_answers(table(spark, folder, "sheet_uploads"), cat))
-            .unionByName(cases.tablet_answers(table(spark, folder, "item_responses"), cat)))
+    """One row per case, scale and source (see ``streakscore.sources.cases``), in more partitions the more events there are."""
+    events = table(spark, folder, "item_responses")
+    partitions = case_partitions(events)
+    answers = (cases.keyed_answers(paper_sheets(spark, folder), cat, PAPER_SCALE)
+               .unionByName(cases.uploaded_answers(table(spark, folder, "sheet_uploads"), cat))
+               .unionByName(cases.tablet_answers(events, cat, partitions)))
+    return by_case(answers, partitions)
 
 
 def case_answers(spark: SparkSession, folder: str, cat: Catalog) -> DataFrame:

@@ -43,9 +43,9 @@ def conflicting_uploads(upload_lines: DataFrame, catalog: Catalog) -> DataFrame:
     return groups.where(~F.col("sheet").eqNullSafe(F.col("_last"))).select(CASE, "scale", "n_lines")
 
 
-def tablet_answers(events: DataFrame, catalog: Catalog) -> DataFrame:
+def tablet_answers(events: DataFrame, catalog: Catalog, partitions: int | None = None) -> DataFrame:
     """Current tablet answers, NULL at positions whose answer never arrived."""
-    current = tablet.current_responses(tablet.by_case(tablet.known_events(events, catalog)))
+    current = tablet.current_responses(tablet.by_case(tablet.known_events(events, catalog), partitions))
     per_scale = current.groupBy(CASE, "scale").agg(
         F.max("n_items").alias("n"), F.map_from_entries(F.collect_list(F.struct("pos", RESPONSE))).alias("at"))
     return per_scale.select(

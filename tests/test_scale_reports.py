@@ -6,6 +6,8 @@ import os
 from collections import defaultdict
 
 from streakscore.plans import scale_reports
+from streakscore.plans.inputs import catalog, table
+from streakscore.sources import tablet
 
 
 def test_unified_table_is_one_full_grid_per_case_and_scale(spark, data_root):
@@ -293,3 +295,11 @@ def test_unified_table_takes_each_pair_from_its_first_source(spark, data_root):
         assert tuple(got[key][p] for p in range(1, len(got[key]) + 1)) == cells, key
         age = register.get(key[0])
         assert meta[key][1] == (age if age is not None else ages[key]), key
+
+
+def test_more_events_make_more_tasks_not_larger_ones(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    events = table(spark, folder, "item_responses").count()
+    monkeypatch.setattr(tablet, "ROWS_A_TASK", events // 20)
+    answers = scale_reports.source_answers(spark, folder, catalog(spark, folder))
+    assert answers.rdd.getNumPartitions() >= 20
