@@ -46,11 +46,11 @@ SCALE_KEYS = (CASE, "scale")
 
 
 def source_answers(spark: SparkSession, folder: str, cat: Catalog) -> DataFrame:
-    """One row per case, scale and source (see ``streakscore.sources.cases``), in more partitions the more events there are."""
-    events = table(spark, folder, "item_responses")
-    partitions = case_partitions(events)
-    answers = (cases.keyed_answers(paper_sheets(spark, folder), cat, PAPER_SCALE)
-               .unionByName(cases.uploaded_answers(table(spark, folder, "sheet_uploads"), cat))
+    """One row per case, scale and source (see ``streakscore.sources.cases``), in more partitions the more rows there are."""
+    sheets, lines, events = paper_sheets(spark, folder), table(spark, folder, "sheet_uploads"), table(spark, folder, "item_responses")
+    partitions = case_partitions(sheets, lines, events)
+    answers = (cases.keyed_answers(sheets, cat, PAPER_SCALE, partitions)
+               .unionByName(cases.uploaded_answers(lines, cat, partitions))
                .unionByName(cases.tablet_answers(events, cat, partitions)))
     return by_case(answers, partitions)
 

@@ -3,6 +3,10 @@
 Sources, in order of preference: keyed paper sheets, uploaded sheet files, tablet answers.  Each source gives at most one
 row per case and scale, with the answers as an array in position order (NULL where no score exists).  So choosing a
 source, attaching the register and all per-case measures handle one row a case, not one an item.
+
+With ``partitions``, rows are dealt to that many tasks before they are grouped.  Otherwise adaptive execution sets the number
+by the shuffled bytes, and sheets compress so well that one task would get millions of them.
+An id keyed very often makes a long task, not a large one.
 """
 
 from __future__ import annotations
@@ -18,22 +22,26 @@ SOURCES = ("paper_keyed", "paper_upload", "tablet")
 COLUMNS = (CASE, "scale", "source", AGE, "responses")
 
 
-def keyed_answers(sheets: DataFrame, catalog: Catalog, scale: str) -> DataFrame:
+def keyed_answers(sheets: DataFrame, catalog: Catalog, scale: str, partitions: int | None = None) -> DataFrame:
     """Answers on the keyed sheets of ``scale``: copies once, ids keyed with conflicting values left out."""
+    if partitions:
+        sheets = sheets.withColumn("IDnum", F.col("IDnum").cast("long")).repartition(partitions, "IDnum")
     basis = paper.sheet_basis(sheets, catalog.scale(scale))
     return basis.select(CASE, F.lit(scale).alias("scale"), F.lit(SOURCES[0]).alias("source"), AGE, "responses")
 
 
-def _line_groups(upload_lines: DataFrame, catalog: Catalog) -> DataFrame:
+def _line_groups(upload_lines: DataFrame, catalog: Catalog, partitions: int | None = None) -> DataFrame:
+    if partitions:
+        upload_lines = upload_lines.repartition(partitions, "upload_id", "line_no")
     lines = uploads.good_lines(uploads.classify_lines(uploads.unique_lines(upload_lines), catalog))
     sheet = F.struct(AGE, "responses")
-    return tablet.by_case(lines).groupBy(CASE, "scale").agg(
+    return tablet.by_case(lines, partitions).groupBy(CASE, "scale").agg(
         F.min(sheet).alias("sheet"), F.max(sheet).alias("_last"), F.count(F.lit(1)).alias("n_lines"))
 
 
-def uploaded_answers(upload_lines: DataFrame, catalog: Catalog) -> DataFrame:
+def uploaded_answers(upload_lines: DataFrame, catalog: Catalog, partitions: int | None = None) -> DataFrame:
     """Answers on uploaded sheets: lines equal in age and answers once, cases with different lines left out."""
-    same = _line_groups(upload_lines, catalog).where(F.col("sheet").eqNullSafe(F.col("_last")))
+    same = _line_groups(upload_lines, catalog, partitions).where(F.col("sheet").eqNullSafe(F.col("_last")))
     return same.select(CASE, "scale", F.lit(SOURCES[1]).alias("source"), f"sheet.{AGE}", "sheet.responses")
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from streakscore.plans import scale_reports
 from streakscore.plans.inputs import catalog, table
-from streakscore.sources import tablet
+from streakscore.sources import cases, tablet
 
 
 def test_unified_table_is_one_full_grid_per_case_and_scale(spark, data_root):
@@ -303,3 +303,21 @@ def test_more_events_make_more_tasks_not_larger_ones(spark, data_root, monkeypat
     monkeypatch.setattr(tablet, "ROWS_A_TASK", events // 20)
     answers = scale_reports.source_answers(spark, folder, catalog(spark, folder))
     assert answers.rdd.getNumPartitions() >= 20
+
+
+def test_sheets_are_dealt_to_as_many_tasks_as_asked(spark, data_root):
+    """Sheets compress well, so adaptive execution alone would put all of them into one task."""
+    folder = os.path.join(data_root, "sf0.001")
+    cat, sheets, lines = catalog(spark, folder), table(spark, folder, "phy_scored_items"), table(spark, folder, "sheet_uploads")
+    rows = lambda df: sorted(df.collect(), key=str)
+    for dealt, plain in ((cases.keyed_answers(sheets, cat, "PHY", 20), cases.keyed_answers(sheets, cat, "PHY")),
+                         (cases.uploaded_answers(lines, cat, 20), cases.uploaded_answers(lines, cat))):
+        assert dealt.rdd.getNumPartitions() == 20
+        assert rows(dealt) == rows(plain)
+
+
+def test_sheets_count_towards_the_number_of_tasks(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    events, sheets = (table(spark, folder, name) for name in ("item_responses", "phy_scored_items"))
+    monkeypatch.setattr(tablet, "ROWS_A_TASK", 1)
+    assert tablet.case_partitions(events.limit(2), sheets) == 2 + sheets.count()
